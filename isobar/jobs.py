@@ -16,9 +16,12 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isobar.plans import forecasts, reports
+from isobar import streaming
+from isobar.plans import approx, clusters, forecasts, quality, reports, three_hourly as th
+from isobar.plans.dashboard import publish_dashboard
+from isobar.plans.incremental import IncrementalStar, issue_month_batches
 from isobar.plans.star import Star, build_star, flatten_star
-from isobar.session import checkpoint_root
+from isobar.session import checkpoint_root, scratch_path
 from isobar.sources.feeds import feed_path, read_feed
 from isobar.sources.store import TableStore
 
@@ -193,3 +196,131 @@ season_summary = _report(reports.season_summary)
 lead_time_histogram = _report(reports.lead_time_histogram)
 frost_spells = _report(reports.frost_spells)
 dimension_conflicts = _report(reports.dimension_conflicts)
+
+
+# -- feed checks -------------------------------------------------------------------
+
+def quarantine_bad_rows(spark, source_dir):
+    return quality.quarantine_bad_rows(daily(spark, source_dir))
+
+
+def feed_freshness(spark, source_dir):
+    return quality.feed_freshness(daily(spark, source_dir), hourly(spark, source_dir),
+                                  three_hourly(spark, source_dir))
+
+
+def forecast_revision_spread(spark, source_dir):
+    return quality.forecast_revision_spread(daily(spark, source_dir))
+
+
+def forecast_revision_history(spark, source_dir):
+    return quality.forecast_revision_history(daily(spark, source_dir))
+
+
+def issue_time_ties(spark, source_dir):
+    return quality.issue_time_ties(daily(spark, source_dir))
+
+
+def hourly_coverage_gaps(spark, source_dir):
+    return quality.hourly_coverage_gaps(daily(spark, source_dir), hourly(spark, source_dir))
+
+
+def feed_temperature_agreement(spark, source_dir):
+    return quality.feed_temperature_agreement(daily(spark, source_dir), hourly(spark, source_dir))
+
+
+def star_integrity_check(spark, source_dir):
+    return quality.star_integrity_check(current_star(spark, source_dir))
+
+
+# -- approximate statistics ----------------------------------------------------------
+
+def approx_sectors_per_day(spark, source_dir):
+    return approx.approx_sectors_per_day(daily(spark, source_dir))
+
+
+def approx_lead_time_quantiles(spark, source_dir):
+    return approx.approx_lead_time_quantiles(hourly(spark, source_dir))
+
+
+def approx_temperature_quantiles_by_sector(spark, source_dir):
+    return approx.approx_temperature_quantiles_by_sector(hourly(spark, source_dir))
+
+
+def heavy_hitter_sectors(spark, source_dir):
+    return approx.heavy_hitter_sectors(hourly(spark, source_dir))
+
+
+# -- three-hourly feed ---------------------------------------------------------------
+
+def three_hourly_daily_summary(spark, source_dir):
+    return th.three_hourly_daily_summary(three_hourly(spark, source_dir))
+
+
+def three_hourly_wind_profile(spark, source_dir):
+    return th.three_hourly_wind_profile(three_hourly(spark, source_dir))
+
+
+# -- clusters, dashboard, incremental loads --------------------------------------------
+
+def sector_weather_clusters(spark, source_dir):
+    return clusters.sector_weather_clusters(current_star(spark, source_dir))
+
+
+def dashboard_refresh(spark, source_dir):
+    """Publish the ten dashboard reports over the current star; lists what was published."""
+    store = TableStore(spark, scratch_path(spark, "dashboard"))
+    return publish_dashboard(current_star(spark, source_dir), store)
+
+
+def incremental_star_refresh(spark, source_dir):
+    """Replay the feeds in batches by issue year through the incremental merge."""
+    target = IncrementalStar(spark, scratch_path(spark, "incremental-star"))
+    for batch_id, d, h in issue_month_batches(daily(spark, source_dir), hourly(spark, source_dir)):
+        target.apply(batch_id, d, h)
+    return flatten_star(target.star())
+
+
+# -- streaming -------------------------------------------------------------------------
+
+def streaming_latest_daily(spark, source_dir):
+    log = streaming.maintain_latest_daily(spark, feed_path(source_dir, "daily"),
+                                          scratch_path(spark, "stream-latest-daily"))
+    return log.current()
+
+
+def streaming_latest_hourly(spark, source_dir):
+    log = streaming.maintain_latest_hourly(spark, feed_path(source_dir, "hourly"),
+                                           scratch_path(spark, "stream-latest-hourly"))
+    return log.current()
+
+
+def streaming_daily_avg_temperature(spark, source_dir):
+    log = streaming.maintain_daily_avg_temperature(spark, feed_path(source_dir, "hourly"),
+                                                   scratch_path(spark, "stream-daily-avg"))
+    return log.current()
+
+
+def streaming_fog_alerts(spark, source_dir):
+    log = streaming.maintain_fog_alerts(spark, feed_path(source_dir, "daily"),
+                                        scratch_path(spark, "stream-fog"))
+    return streaming.current_fog_alerts(log)
+
+
+def feed_arrival_counts(spark, source_dir):
+    log = streaming.maintain_arrival_counts(spark, feed_path(source_dir, "hourly"),
+                                            scratch_path(spark, "stream-arrivals"))
+    return streaming.arrival_counts(log)
+
+
+def streaming_lead_time_monitor(spark, source_dir):
+    log = streaming.maintain_lead_time_monitor(spark, feed_path(source_dir, "daily"),
+                                               scratch_path(spark, "stream-lead"))
+    return log.current()
+
+
+def streaming_star_refresh(spark, source_dir):
+    target = streaming.maintain_star(spark, feed_path(source_dir, "daily"),
+                                     feed_path(source_dir, "hourly"),
+                                     scratch_path(spark, "stream-star"))
+    return flatten_star(target.star())

@@ -28,13 +28,14 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version: str,
     """Keep, per ``keys``, the row with the greatest ``version`` (NULL greatest).
 
     Rows tied on the version are ordered by ``tiebreak`` (default: all other
-    columns, ascending, NULLs first) so the pick is the same on every run and
-    under any input order or partitioning. Exact repeated rows make no
+    columns), largest first with NULLs lowest, so the pick is the same on
+    every run and under any input order or partitioning, and equals the row
+    chosen by :func:`newest_row_struct`. Exact repeated rows make no
     difference. NULL key values form groups of their own.
     """
     if tiebreak is None:
         tiebreak = [c for c in df.columns if c not in set(keys) | {version}]
-    order = [newest_first(version)] + [F.col(c).asc_nulls_first() for c in tiebreak]
+    order = [newest_first(version)] + [F.col(c).desc_nulls_last() for c in tiebreak]
     w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*order)
     return (df.withColumn("_rank_newest", F.row_number().over(w))
               .filter(F.col("_rank_newest") == 1)
@@ -47,3 +48,16 @@ def newest_rows_tied(df: DataFrame, keys: Sequence[str], version: str) -> DataFr
     return (df.withColumn("_rank_newest", F.rank().over(w))
               .filter(F.col("_rank_newest") == 1)
               .drop("_rank_newest"))
+
+
+def newest_row_struct(df: DataFrame, keys: Sequence[str], version: str) -> Column:
+    """An aggregate giving each key's newest row as a struct.
+
+    Structs compare field by field with NULL lowest: a NULL version flag
+    first (so a NULL version is newest), then the version, then the other
+    columns. This is the same pick as :func:`latest_per_key`, expressed as an
+    aggregate so it can run in a streaming aggregation.
+    """
+    rest = [c for c in df.columns if c not in set(keys)]
+    return F.max(F.struct(F.col(version).isNull().alias("_version_missing"),
+                          *[F.col(c) for c in [version] + [c for c in rest if c != version]]))

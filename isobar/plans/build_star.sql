@@ -1,0 +1,18 @@
+-- Reference result of build_star, in DuckDB SQL over the feed tables.
+WITH {star_ctes}
+SELECT l.postcode, l.longitude, l.latitude, d.date, f.forecast_issued_at,
+  f.max_temperature_day, f.min_temperature_night, f.avg_temperature_day, f.past_day_temperature_delta,
+  f.max_feels_like_temperature_day, f.min_feels_like_temperature_night, f.visibility_midday,
+  f.visibility_midnight, f.wind_direction_midday, f.wind_direction_midnight, f.wind_speed_midday,
+  f.wind_speed_midnight,
+  wm.weather_type_code AS weather_code_midday, wm.weather_description AS weather_description_midday,
+  wn.weather_type_code AS weather_code_midnight, wn.weather_description AS weather_description_midnight,
+  dm.wind_direction AS wind_label_midday, dm.wind_speed_category AS wind_band_midday,
+  dn.wind_direction AS wind_label_midnight, dn.wind_speed_category AS wind_band_midnight
+FROM fact_weather_forecast f
+LEFT JOIN dim_location l ON f.dim_location_key = l.location_key
+LEFT JOIN dim_date d ON f.dim_date_key = d.date_key
+LEFT JOIN dim_weather_type wm ON f.dim_weather_type_key_midday = wm.weather_type_key
+LEFT JOIN dim_weather_type wn ON f.dim_weather_type_key_midnight = wn.weather_type_key
+LEFT JOIN dim_wind_type dm ON f.dim_wind_type_key_midday = dm.wind_type_key
+LEFT JOIN dim_wind_type dn ON f.dim_wind_type_key_midnight = dn.wind_type_key

@@ -1,0 +1,11 @@
+-- Reference result of chill_factor, in DuckDB SQL over the feed tables.
+WITH {star_ctes},
+per_date AS (
+  SELECT d.date,
+    sum(CAST((f.max_temperature_day - f.max_feels_like_temperature_day) * 100 AS BIGINT)) AS s,
+    count(f.max_temperature_day - f.max_feels_like_temperature_day) AS n
+  FROM fact_weather_forecast f JOIN dim_date d ON f.dim_date_key = d.date_key
+  GROUP BY d.date
+)
+SELECT date, CASE WHEN n > 0 THEN CAST(CAST(sign(s) * ((2 * abs(s) + 10 * n) // (20 * n)) AS DECIMAL(18,0)) * 0.1 AS DECIMAL(6,1)) END AS daily_chill_factor
+FROM per_date ORDER BY date

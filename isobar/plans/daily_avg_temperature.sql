@@ -1,0 +1,3 @@
+-- Reference result of daily_avg_temperature, in DuckDB SQL over the feed tables.
+WITH {star_ctes}
+SELECT pc_sect, v_date, daily_avg FROM daily_avg

@@ -1,0 +1,11 @@
+-- Reference result of daily_extremes, in DuckDB SQL over the feed tables.
+WITH {star_ctes},
+per_date AS (
+  SELECT date, max(max_temperature_day) AS hi, min(min_temperature_night) AS lo
+  FROM fact_with_members GROUP BY date
+)
+SELECT DISTINCT f.date, 'warmest' AS extreme, f.postcode, f.max_temperature_day AS temperature
+FROM fact_with_members f JOIN per_date p ON f.date = p.date AND f.max_temperature_day = p.hi
+UNION ALL
+SELECT DISTINCT f.date, 'coldest', f.postcode, f.min_temperature_night
+FROM fact_with_members f JOIN per_date p ON f.date = p.date AND f.min_temperature_night = p.lo

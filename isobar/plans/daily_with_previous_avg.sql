@@ -1,0 +1,3 @@
+-- Reference result of daily_with_previous_avg, in DuckDB SQL over the feed tables.
+WITH {star_ctes}
+SELECT pc_sect, validity_date, issued_at, daily_avg, prev_avg, delta FROM daily_delta

@@ -1,0 +1,18 @@
+-- Reference result of day_night_instability, in DuckDB SQL over the feed tables.
+WITH {star_ctes},
+pairs AS (
+  SELECT d.date, wd.weather_description AS day_desc, wn.weather_description AS night_desc
+  FROM fact_weather_forecast f
+  JOIN dim_date d ON f.dim_date_key = d.date_key
+  JOIN dim_weather_type wd ON f.dim_weather_type_key_midday = wd.weather_type_key
+  JOIN dim_weather_type wn ON f.dim_weather_type_key_midnight = wn.weather_type_key
+),
+modes AS (
+  SELECT date, day_desc FROM (
+    SELECT date, day_desc, row_number() OVER (PARTITION BY date ORDER BY count(*) DESC, day_desc ASC) AS r
+    FROM pairs WHERE day_desc IS NOT NULL GROUP BY date, day_desc) WHERE r = 1
+)
+SELECT p.date, CAST(avg(CASE WHEN p.day_desc = p.night_desc THEN 1 ELSE 2 END) AS DOUBLE) AS daily_instability_index,
+  any_value(m.day_desc) AS main_day_weather
+FROM pairs p LEFT JOIN modes m ON p.date = m.date
+GROUP BY p.date ORDER BY p.date

@@ -1,0 +1,3 @@
+-- Reference result of delta_series, in DuckDB SQL over the feed tables.
+WITH {star_ctes}
+SELECT date, postcode, past_day_temperature_delta FROM fact_with_members ORDER BY postcode, date

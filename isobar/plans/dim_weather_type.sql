@@ -1,0 +1,3 @@
+-- Reference result of dim_weather_type, in DuckDB SQL over the feed tables.
+WITH {star_ctes}
+SELECT * FROM dim_weather_type

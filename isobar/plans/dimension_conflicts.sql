@@ -1,0 +1,7 @@
+-- Reference result of dimension_conflicts, in DuckDB SQL over the feed tables.
+WITH {star_ctes}
+SELECT 'location' AS kind, postcode AS natural_key, count(*) AS members
+FROM dim_location WHERE postcode IS NOT NULL GROUP BY postcode HAVING count(*) >= 2
+UNION ALL
+SELECT 'weather_type', CAST(weather_type_code AS VARCHAR), count(*)
+FROM dim_weather_type WHERE weather_type_code IS NOT NULL GROUP BY weather_type_code HAVING count(*) >= 2

@@ -1,0 +1,3 @@
+-- Reference result of fact_preview, in DuckDB SQL over the feed tables.
+WITH {star_ctes}
+SELECT * FROM fact_weather_forecast ORDER BY id LIMIT 10

@@ -1,0 +1,9 @@
+-- Reference result of feed_temperature_agreement, in DuckDB SQL over the feed tables.
+WITH {star_ctes},
+hours AS (
+  SELECT pc_sect, CAST(validity_date_and_time AS DATE) AS d, max(screen_temperature) AS hourly_max, count(*) AS hours
+  FROM latest_hourly_temperature WHERE screen_temperature IS NOT NULL GROUP BY 1, 2
+)
+SELECT l.pc_sect, l.validity_date, l.max_temperature_day, h.hourly_max, h.hours,
+  CAST(l.max_temperature_day - h.hourly_max AS DECIMAL(7,2)) AS difference
+FROM latest_daily l JOIN hours h ON l.pc_sect = h.pc_sect AND l.validity_date = h.d

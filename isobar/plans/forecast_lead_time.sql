@@ -1,0 +1,5 @@
+-- Reference result of forecast_lead_time, in DuckDB SQL over the feed tables.
+WITH {star_ctes}
+SELECT postcode, forecast_issued_at, date, CAST(24 * (date - CAST(forecast_issued_at AS DATE)) - hour(forecast_issued_at) AS BIGINT) AS forecast_lead_time_hours
+FROM fact_with_members
+ORDER BY forecast_lead_time_hours DESC NULLS FIRST

@@ -1,0 +1,6 @@
+-- Reference result of freeze_thaw_days, in DuckDB SQL over the feed tables.
+WITH {star_ctes}
+SELECT postcode, date, max_temperature_day, min_temperature_night,
+  CAST(max_temperature_day - min_temperature_night AS DECIMAL(7,2)) AS temp_amplitude
+FROM fact_with_members
+WHERE max_temperature_day > 0 AND min_temperature_night < 0

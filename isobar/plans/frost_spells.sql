@@ -1,0 +1,12 @@
+-- Reference result of frost_spells, in DuckDB SQL over the feed tables.
+WITH {star_ctes},
+frost AS (
+  SELECT postcode, date, min(min_temperature_night) AS coldest
+  FROM fact_with_members WHERE min_temperature_night < 0 GROUP BY postcode, date
+),
+islands AS (
+  SELECT *, date - CAST(row_number() OVER (PARTITION BY postcode ORDER BY date) AS INTEGER) AS grp FROM frost
+)
+SELECT postcode, min(date) AS start_date, max(date) AS end_date,
+  CAST(max(date) - min(date) + 1 AS INTEGER) AS nights, min(coldest) AS coldest
+FROM islands GROUP BY postcode, grp

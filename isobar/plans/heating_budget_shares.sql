@@ -1,0 +1,11 @@
+-- Reference result of heating_budget_shares, in DuckDB SQL over the feed tables.
+WITH {star_ctes},
+per_postcode AS (
+  SELECT l.postcode, CAST(sum(CAST(CASE WHEN f.max_temperature_day < 18 THEN 18 - f.max_temperature_day ELSE 0 END AS DECIMAL(7,2))) AS DECIMAL(17,2)) AS total_hdd
+  FROM fact_weather_forecast f JOIN dim_location l ON f.dim_location_key = l.location_key
+  GROUP BY l.postcode
+),
+overall AS (SELECT sum(total_hdd) AS total FROM per_postcode)
+SELECT postcode, total_hdd,
+  CASE WHEN overall.total > 0 THEN 1000000.0 * CAST(total_hdd AS DOUBLE) / CAST(overall.total AS DOUBLE) ELSE 0.0 END AS share
+FROM per_postcode, overall

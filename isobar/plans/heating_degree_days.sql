@@ -1,0 +1,5 @@
+-- Reference result of heating_degree_days, in DuckDB SQL over the feed tables.
+WITH {star_ctes}
+SELECT postcode, date, CAST(CASE WHEN max_temperature_day < 18 THEN 18 - max_temperature_day ELSE 0 END AS DECIMAL(7,2)) AS heating_degree_days, past_day_temperature_delta
+FROM fact_with_members
+ORDER BY heating_degree_days DESC

@@ -1,0 +1,13 @@
+-- Reference result of hourly_coverage_gaps, in DuckDB SQL over the feed tables.
+WITH {star_ctes},
+hourly_days AS (
+  SELECT pc_sect, CAST(validity_date_and_time AS DATE) AS d, count(*) AS n FROM hourly_forecasts GROUP BY 1, 2
+),
+hourly_norm AS (
+  SELECT lower(regexp_replace(pc_sect, '^\s+|\s+$', '', 'g')) AS k, d, sum(n) AS n FROM hourly_days GROUP BY 1, 2
+)
+SELECT l.pc_sect, l.validity_date, CAST(coalesce(h.n, 0) AS BIGINT) AS hourly_rows_any_sector
+FROM latest_daily l
+LEFT JOIN hourly_norm h ON lower(regexp_replace(l.pc_sect, '^\s+|\s+$', '', 'g')) = h.k AND l.validity_date = h.d
+WHERE l.pc_sect IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM hourly_days x WHERE x.pc_sect = l.pc_sect AND x.d = l.validity_date)

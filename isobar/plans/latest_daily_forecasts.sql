@@ -1,0 +1,3 @@
+-- Reference result of latest_daily_forecasts, in DuckDB SQL over the feed tables.
+WITH {star_ctes}
+SELECT * FROM latest_daily

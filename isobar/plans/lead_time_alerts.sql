@@ -1,0 +1,6 @@
+-- Reference result of lead_time_alerts, in DuckDB SQL over the feed tables.
+WITH {star_ctes}
+SELECT postcode, forecast_issued_at, date, CAST(24 * (date - CAST(forecast_issued_at AS DATE)) - hour(forecast_issued_at) AS BIGINT) AS forecast_lead_time_hours
+FROM fact_with_members
+WHERE CAST(24 * (date - CAST(forecast_issued_at AS DATE)) - hour(forecast_issued_at) AS BIGINT) > 72
+ORDER BY forecast_lead_time_hours DESC

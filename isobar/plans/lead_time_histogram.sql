@@ -1,0 +1,7 @@
+-- Reference result of lead_time_histogram, in DuckDB SQL over the feed tables.
+WITH {star_ctes},
+buckets AS (
+  SELECT CAST(floor(CAST(24 * (date - CAST(forecast_issued_at AS DATE)) - hour(forecast_issued_at) AS BIGINT) / 24) AS BIGINT) AS lead_days, count(*) AS forecasts
+  FROM fact_with_members GROUP BY 1
+)
+SELECT lead_days, forecasts, forecasts / CAST(sum(forecasts) OVER () AS DOUBLE) AS share FROM buckets

@@ -1,0 +1,4 @@
+-- Reference result of load_audit, in DuckDB SQL over the feed tables.
+WITH {star_ctes}
+SELECT count(*) AS total_rows, count(*) FILTER (WHERE past_day_temperature_delta > 0) AS rows_with_change
+FROM fact_weather_forecast

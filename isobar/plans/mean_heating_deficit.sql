@@ -1,0 +1,3 @@
+-- Reference result of mean_heating_deficit, in DuckDB SQL over the feed tables.
+WITH {star_ctes}
+SELECT CAST(avg(18 - max_temperature_day) AS DOUBLE) AS avg_hdd FROM fact_weather_forecast

@@ -1,0 +1,9 @@
+-- Reference result of monthly_climate_summary, in DuckDB SQL over the feed tables.
+WITH {star_ctes}
+SELECT f.postcode, d.year, d.month, count(*) AS days,
+  CAST(avg(f.max_temperature_day) AS DOUBLE) AS mean_max_day,
+  CAST(avg(f.min_temperature_night) AS DOUBLE) AS mean_min_night,
+  CAST(sum(CAST(CASE WHEN f.max_temperature_day < 18 THEN 18 - f.max_temperature_day ELSE 0 END AS DECIMAL(7,2))) AS DECIMAL(17,2)) AS total_hdd,
+  count(*) FILTER (WHERE f.visibility_midnight < 1000) AS fog_nights
+FROM fact_with_members f JOIN dim_date d ON f.dim_date_key = d.date_key
+GROUP BY f.postcode, d.year, d.month

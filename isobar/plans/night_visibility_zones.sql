@@ -1,0 +1,7 @@
+-- Reference result of night_visibility_zones, in DuckDB SQL over the feed tables.
+WITH {star_ctes}
+SELECT l.postcode, count(*) AS low_nights, min(f.visibility_midnight) AS min_visibility,
+  CAST(strptime(CAST(max(f.dim_date_key) AS VARCHAR), '%Y%m%d') AS DATE) AS last_date
+FROM fact_weather_forecast f JOIN dim_location l ON f.dim_location_key = l.location_key
+WHERE f.visibility_midnight < 1000
+GROUP BY l.postcode

@@ -195,7 +195,7 @@ def heating_degree_days(star: Star, base: int = HDD_BASE) -> DataFrame:
 def mean_heating_deficit(star: Star, base: int = HDD_BASE) -> DataFrame:
     """Overall mean of base minus day maximum, negative values kept; one row."""
     return star.fact.agg(
-        F.avg(F.lit(base) - F.col("max_temperature_day")).cast("double").alias("avg_hdd"))
+        F.avg((F.lit(base) - F.col("max_temperature_day")).cast("double")).alias("avg_hdd"))
 
 
 def load_audit(star: Star) -> DataFrame:
@@ -274,8 +274,8 @@ def monthly_climate_summary(star: Star, base: int = HDD_BASE, fog_limit: int = F
     f = with_date(with_location(f, star), star, cols=("year", "month"))
     return f.groupBy("postcode", "year", "month").agg(
         F.count(F.lit(1)).alias("days"),
-        F.avg("max_temperature_day").cast("double").alias("mean_max_day"),
-        F.avg("min_temperature_night").cast("double").alias("mean_min_night"),
+        F.avg(F.col("max_temperature_day").cast("double")).alias("mean_max_day"),
+        F.avg(F.col("min_temperature_night").cast("double")).alias("mean_min_night"),
         F.sum(heating_degrees(F.col("max_temperature_day"), base)).cast(D172).alias("total_hdd"),
         F.count_if(F.col("visibility_midnight") < fog_limit).cast("bigint").alias("fog_nights"),
     )
@@ -362,8 +362,8 @@ def season_summary(star: Star) -> DataFrame:
     amplitude = F.col("max_temperature_day") - F.col("min_temperature_night")
     return f.groupBy("postcode", "season").agg(
         F.count(F.lit(1)).alias("days"),
-        F.avg(amplitude).cast("double").alias("mean_amplitude"),
-        F.avg("avg_temperature_day").cast("double").alias("mean_daily_avg"))
+        F.avg(amplitude.cast("double")).alias("mean_amplitude"),
+        F.avg(F.col("avg_temperature_day").cast("double")).alias("mean_daily_avg"))
 
 
 def lead_time_histogram(star: Star) -> DataFrame:

@@ -1,0 +1,7 @@
+-- Reference result of season_summary, in DuckDB SQL over the feed tables.
+WITH {star_ctes}
+SELECT f.postcode, d.season, count(*) AS days,
+  CAST(avg(f.max_temperature_day - f.min_temperature_night) AS DOUBLE) AS mean_amplitude,
+  CAST(avg(f.avg_temperature_day) AS DOUBLE) AS mean_daily_avg
+FROM fact_with_members f JOIN dim_date d ON f.dim_date_key = d.date_key
+GROUP BY f.postcode, d.season

@@ -1,0 +1,6 @@
+-- Reference result of sector_coordinates, in DuckDB SQL over the feed tables.
+WITH {star_ctes}
+SELECT d.pc_sect, d.point, any_value(p.longitude) AS longitude, any_value(p.latitude) AS latitude,
+  count(*) AS rows
+FROM daily_forecasts d LEFT JOIN point_coordinates p ON d.point = p.point
+GROUP BY d.pc_sect, d.point

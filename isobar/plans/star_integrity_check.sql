@@ -1,0 +1,27 @@
+-- Reference result of star_integrity_check, in DuckDB SQL over the feed tables.
+WITH {star_ctes},
+checks AS (
+  SELECT 'fact_id_repeated' AS check_name,
+    coalesce((SELECT sum(n) FROM (SELECT count(*) AS n FROM fact_weather_forecast GROUP BY id HAVING count(*) > 1)), 0) AS violations
+  UNION ALL SELECT 'dim_key_repeated',
+    coalesce((SELECT sum(n) FROM (SELECT count(*) AS n FROM dim_location GROUP BY location_key HAVING count(*) > 1)), 0)
+    + coalesce((SELECT sum(n) FROM (SELECT count(*) AS n FROM dim_weather_type GROUP BY weather_type_key HAVING count(*) > 1)), 0)
+    + coalesce((SELECT sum(n) FROM (SELECT count(*) AS n FROM dim_date GROUP BY date_key HAVING count(*) > 1)), 0)
+    + coalesce((SELECT sum(n) FROM (SELECT count(*) AS n FROM dim_wind_type GROUP BY wind_type_key HAVING count(*) > 1)), 0)
+  UNION ALL SELECT 'location_unresolved', (SELECT count(*) FROM fact_weather_forecast
+    WHERE dim_location_key IS NOT NULL AND dim_location_key NOT IN (SELECT location_key FROM dim_location))
+  UNION ALL SELECT 'date_unresolved', (SELECT count(*) FROM fact_weather_forecast
+    WHERE dim_date_key IS NOT NULL AND dim_date_key NOT IN (SELECT date_key FROM dim_date))
+  UNION ALL SELECT 'weather_unresolved',
+    (SELECT count(*) FROM fact_weather_forecast WHERE dim_weather_type_key_midday IS NOT NULL
+       AND dim_weather_type_key_midday NOT IN (SELECT weather_type_key FROM dim_weather_type))
+    + (SELECT count(*) FROM fact_weather_forecast WHERE dim_weather_type_key_midnight IS NOT NULL
+       AND dim_weather_type_key_midnight NOT IN (SELECT weather_type_key FROM dim_weather_type))
+  UNION ALL SELECT 'wind_unresolved',
+    (SELECT count(*) FROM fact_weather_forecast WHERE dim_wind_type_key_midday IS NOT NULL
+       AND dim_wind_type_key_midday NOT IN (SELECT wind_type_key FROM dim_wind_type))
+    + (SELECT count(*) FROM fact_weather_forecast WHERE dim_wind_type_key_midnight IS NOT NULL
+       AND dim_wind_type_key_midnight NOT IN (SELECT wind_type_key FROM dim_wind_type))
+  UNION ALL SELECT 'negative_delta', (SELECT count(*) FROM fact_weather_forecast WHERE past_day_temperature_delta < 0)
+)
+SELECT check_name, CAST(violations AS BIGINT) AS violations FROM checks

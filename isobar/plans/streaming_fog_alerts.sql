@@ -1,0 +1,7 @@
+-- Reference result of streaming_fog_alerts, in DuckDB SQL over the feed tables.
+WITH {star_ctes}
+SELECT pc_sect, validity_date, issued_at, visibility_approx_local_midnight AS visibility_midnight,
+  wind_speed_approx_local_midnight AS wind_speed_midnight,
+  CAST(CASE WHEN visibility_approx_local_midnight < 500 AND wind_speed_approx_local_midnight < 11 THEN 2 ELSE 1 END AS INTEGER)
+    AS fog_probability_pct
+FROM latest_daily WHERE pc_sect IS NOT NULL AND visibility_approx_local_midnight < 1000

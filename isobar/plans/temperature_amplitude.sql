@@ -1,0 +1,5 @@
+-- Reference result of temperature_amplitude, in DuckDB SQL over the feed tables.
+WITH {star_ctes}
+SELECT postcode, date, max_temperature_day, min_temperature_night,
+  CAST(max_temperature_day - min_temperature_night AS DECIMAL(7,2)) AS temp_amplitude
+FROM fact_with_members

@@ -1,0 +1,5 @@
+-- Reference result of temperature_shocks, in DuckDB SQL over the feed tables.
+WITH {star_ctes},
+shocks AS (SELECT CAST(date AS TIMESTAMP) AS date_x, postcode, avg_temperature_day, past_day_temperature_delta, date
+FROM fact_with_members WHERE past_day_temperature_delta > 3.5)
+SELECT date_x, postcode, avg_temperature_day, past_day_temperature_delta FROM shocks ORDER BY date

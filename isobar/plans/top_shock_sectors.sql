@@ -1,0 +1,12 @@
+-- Reference result of top_shock_sectors, in DuckDB SQL over the feed tables.
+WITH {star_ctes},
+shocks AS (SELECT CAST(date AS TIMESTAMP) AS date_x, postcode, avg_temperature_day, past_day_temperature_delta, date
+FROM fact_with_members WHERE past_day_temperature_delta > 3.5),
+per_postcode AS (
+  SELECT postcode, count(*) AS shocks, max(past_day_temperature_delta) AS peak_delta
+  FROM shocks GROUP BY postcode
+)
+SELECT CAST(row_number() OVER (ORDER BY shocks DESC, peak_delta DESC NULLS LAST, postcode ASC NULLS LAST) AS INTEGER) AS rank,
+  postcode, shocks, peak_delta
+FROM per_postcode
+ORDER BY rank LIMIT 10

@@ -1,0 +1,9 @@
+-- Reference result of visibility_by_region, in DuckDB SQL over the feed tables.
+WITH {star_ctes},
+per_group AS (
+  SELECT date, postcode, sum(CAST(visibility_midday AS BIGINT)) AS s, count(visibility_midday) AS n
+  FROM fact_with_members GROUP BY date, postcode
+)
+SELECT date, postcode, CASE WHEN n > 0 THEN CAST(CAST(sign(s) * ((2 * abs(s) + n) // (2 * n)) AS DECIMAL(18,0)) * 1 AS DECIMAL(6,0)) END AS avg_visibility_meters
+FROM per_group
+ORDER BY date DESC, avg_visibility_meters ASC NULLS LAST

@@ -1,0 +1,12 @@
+-- Reference result of weather_type_frequency, in DuckDB SQL over the feed tables.
+WITH {star_ctes},
+counts AS (
+  SELECT d.date, w.weather_description, count(*) AS occurrences
+  FROM fact_weather_forecast f
+  JOIN dim_date d ON f.dim_date_key = d.date_key
+  JOIN dim_weather_type w ON f.dim_weather_type_key_midday = w.weather_type_key
+  GROUP BY d.date, w.weather_description
+)
+SELECT date, weather_description, occurrences,
+  occurrences / CAST(sum(occurrences) OVER (PARTITION BY date) AS DOUBLE) AS share
+FROM counts

@@ -1,0 +1,14 @@
+-- Reference result of weather_volatility, in DuckDB SQL over the feed tables.
+WITH {star_ctes},
+per_postcode AS (
+  SELECT l.postcode,
+    sum(CAST(f.past_day_temperature_delta * 100 AS BIGINT)) AS s, count(f.past_day_temperature_delta) AS n,
+    count(DISTINCT f.dim_weather_type_key_midday) AS unique_weather_types_seen,
+    max(f.past_day_temperature_delta) AS peak_temperature_swing, count(*) AS rows
+  FROM fact_weather_forecast f JOIN dim_location l ON f.dim_location_key = l.location_key
+  GROUP BY l.postcode
+)
+SELECT postcode, CASE WHEN n > 0 THEN CAST(CAST(sign(s) * ((2 * abs(s) + n) // (2 * n)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(6,2)) END AS avg_instability_index,
+  unique_weather_types_seen, peak_temperature_swing
+FROM per_postcode WHERE rows >= 4
+ORDER BY avg_instability_index DESC NULLS FIRST

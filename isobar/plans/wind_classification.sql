@@ -1,0 +1,18 @@
+-- Reference result of wind_classification, in DuckDB SQL over the feed tables.
+WITH {star_ctes}
+SELECT pc_sect, validity_date,
+  CASE WHEN wind_direction_approx_local_midday >= 337.5 OR wind_direction_approx_local_midday < 22.5 THEN 'N' WHEN wind_direction_approx_local_midday >= 22.5 AND wind_direction_approx_local_midday < 67.5 THEN 'NE'
+         WHEN wind_direction_approx_local_midday >= 67.5 AND wind_direction_approx_local_midday < 112.5 THEN 'E' WHEN wind_direction_approx_local_midday >= 112.5 AND wind_direction_approx_local_midday < 157.5 THEN 'SE'
+         WHEN wind_direction_approx_local_midday >= 157.5 AND wind_direction_approx_local_midday < 202.5 THEN 'S' WHEN wind_direction_approx_local_midday >= 202.5 AND wind_direction_approx_local_midday < 247.5 THEN 'SW'
+         WHEN wind_direction_approx_local_midday >= 247.5 AND wind_direction_approx_local_midday < 292.5 THEN 'W' WHEN wind_direction_approx_local_midday >= 292.5 AND wind_direction_approx_local_midday < 337.5 THEN 'NW'
+         ELSE 'Unknown' END AS direction_midday,
+  CASE WHEN wind_speed_approx_local_midday < 11 THEN 'Light' WHEN wind_speed_approx_local_midday BETWEEN 11 AND 28 THEN 'Moderate'
+         WHEN wind_speed_approx_local_midday BETWEEN 29 AND 49 THEN 'Strong' ELSE 'Gale' END AS category_midday,
+  CASE WHEN wind_direction_approx_local_midnight >= 337.5 OR wind_direction_approx_local_midnight < 22.5 THEN 'N' WHEN wind_direction_approx_local_midnight >= 22.5 AND wind_direction_approx_local_midnight < 67.5 THEN 'NE'
+         WHEN wind_direction_approx_local_midnight >= 67.5 AND wind_direction_approx_local_midnight < 112.5 THEN 'E' WHEN wind_direction_approx_local_midnight >= 112.5 AND wind_direction_approx_local_midnight < 157.5 THEN 'SE'
+         WHEN wind_direction_approx_local_midnight >= 157.5 AND wind_direction_approx_local_midnight < 202.5 THEN 'S' WHEN wind_direction_approx_local_midnight >= 202.5 AND wind_direction_approx_local_midnight < 247.5 THEN 'SW'
+         WHEN wind_direction_approx_local_midnight >= 247.5 AND wind_direction_approx_local_midnight < 292.5 THEN 'W' WHEN wind_direction_approx_local_midnight >= 292.5 AND wind_direction_approx_local_midnight < 337.5 THEN 'NW'
+         ELSE 'Unknown' END AS direction_midnight,
+  CASE WHEN wind_speed_approx_local_midnight < 11 THEN 'Light' WHEN wind_speed_approx_local_midnight BETWEEN 11 AND 28 THEN 'Moderate'
+         WHEN wind_speed_approx_local_midnight BETWEEN 29 AND 49 THEN 'Strong' ELSE 'Gale' END AS category_midnight
+FROM latest_daily

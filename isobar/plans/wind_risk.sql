@@ -1,0 +1,8 @@
+-- Reference result of wind_risk, in DuckDB SQL over the feed tables.
+WITH {star_ctes}
+SELECT f.postcode, f.date, wm.wind_speed_category AS category_midday, wn.wind_speed_category AS category_midnight,
+  f.wind_speed_midday, f.wind_speed_midnight
+FROM fact_with_members f
+JOIN dim_wind_type wm ON f.dim_wind_type_key_midday = wm.wind_type_key
+JOIN dim_wind_type wn ON f.dim_wind_type_key_midnight = wn.wind_type_key
+WHERE wm.wind_speed_category IN ('Strong', 'Gale') OR wn.wind_speed_category IN ('Strong', 'Gale')

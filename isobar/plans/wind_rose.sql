@@ -1,0 +1,10 @@
+-- Reference result of wind_rose, in DuckDB SQL over the feed tables.
+WITH {star_ctes},
+roles AS (
+  SELECT 'midday' AS time_of_day, dim_wind_type_key_midday AS k FROM fact_weather_forecast
+  UNION ALL
+  SELECT 'midnight', dim_wind_type_key_midnight FROM fact_weather_forecast
+)
+SELECT r.time_of_day, w.wind_direction, w.wind_speed_category, count(*) AS forecasts
+FROM roles r JOIN dim_wind_type w ON r.k = w.wind_type_key
+GROUP BY r.time_of_day, w.wind_direction, w.wind_speed_category

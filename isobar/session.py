@@ -2,13 +2,15 @@
 
 Jobs that cut lineage (surrogate keys, streaming checkpoints, written work
 tables) need a folder every executor can reach. That folder is the one the
-cluster names in ``spark.checkpoint.dir``; this module only reads it, and sets
-one solely when the caller passes a fallback and none is configured (as tests
-and single-machine runs do).
+cluster names in ``spark.checkpoint.dir``; this module only reads it. A folder
+is chosen here only when none is configured: the caller's fallback (as in
+tests), or, for a local-mode session, where driver and executors are one
+process, a new temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,6 +49,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
+    if spark.sparkContext.master.startswith("local"):
+        # A local-mode session is one machine: its own temporary folder is shared by all tasks.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="isobar-checkpoint-"))
+        return spark.sparkContext.getCheckpointDir()
     raise RuntimeError(
         "No shared checkpoint folder: set spark.checkpoint.dir to a folder all "
         "executors can reach (for example on HDFS or an object store).")
