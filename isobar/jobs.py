@@ -20,7 +20,8 @@ from isobar import streaming
 from isobar.plans import approx, clusters, forecasts, quality, reports, three_hourly as th
 from isobar.plans.dashboard import publish_dashboard
 from isobar.plans.incremental import IncrementalStar, issue_month_batches
-from isobar.plans.star import Star, build_star, flatten_star
+from isobar.plans import star as star_plans
+from isobar.plans.star import Star, flatten_star
 from isobar.session import checkpoint_root, scratch_path
 from isobar.sources.feeds import feed_path, read_feed
 from isobar.sources.store import TableStore
@@ -68,7 +69,7 @@ def star_store(spark: SparkSession, source_dir: str) -> TableStore:
 def refresh_star(spark: SparkSession, source_dir: str) -> Star:
     """Full refresh of the star from the feeds of ``source_dir``; returns the published star."""
     store = star_store(spark, source_dir)
-    star = build_star(spark, daily(spark, source_dir), hourly(spark, source_dir), store)
+    star = star_plans.build_star(spark, daily(spark, source_dir), hourly(spark, source_dir), store)
     key = (spark.sparkContext.applicationId, source_dir)
     with _lock:
         _stars[key] = (_fingerprint(spark, source_dir), Star.from_store(store, star.version))
@@ -131,7 +132,7 @@ def sector_coordinates(spark, source_dir):
 
 # -- the star --------------------------------------------------------------------
 
-def build_star_job(spark, source_dir):
+def build_star(spark, source_dir):
     """Full refresh, returning the fact rows with their dimension members."""
     return flatten_star(refresh_star(spark, source_dir))
 
