@@ -1,18 +1,27 @@
-"""Surrogate keys assigned without moving all rows to one task.
+"""Surrogate keys assigned without moving an unbounded set of rows to one task.
 
-``dense_keys`` numbers the rows of a DataFrame 1, 2, 3 ... in a given sort
-order. It range-partitions and sorts the rows, checkpoints them to the shared
-checkpoint folder (so both passes below see identical partitions, even if an
-executor is lost and a partition is recomputed), counts rows per partition,
-and adds each partition's offset to the row's position inside it. Only the
-per-partition counts (one number per partition) reach the driver.
+``dense_keys`` numbers the rows of a DataFrame ``start, start + 1, ...`` in a
+given sort order:
+
+1. the rows (typically distinct dimension members) are checkpointed once to
+   the shared checkpoint folder, so the source is scanned a single time and a
+   lost executor re-reads them instead of recomputing them;
+2. their count decides the number of range partitions, at most
+   ``rows_per_partition`` rows each, so a task only ever numbers a bounded
+   slice;
+3. with one partition the position inside it is the key; with several, the
+   range-partitioned, sorted rows are checkpointed again (fixing partition
+   contents for the two passes that follow), rows are counted per partition,
+   and each row's key is its partition's offset plus its position in it.
+   Only one count per partition reaches the driver.
 
 The result equals ``row_number() OVER (ORDER BY order)`` over the whole
-table, so a SQL statement can state the same keys.
+table (plus ``start - 1``), so a SQL statement can state the same keys.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,26 +31,27 @@ from isobar.operators.lineage import cut_lineage
 
 # monotonically_increasing_id() puts the partition index above bit 33.
 _PARTITION_SHIFT = 33
+DEFAULT_ROWS_PER_PARTITION = 1_000_000
 
 
 def dense_keys(df: DataFrame, key_name: str, order: Sequence[Column],
-               start: int = 1, partitions: int | None = None,
+               start: int = 1, rows_per_partition: int = DEFAULT_ROWS_PER_PARTITION,
                key_type: str = "int") -> DataFrame:
-    """Add ``key_name`` numbering rows from ``start`` in ``order``; ties break arbitrarily."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = cut_lineage(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
-    positioned = ranged.select(
-        "*",
-        F.spark_partition_id().alias("_key_part"),
-        F.monotonically_increasing_id().alias("_key_mono"),
-    )
+    """Add ``key_name`` numbering rows from ``start`` in ``order`` (rows should be distinct)."""
+    members = cut_lineage(df)
+    total = members.count()
+    parts = max(1, math.ceil(total / rows_per_partition))
+    ranged = members.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    position = F.monotonically_increasing_id()
+    if parts == 1:
+        return ranged.withColumn(key_name, (F.lit(start).cast("bigint") + position).cast(key_type))
+    ranged = cut_lineage(ranged)
+    positioned = ranged.select("*", F.spark_partition_id().alias("_key_part"),
+                               position.alias("_key_mono"))
     counts = dict(
         (r["_key_part"], r["_key_rows"])
-        for r in positioned.groupBy("_key_part").agg(F.count("*").alias("_key_rows")).collect()
+        for r in positioned.groupBy("_key_part").agg(F.count(F.lit(1)).alias("_key_rows")).collect()
     )
-    if not counts:
-        return ranged.withColumn(key_name, F.lit(None).cast(key_type))
     offsets, running = [], start
     for part in range(max(counts) + 1):
         offsets.append(running)

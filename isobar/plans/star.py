@@ -50,8 +50,11 @@ def dim_location(daily: DataFrame) -> DataFrame:
     written with more digits is one member; a moved centre is another member
     of the same postcode.
     """
-    members = daily.select(
-        F.col("pc_sect").alias("postcode"),
+    # Distinct texts first (a cheap partial aggregate), so points are parsed
+    # once per distinct text rather than once per feed row.
+    texts = daily.select(F.col("pc_sect").alias("postcode"), "point").distinct()
+    members = texts.select(
+        "postcode",
         point_longitude("point").alias("longitude"),
         point_latitude("point").alias("latitude"),
     ).distinct()
