@@ -86,8 +86,11 @@ class TableStore:
 
     def meta(self, version: str) -> dict:
         """The JSON document stored with a committed version."""
-        lines = self.spark.read.text(f"{self.version_path(version)}/{MARKER}").collect()
-        text = "".join(r.value for r in lines)
+        stream = self._fs().open(self._path(f"{self.version_path(version)}/{MARKER}"))
+        try:
+            text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
         return json.loads(text) if text else {}
 
     def read(self, table: str, version: str | None = None) -> DataFrame:
