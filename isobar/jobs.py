@@ -17,7 +17,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from isobar import streaming
-from isobar.plans import approx, clusters, forecasts, quality, reports, three_hourly as th
+from isobar.plans import approx, clusters, forecasts, quality, reports, skill, three_hourly as th
 from isobar.plans.dashboard import publish_dashboard
 from isobar.plans.incremental import IncrementalStar, issue_month_batches
 from isobar.plans import star as star_plans
@@ -234,6 +234,10 @@ def star_integrity_check(spark, source_dir):
     return quality.star_integrity_check(current_star(spark, source_dir))
 
 
+def forecast_convergence(spark, source_dir):
+    return skill.forecast_convergence(daily(spark, source_dir))
+
+
 # -- approximate statistics ----------------------------------------------------------
 
 def approx_sectors_per_day(spark, source_dir):

@@ -1,0 +1,14 @@
+-- Reference result of forecast_convergence, in DuckDB SQL over the feed tables.
+WITH {star_ctes},
+final AS (
+  SELECT pc_sect, validity_date, max_temperature_day AS final_max
+  FROM latest_daily WHERE pc_sect IS NOT NULL AND max_temperature_day IS NOT NULL
+)
+SELECT CAST(floor((24 * (d.validity_date - CAST(d.issued_at AS DATE)) - hour(d.issued_at)) / 24) AS BIGINT) AS lead_days,
+  count(*) AS issues,
+  avg(CAST(abs(d.max_temperature_day - f.final_max) AS DOUBLE)) AS mean_abs_change,
+  CAST(max(abs(d.max_temperature_day - f.final_max)) AS DECIMAL(7,2)) AS max_abs_change
+FROM daily_forecasts d
+JOIN final f ON d.pc_sect = f.pc_sect AND d.validity_date = f.validity_date
+WHERE d.issued_at IS NOT NULL AND d.max_temperature_day IS NOT NULL
+GROUP BY 1
