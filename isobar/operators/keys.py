@@ -3,9 +3,10 @@
 ``dense_keys`` numbers the rows of a DataFrame ``start, start + 1, ...`` in a
 given sort order:
 
-1. the rows (typically distinct dimension members) are checkpointed once to
-   the shared checkpoint folder, so the source is scanned a single time and a
-   lost executor re-reads them instead of recomputing them;
+1. the rows (typically distinct dimension members) are cached once, so the
+   source is scanned a single time; a cached partition lost with its
+   executor is recomputed as the same set of rows, and every later step
+   sorts them, so the keys do not change;
 2. their count decides the number of range partitions, at most
    ``rows_per_partition`` rows each, so a task only ever numbers a bounded
    slice;
@@ -38,7 +39,7 @@ def dense_keys(df: DataFrame, key_name: str, order: Sequence[Column],
                start: int = 1, rows_per_partition: int = DEFAULT_ROWS_PER_PARTITION,
                key_type: str = "int") -> DataFrame:
     """Add ``key_name`` numbering rows from ``start`` in ``order`` (rows should be distinct)."""
-    members = cut_lineage(df)
+    members = df.persist()
     total = members.count()
     parts = max(1, math.ceil(total / rows_per_partition))
     ranged = members.repartitionByRange(parts, *order).sortWithinPartitions(*order)
@@ -46,6 +47,7 @@ def dense_keys(df: DataFrame, key_name: str, order: Sequence[Column],
     if parts == 1:
         return ranged.withColumn(key_name, (F.lit(start).cast("bigint") + position).cast(key_type))
     ranged = cut_lineage(ranged)
+    members.unpersist()
     positioned = ranged.select("*", F.spark_partition_id().alias("_key_part"),
                                position.alias("_key_mono"))
     counts = dict(

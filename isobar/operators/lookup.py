@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension broadcast without further checks. A member row is a few
-# dozen bytes, so this keeps a broadcast well under typical executor memory.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+# Largest dimension broadcast to every task. A member row takes about 50 bytes
+# in a hash relation, so this bounds a broadcast near 50 MB.
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
 
 def lookup_join(left: DataFrame, dim: DataFrame, on: Column | list | str, how: str = "inner",

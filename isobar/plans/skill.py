@@ -28,15 +28,19 @@ def forecast_convergence(daily: DataFrame) -> DataFrame:
              .filter(F.col("pc_sect").isNotNull() & F.col("max_temperature_day").isNotNull())
              .select(F.col("pc_sect").alias("_f_sect"), F.col("validity_date").alias("_f_date"),
                      F.col("max_temperature_day").alias("_final")))
-    issues = daily.filter(F.col("pc_sect").isNotNull() & F.col("issued_at").isNotNull()
-                          & F.col("max_temperature_day").isNotNull()) \
-                  .select("pc_sect", "validity_date", "issued_at", "max_temperature_day")
+    lead_days = F.floor(lead_hours("issued_at", "validity_date") / 24).cast("bigint")
+    # Repeats and issues of one day collapse before the join, so a sector that
+    # re-issues constantly ships one row per (date, lead day, value).
+    issues = (daily.filter(F.col("pc_sect").isNotNull() & F.col("issued_at").isNotNull()
+                           & F.col("max_temperature_day").isNotNull())
+                   .groupBy("pc_sect", "validity_date", lead_days.alias("lead_days"),
+                            "max_temperature_day")
+                   .agg(F.count(F.lit(1)).alias("_n")))
     paired = issues.join(final, (F.col("pc_sect") == F.col("_f_sect"))
                          & (F.col("validity_date") == F.col("_f_date")), "inner")
     gap = F.abs(F.col("max_temperature_day") - F.col("_final"))
-    lead_days = F.floor(lead_hours("issued_at", "validity_date") / 24).cast("bigint")
-    return paired.groupBy(lead_days.alias("lead_days")).agg(
-        F.count(F.lit(1)).alias("issues"),
-        F.avg(gap.cast("double")).alias("mean_abs_change"),
+    return paired.groupBy("lead_days").agg(
+        F.sum("_n").alias("issues"),
+        (F.sum(gap.cast("double") * F.col("_n")) / F.sum("_n")).alias("mean_abs_change"),
         F.max(gap).cast(D72).alias("max_abs_change"),
     )

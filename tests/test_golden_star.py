@@ -208,3 +208,21 @@ def test_input_order_does_not_matter(spark, tmp_path_factory):
                          daily=list(reversed(daily_dicts())), hourly=list(reversed(hourly_dicts())))
     assert sorted(map(tuple, flatten_star(forward).collect()), key=str) == \
         sorted(map(tuple, flatten_star(backward).collect()), key=str)
+
+
+def test_second_refresh_gives_the_same_tables(spark, tmp_path_factory):
+    first = star_from(spark, str(tmp_path_factory.mktemp("again")))
+    root = str(tmp_path_factory.mktemp("again2"))
+    second = star_from(spark, root)
+    for name in ("dim_location", "dim_weather_type", "dim_date", "dim_wind_type", "fact_weather_forecast"):
+        assert sorted(map(tuple, first.table(name).collect()), key=str) == \
+            sorted(map(tuple, second.table(name).collect()), key=str), name
+
+
+def test_older_issue_with_same_labels_changes_nothing(spark, tmp_path_factory):
+    base = star_from(spark, str(tmp_path_factory.mktemp("base")))
+    rows = daily_dicts()
+    stale = dict(rows[1], issued_at=dt.datetime(2024, 2, 1, 0, 0), max_temperature_day=D("-30"))
+    more = star_from(spark, str(tmp_path_factory.mktemp("more")), daily=rows + [stale])
+    assert sorted(map(tuple, flatten_star(base).collect()), key=str) == \
+        sorted(map(tuple, flatten_star(more).collect()), key=str)

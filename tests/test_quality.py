@@ -32,8 +32,7 @@ def test_revision_history_merge_equals_recompute(spark, data_dir):
     older, newer = daily.filter(F.col("issued_at") < cut), daily.filter(~(F.col("issued_at") < cut))
     merged = quality.merge_revision_history(quality.forecast_revision_history(older), newer)
     full = quality.forecast_revision_history(daily)
-    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
-    assert rows(merged) == rows(full)
+    assert sorted(map(tuple, merged.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
     current = full.filter("is_current").groupBy("pc_sect", "validity_date").count()
     assert current.filter(F.col("count") != 1).count() == 0
 

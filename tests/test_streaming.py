@@ -26,9 +26,12 @@ def _drop_in(spark, src_dir, dest):
     spark.read.parquet(src_dir).coalesce(1).write.mode("append").parquet(dest)
 
 
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
 def _same(a, b):
-    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
-    assert rows(a) == rows(b)
+    assert _rows(a) == _rows(b)
 
 
 @pytest.fixture(scope="module")
