@@ -215,7 +215,9 @@ def forecast_revision_spread(spark, source_dir):
 
 
 def forecast_revision_history(spark, source_dir):
-    return quality.forecast_revision_history(daily(spark, source_dir))
+    """Publish the revision history of the daily feed and return the stored table."""
+    store = TableStore(spark, scratch_path(spark, "revision-history"))
+    return quality.publish_revision_history(daily(spark, source_dir), store)
 
 
 def issue_time_ties(spark, source_dir):
@@ -231,7 +233,10 @@ def feed_temperature_agreement(spark, source_dir):
 
 
 def star_integrity_check(spark, source_dir):
-    return quality.star_integrity_check(current_star(spark, source_dir))
+    """The integrity counts of the current star; fails when any check finds offending rows."""
+    star = current_star(spark, source_dir)
+    quality.assert_star_integrity(star)
+    return quality.star_integrity_check(star)
 
 
 def forecast_convergence(spark, source_dir):

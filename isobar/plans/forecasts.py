@@ -15,7 +15,7 @@ from isobar.functions.geo import point_latitude, point_longitude
 from isobar.functions.wind import wind_direction, wind_speed_category
 from isobar.operators.latest import latest_per_key
 from isobar.operators.sequence import previous_value
-from isobar.schemas import D62
+from isobar.schemas import D62, strict_cast
 
 
 def latest_daily(daily: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def daily_with_previous_avg(daily: DataFrame, hourly: DataFrame) -> DataFrame:
     with_prev = previous_value(joined, "daily_avg", ["pc_sect"],
                                [F.col("validity_date").asc()], "prev_avg")
     delta = F.abs(F.col("daily_avg") - F.coalesce(F.col("prev_avg"), F.col("daily_avg")))
-    return with_prev.withColumn("delta", delta.cast(D62))
+    return with_prev.withColumn("delta", strict_cast(delta, D62, "delta"))
 
 
 def wind_classification(daily: DataFrame) -> DataFrame:

@@ -155,6 +155,25 @@ def merge_revision_history(history: DataFrame, new_daily: DataFrame) -> DataFram
     return kept.unionByName(_close_intervals(merged))
 
 
+HISTORY_TABLE = "forecast_revision_history"
+
+
+def publish_revision_history(daily: DataFrame, store) -> DataFrame:
+    """Merge new daily rows into the stored history and publish it as a new version.
+
+    The first run writes the whole history; later runs merge only keys with
+    new rows (see :func:`merge_revision_history`). Readers keep seeing the
+    previous version until the new one is committed.
+    """
+    previous = store.latest_version()
+    history = (forecast_revision_history(daily) if previous is None
+               else merge_revision_history(store.read(HISTORY_TABLE, previous), daily))
+    version = store.new_version()
+    written = store.write(version, HISTORY_TABLE, history)
+    store.commit(version, {"previous": previous})
+    return written
+
+
 def issue_time_ties(daily: DataFrame) -> DataFrame:
     """Sector-dates whose newest issue time is shared by rows that differ."""
     keys = ["pc_sect", "validity_date"]

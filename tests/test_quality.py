@@ -43,3 +43,24 @@ def test_integrity_of_a_built_star(spark, scratch):
         "fact_id_repeated": 0, "dim_key_repeated": 0, "location_unresolved": 0, "date_unresolved": 0,
         "weather_unresolved": 0, "wind_unresolved": 0, "negative_delta": 0}
     quality.assert_star_integrity(star)
+
+
+def test_published_history_merges_new_issues(spark, data_dir, scratch):
+    from isobar.sources.store import TableStore
+    daily = jobs.daily(spark, f"{data_dir}/sf0.001")
+    cut = F.lit(dt.datetime(2026, 6, 1)).cast("timestamp_ntz")
+    store = TableStore(spark, scratch)
+    quality.publish_revision_history(daily.filter(F.col("issued_at") < cut), store)
+    merged = quality.publish_revision_history(daily.filter(~(F.col("issued_at") < cut)), store)
+    full = quality.forecast_revision_history(daily)
+    assert sorted(map(tuple, merged.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
+    assert len(store.committed_versions()) == 2
+
+
+def test_split_quarantine_writes_both_tables(spark, scratch):
+    rows = daily_dicts()
+    rows[0].update(pc_sect=None)
+    daily, _ = frames(spark, daily=rows)
+    quality.split_quarantine(daily, f"{scratch}/bad", f"{scratch}/clean")
+    assert spark.read.parquet(f"{scratch}/bad").count() == 1
+    assert spark.read.parquet(f"{scratch}/clean").count() == len(rows) - 1
