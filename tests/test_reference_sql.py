@@ -12,6 +12,7 @@ import math
 
 import duckdb
 import pytest
+from pyspark.sql import types as T
 
 from isobar import jobs
 from isobar.plans.reference_sql import reference_sql_all
@@ -60,20 +61,54 @@ def tables(request, data_dir):
     con.close()
 
 
+LARGE = 20_000
+
+
+def _projection(df) -> str:
+    """Select list rounding floating-point columns to nine places."""
+    cols = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            cols.append(f'round("{f.name}", 9) AS "{f.name}"')
+        else:
+            cols.append(f'"{f.name}"')
+    return ", ".join(cols)
+
+
+def compare(df, con, sql, scratch):
+    """Rows of ``df`` equal the rows of ``sql`` as multisets.
+
+    Small outputs are compared in Python with a relative tolerance on floats.
+    Large ones are written to Parquet and compared inside DuckDB with EXCEPT
+    ALL both ways (floats rounded to nine places).
+    """
+    want_rows = con.execute(f"SELECT count(*) FROM ({sql.rstrip().rstrip(';')})").fetchone()[0]
+    result = con.execute(sql)
+    assert df.columns == [c[0] for c in result.description]
+    if want_rows <= LARGE:
+        assert_same_rows(_rows(df.collect()), _rows(result.fetchall()))
+        return
+    path = f"{scratch}/result.parquet"
+    df.write.mode("overwrite").parquet(path)
+    cols = _projection(df)
+    got = f"SELECT {cols} FROM read_parquet('{path}/*.parquet')"
+    want = f"SELECT {cols} FROM ({sql.rstrip().rstrip(';')})"
+    assert con.execute(f"SELECT count(*) FROM ({got})").fetchone() == \
+        con.execute(f"SELECT count(*) FROM ({want})").fetchone()
+    assert con.execute(f"SELECT count(*) FROM ({got} EXCEPT ALL {want})").fetchone()[0] == 0
+    assert con.execute(f"SELECT count(*) FROM ({want} EXCEPT ALL {got})").fetchone()[0] == 0
+
+
 @pytest.mark.parametrize("name", sorted(set(REFERENCES) - SLOW))
-def test_job_matches_reference(spark, tables, name):
+def test_job_matches_reference(spark, tables, name, scratch):
     folder, con = tables
-    df = getattr(jobs, name)(spark, folder)
-    result = con.execute(REFERENCES[name])
-    assert df.columns == [c[0] for c in result.description]
-    assert_same_rows(_rows(df.collect()), _rows(result.fetchall()))
+    compare(getattr(jobs, name)(spark, folder), con, REFERENCES[name], scratch)
 
 
 @pytest.mark.parametrize("name", sorted(SLOW))
-def test_slow_job_matches_reference(spark, data_dir, name):
+def test_slow_job_matches_reference(spark, data_dir, name, scratch):
     folder = f"{data_dir}/sf0.001"
     con = duckdb.connect()
     for t in ("daily_forecasts", "hourly_forecasts"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    df = getattr(jobs, name)(spark, folder)
-    assert_same_rows(_rows(df.collect()), _rows(con.execute(REFERENCES[name]).fetchall()))
+    compare(getattr(jobs, name)(spark, folder), con, REFERENCES[name], scratch)
