@@ -8,12 +8,13 @@ moved between issues, and whether a written star is internally consistent.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from isobar.functions.geo import valid_point
 from isobar.operators.latest import newest_rows_tied
+from isobar.operators.sequence import next_in_order
 from isobar.plans.forecasts import latest_daily, latest_hourly
 from isobar.plans.star import Star
 
@@ -127,11 +128,15 @@ def forecast_revision_history(daily: DataFrame) -> DataFrame:
 
 
 def _close_intervals(issues: DataFrame) -> DataFrame:
-    w = Window.partitionBy("pc_sect", "validity_date").orderBy("valid_from")
-    valid_to = F.lead("valid_from").over(w)
-    return issues.select("pc_sect", "validity_date", "valid_from",
-                         valid_to.alias("valid_to"),
-                         valid_to.isNull().alias("is_current"),
+    """Each issue is valid until the next issue of its (sector, date).
+
+    A sector that re-issues constantly may hold a large share of all issues,
+    so successors are found with :func:`next_in_order`, which never gathers
+    one key's issues into a single task.
+    """
+    closed = next_in_order(issues, ["pc_sect", "validity_date"], "valid_from", "valid_to")
+    return closed.select("pc_sect", "validity_date", "valid_from", "valid_to",
+                         F.col("valid_to").isNull().alias("is_current"),
                          "max_temperature_day")
 
 
