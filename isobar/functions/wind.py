@@ -50,11 +50,23 @@ def wind_direction(bearing: Column | str) -> Column:
     return expr.otherwise(F.lit(UNKNOWN_DIRECTION))
 
 
-def wind_speed_category(speed: Column | str) -> Column:
-    """Speed band (Light, Moderate, Strong, Gale) of a wind speed."""
+def wind_speed_category(speed: Column | str, contiguous: bool = False) -> Column:
+    """Speed band (Light, Moderate, Strong, Gale) of a wind speed.
+
+    By default the bands are the inclusive ranges above, so speeds between
+    28 and 29 and NULL speeds fall to Gale. With ``contiguous`` each band runs
+    up to the next band's lower limit (28.5 is Moderate) and a NULL speed
+    stays NULL.
+    """
     value = (F.col(speed) if isinstance(speed, str) else speed).cast("double")
     light_label, light_below = LIGHT
     expr = F.when(value < light_below, F.lit(light_label))
+    if contiguous:
+        uppers = [band[1] for band in SPEED_BANDS[1:]]
+        for (name, low, high), next_low in zip(SPEED_BANDS, uppers + [None]):
+            cond = (value >= low) & ((value < next_low) if next_low is not None else (value <= high))
+            expr = expr.when(cond, F.lit(name))
+        return expr.when(value.isNotNull(), F.lit(FALLBACK_BAND))
     for name, low, high in SPEED_BANDS:
         expr = expr.when(value.between(low, high), F.lit(name))
     return expr.otherwise(F.lit(FALLBACK_BAND))

@@ -66,11 +66,13 @@ def dim_location(daily: DataFrame) -> DataFrame:
     return keyed.select("location_key", "postcode", "latitude", "longitude")
 
 
-def dim_date(daily: DataFrame) -> DataFrame:
+def dim_date(daily: DataFrame, fill_week_day: bool = False) -> DataFrame:
     """One row per validity date seen, with its key, calendar parts and season.
 
-    Dates with no forecast are not filled in; week_day is declared but not
-    populated. A NULL validity date fails the load (it would be a NULL key).
+    Dates with no forecast are not filled in. week_day is declared but left
+    NULL unless ``fill_week_day``, which stores the ISO day of the week
+    (Monday 1 to Sunday 7). A NULL validity date fails the load (it would be
+    a NULL key).
     """
     day = F.col("validity_date")
     checked = F.when(day.isNull(), F.raise_error(F.lit("NULL validity_date in daily feed"))) \
@@ -80,7 +82,8 @@ def dim_date(daily: DataFrame) -> DataFrame:
         date_key("date").alias("date_key"),
         F.col("date"),
         F.dayofmonth("date").alias("day"),
-        F.lit(None).cast("int").alias("week_day"),
+        (((F.dayofweek("date") + 5) % 7) + 1 if fill_week_day else F.lit(None))
+        .cast("int").alias("week_day"),
         F.month("date").alias("month"),
         F.year("date").alias("year"),
         F.quarter("date").alias("quarter"),

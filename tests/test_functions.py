@@ -79,3 +79,19 @@ def test_point_parsing(spark):
     for r in rows[3:]:
         assert r[0] is None and r[1] is None
     assert [r[2] for r in rows] == [True, True, True, False, False, None, False]
+
+
+def test_contiguous_speed_bands(spark):
+    values = [Decimal(x) if x is not None else None for x in
+              ["10.99", "11", "28.5", "28.99", "29", "49", "49.01", None]]
+    got = _one_column(spark, values, "decimal(6,2)", lambda c: wind_speed_category(c, contiguous=True))
+    assert got == ["Light", "Moderate", "Moderate", "Moderate", "Strong", "Strong", "Gale", None]
+
+
+def test_iso_week_day(spark):
+    from isobar.plans.star import dim_date
+    days = [dt.date(2026, 1, 5) + dt.timedelta(days=i) for i in range(7)]
+    df = spark.createDataFrame([(d,) for d in days], "validity_date date")
+    got = {r.date: r.week_day for r in dim_date(df, fill_week_day=True).collect()}
+    assert [got[d] for d in days] == [1, 2, 3, 4, 5, 6, 7]
+    assert {r.week_day for r in dim_date(df).collect()} == {None}
