@@ -10,8 +10,11 @@ Applying a batch:
    changes nothing; a newer one replaces the stored forecast);
 3. appends new dimension members, numbering them after the existing keys so
    no stored key changes;
-4. rebuilds the fact from the merged state, so a changed hourly mean also
-   changes the next stored row's delta;
+4. recomputes the fact rows of every sector the batch touched, from the
+   merged state (so a changed hourly mean also changes the next stored
+   row's delta), and carries the other sectors' rows over unchanged; a new
+   weather label can multiply rows of any sector, so it triggers a full
+   rebuild of the fact;
 5. publishes everything as a new version; the previous version stays
    readable until the new marker is written.
 
@@ -26,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar.operators.keys import dense_keys
+from isobar.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS
 from isobar.plans import star as star_plans
 from isobar.plans.forecasts import latest_daily, latest_hourly
 from isobar.plans.star import DIMENSION_BUILDERS, FACT, Star, fact_weather_forecast
@@ -48,6 +52,7 @@ class IncrementalStar:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.store = TableStore(spark, root)
+        self._cached: list[DataFrame] = []
 
     def applied_batches(self) -> list[str]:
         version = self.store.latest_version()
@@ -99,13 +104,38 @@ class IncrementalStar:
             merged = self._merge_dimension(name, self._table(previous, name), daily)
             dims[name] = self.store.write(version, name, merged)
         partial = Star(**dims, fact_weather_forecast=None, version=version)
-        fact = fact_weather_forecast(state_daily, state_hourly, partial)
+        old_weather = self._table(previous, "dim_weather_type").count() if previous else 0
+        if previous is None or partial.rows("dim_weather_type") != old_weather:
+            fact = fact_weather_forecast(state_daily, state_hourly, partial)
+        else:
+            fact = self._touched_fact(previous, partial, state_daily, state_hourly, daily, hourly)
         self.store.write(version, FACT, fact)
+        while self._cached:
+            self._cached.pop().unpersist()
         self.store.commit(version, {"applied": applied + [batch_id],
                                     "tables": list(star_plans.TABLES) + list(STATE_TABLES)})
         return version
 
 
+    def _touched_fact(self, previous: str, dims: Star, state_daily: DataFrame,
+                      state_hourly: DataFrame, daily: DataFrame, hourly: DataFrame) -> DataFrame:
+        """Fact rows of sectors in the batch rebuilt; other sectors' rows kept as stored."""
+        touched = (daily.select("pc_sect").unionByName(hourly.select("pc_sect"))
+                        .filter(F.col("pc_sect").isNotNull()).distinct())
+        touched = touched.persist()
+        self._cached.append(touched)
+        sectors = F.broadcast(touched) if touched.count() <= DEFAULT_MAX_BROADCAST_ROWS else touched
+        fresh = fact_weather_forecast(state_daily.join(sectors, "pc_sect", "left_semi"),
+                                      state_hourly.join(sectors, "pc_sect", "left_semi"), dims)
+        old_fact = self.store.read(FACT, previous)
+        locations = dims.dim("dim_location").select(F.col("location_key").alias("_lk"),
+                                                    F.col("postcode").alias("pc_sect"))
+        kept = (old_fact.join(locations, old_fact["dim_location_key"] == F.col("_lk"), "inner")
+                        .join(sectors, "pc_sect", "left_anti")
+                        .select(*old_fact.columns))
+        return kept.unionByName(fresh)
+
+
 def issue_month_batches(daily: DataFrame, hourly: DataFrame, months: int = 12):
     """Split feeds into arrival batches by issue period (``months`` long), oldest first.
 
