@@ -66,3 +66,28 @@ def lead_hours(issued: Column | str, day: Column | str) -> Column:
 def midnight(day: Column | str) -> Column:
     """Midnight at the start of ``day`` as a timestamp without time zone."""
     return _col(day).cast("timestamp_ntz")
+
+
+_MICROS_PER_DAY = 86_400_000_000
+_EPOCH_DAY = "1970-01-01"
+
+
+def wall_clock_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp, ignoring any time zone.
+
+    ``timestamp_diff`` and ``unix_micros`` pass through the session time zone,
+    which skips or repeats an hour at clock changes; this counts calendar days
+    and time of day directly, so differences are exact wall-clock spans.
+    """
+    ts = _col(ts)
+    days = F.datediff(F.to_date(ts), F.lit(_EPOCH_DAY).cast("date")).cast("bigint")
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (days * _MICROS_PER_DAY + F.hour(ts).cast("bigint") * 3_600_000_000
+            + F.minute(ts).cast("bigint") * 60_000_000 + (seconds * 1_000_000).cast("bigint"))
+
+
+def hour_start(ts: Column | str) -> Column:
+    """The wall-clock hour a timestamp falls in, as a timestamp without time zone."""
+    ts = _col(ts)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.lit(0), F.lit(0))

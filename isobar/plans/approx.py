@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isobar.functions.calendar import wall_clock_micros
 from isobar.plans.forecasts import latest_hourly
 
 # Relative standard deviation of the distinct-count sketch.
@@ -33,7 +34,7 @@ def approx_sectors_per_day(daily: DataFrame, rsd: float = DISTINCT_RSD) -> DataF
 
 def hourly_lead_hours(hourly: DataFrame) -> DataFrame:
     """Lead of every hourly row in fractional hours (validity minus issue)."""
-    micros = F.timestamp_diff("MICROSECOND", F.col("issued_at"), F.col("validity_date_and_time"))
+    micros = wall_clock_micros("validity_date_and_time") - wall_clock_micros("issued_at")
     return hourly.filter(F.col("issued_at").isNotNull()) \
                  .select((micros.cast("double") / 3_600_000_000.0).alias("lead_hours"))
 

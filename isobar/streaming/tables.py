@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from isobar.functions.calendar import lead_hours
+from isobar.functions.calendar import hour_start, lead_hours, wall_clock_micros
 from isobar.operators.latest import newest_row_struct
 from isobar.plans import incremental
 from isobar.schemas import D62, DAILY_FEED, HOURLY_FEED
@@ -156,13 +156,11 @@ def maintain_daily_avg_temperature(spark: SparkSession, path: str, root: str,
                                    max_files_per_trigger: int | None = None) -> ChangeLog:
     """Keep the per-(sector, day) mean of the newest hourly temperatures current."""
     stream = feed_stream(spark, path, "hourly", max_files_per_trigger)
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     rows = stream.select(
         "pc_sect",
         F.to_date("validity_date_and_time").alias("v_date"),
         F.hour("validity_date_and_time").alias("hour"),
-        F.coalesce(F.timestamp_diff("MICROSECOND", epoch, F.col("issued_at")),
-                   F.lit(_NULL_ISSUE)).alias("issue_order"),
+        F.coalesce(wall_clock_micros("issued_at"), F.lit(_NULL_ISSUE)).alias("issue_order"),
         (F.col("screen_temperature") * 100).cast("bigint").alias("temp_c"),
     )
     means = rows.groupBy("pc_sect", "v_date").applyInPandasWithState(
@@ -230,7 +228,7 @@ def maintain_arrival_counts(spark: SparkSession, path: str, root: str,
     """Rows received per (issue hour, sector) of the hourly feed, updated for late rows."""
     stream = feed_stream(spark, path, "hourly", max_files_per_trigger) \
         .filter(F.col("issued_at").isNotNull())
-    counts = stream.groupBy(F.date_trunc("hour", "issued_at").cast("timestamp_ntz").alias("issue_hour"),
+    counts = stream.groupBy(hour_start("issued_at").alias("issue_hour"),
                             "pc_sect").agg(F.count(F.lit(1)).alias("rows"))
     log = ChangeLog(spark, f"{root}/log", _ARRIVALS, ["issue_hour", "pc_sect"])
     _start(counts, "update", log.write, f"{root}/_checkpoint", processing_time)

@@ -95,3 +95,20 @@ def test_iso_week_day(spark):
     got = {r.date: r.week_day for r in dim_date(df, fill_week_day=True).collect()}
     assert [got[d] for d in days] == [1, 2, 3, 4, 5, 6, 7]
     assert {r.week_day for r in dim_date(df).collect()} == {None}
+
+
+def test_wall_clock_spans_ignore_the_session_time_zone(spark):
+    from isobar.functions.calendar import hour_start, wall_clock_micros
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+    try:
+        df = spark.createDataFrame(
+            [(dt.datetime(2026, 3, 29, 1, 30, 0, 250), dt.datetime(2026, 3, 29, 3, 0)),
+             (dt.datetime(2026, 10, 25, 1, 30), dt.datetime(2026, 10, 25, 2, 0))],
+            "a timestamp_ntz, b timestamp_ntz")
+        rows = df.select((wall_clock_micros("b") - wall_clock_micros("a")).alias("d"),
+                         hour_start("a").alias("h")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert [r.d for r in rows] == [90 * 60_000_000 - 250, 30 * 60_000_000]
+    assert [r.h for r in rows] == [dt.datetime(2026, 3, 29, 1), dt.datetime(2026, 10, 25, 1)]
