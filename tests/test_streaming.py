@@ -93,3 +93,17 @@ def test_retention_keeps_recent_keys(spark, feeds, scratch):
     log = streaming.maintain_latest_daily(spark, landing, f"{scratch}/job", max_files_per_trigger=1,
                                           retention="3650 days")
     _same(log.current(), forecasts.latest_daily(jobs.daily(spark, folder)))
+
+
+def test_streaming_star_over_many_batches_equals_full_refresh(spark, feeds, scratch):
+    from isobar.plans.star import flatten_star
+    folder, daily_parts, hourly_parts = feeds
+    landing_d, landing_h = f"{scratch}/d", f"{scratch}/h"
+    for p in daily_parts:
+        _drop_in(spark, p, landing_d)
+    for p in hourly_parts:
+        _drop_in(spark, p, landing_h)
+    target = streaming.maintain_star(spark, landing_d, landing_h, f"{scratch}/star",
+                                     max_files_per_trigger=2)
+    assert len(target.applied_batches()) >= 2
+    _same(flatten_star(target.star()), jobs.build_star(spark, folder))
