@@ -1,20 +1,27 @@
 """Reusable relational operators built from DataFrame primitives."""
 
 from isobar.operators.keys import composite_id, dense_keys
-from isobar.operators.latest import latest_per_key, newest_first, newest_rows_tied
+from isobar.operators.latest import (
+    latest_per_key,
+    newest_first,
+    newest_row_struct,
+    newest_rows_tied,
+)
 from isobar.operators.lineage import cut_lineage
-from isobar.operators.lookup import lookup_join, with_prefix
-from isobar.operators.sequence import consecutive_date_runs, previous_value
+from isobar.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
+from isobar.operators.sequence import consecutive_date_runs, next_in_order, previous_value
 
 __all__ = [
+    "DEFAULT_MAX_BROADCAST_ROWS",
+    "broadcast_if_small",
     "composite_id",
     "consecutive_date_runs",
     "cut_lineage",
     "dense_keys",
     "latest_per_key",
-    "lookup_join",
     "newest_first",
+    "newest_row_struct",
     "newest_rows_tied",
+    "next_in_order",
     "previous_value",
-    "with_prefix",
 ]

@@ -1,30 +1,23 @@
-"""Dimension lookups with a size-checked broadcast.
+"""Size-checked broadcasts for dimension lookups.
 
-A dimension is broadcast to every task only when its row count is known to be
-under ``max_rows``; above that the join is left to Spark's planner (a shuffle
-join, which adaptive execution can still turn into a broadcast at run time).
-The fact side is never broadcast.
+A dimension (or any small lookup table) is broadcast to every task only when
+its row count is known to be under ``max_rows``; above that the join is left
+to Spark's planner (a shuffle join, which adaptive execution can still turn
+into a broadcast at run time). The fact side is never broadcast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension broadcast to every task. A member row takes about 50 bytes
+# Largest lookup broadcast to every task. A member row takes about 50 bytes
 # in a hash relation, so this bounds a broadcast near 50 MB.
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
 
-def lookup_join(left: DataFrame, dim: DataFrame, on: Column | list | str, how: str = "inner",
-                dim_rows: int | None = None,
-                max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join ``left`` to a dimension, broadcasting it only below ``max_rows`` rows."""
-    rows = dim.count() if dim_rows is None else dim_rows
-    right = F.broadcast(dim) if rows <= max_rows else dim
-    return left.join(right, on, how)
-
-
-def with_prefix(dim: DataFrame, prefix: str) -> DataFrame:
-    """Rename every column of a dimension for one role of a role-playing join."""
-    return dim.select(*[F.col(c).alias(f"{prefix}{c}") for c in dim.columns])
+def broadcast_if_small(df: DataFrame, rows: int | None = None,
+                       max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` hinted for broadcast when it has at most ``max_rows`` rows (counted if not given)."""
+    count = df.count() if rows is None else rows
+    return F.broadcast(df) if count <= max_rows else df

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar.operators.keys import dense_keys
-from isobar.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS
+from isobar.operators.lookup import broadcast_if_small
 from isobar.plans import star as star_plans
 from isobar.plans.forecasts import latest_daily, latest_hourly
 from isobar.plans.star import DIMENSION_BUILDERS, FACT, Star, fact_weather_forecast
@@ -124,7 +124,7 @@ class IncrementalStar:
                         .filter(F.col("pc_sect").isNotNull()).distinct())
         touched = touched.persist()
         self._cached.append(touched)
-        sectors = F.broadcast(touched) if touched.count() <= DEFAULT_MAX_BROADCAST_ROWS else touched
+        sectors = broadcast_if_small(touched)
         fresh = fact_weather_forecast(state_daily.join(sectors, "pc_sect", "left_semi"),
                                       state_hourly.join(sectors, "pc_sect", "left_semi"), dims)
         old_fact = self.store.read(FACT, previous)

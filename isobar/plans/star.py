@@ -31,9 +31,9 @@ from isobar.functions.calendar import date_key, key_to_date, season
 from isobar.functions.geo import point_latitude, point_longitude
 from isobar.functions.wind import wind_direction, wind_speed_category
 from isobar.operators.keys import composite_id, dense_keys
-from isobar.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS
+from isobar.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
 from isobar.plans.forecasts import daily_with_previous_avg
-from isobar.schemas import D30, D60, D62, STAR_SCHEMAS, strict_cast
+from isobar.schemas import D30, D60, D62, strict_cast
 from isobar.sources.store import TableStore
 
 DIMENSIONS = ("dim_location", "dim_weather_type", "dim_date", "dim_wind_type")
@@ -173,8 +173,7 @@ class Star:
 
     def dim(self, name: str, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
         """A dimension, hinted for broadcast only when its size is under ``max_rows``."""
-        df = self.table(name)
-        return F.broadcast(df) if self.rows(name) <= max_rows else df
+        return broadcast_if_small(self.table(name), self.rows(name), max_rows)
 
     @classmethod
     def from_store(cls, store: TableStore, version: str | None = None) -> "Star":
@@ -296,12 +295,6 @@ def build_star(spark: SparkSession, daily: DataFrame, hourly: DataFrame,
     return Star(**written, fact_weather_forecast=fact, version=version)
 
 
-def conform_star(star: Star) -> Star:
-    """The star's tables cast to their declared schemas, by column name."""
-    from isobar.schemas import conform
-    return Star(*[conform(star.table(t), STAR_SCHEMAS[t]) for t in TABLES], version=star.version)
-
-
 def flatten_star(star: Star) -> DataFrame:
     """Fact rows with every key replaced by the member it points to (NULL key: NULL members)."""
     loc = star.dim("dim_location").select(
