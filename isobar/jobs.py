@@ -23,7 +23,7 @@ from isobar.plans.incremental import IncrementalStar, issue_month_batches
 from isobar.plans import star as star_plans
 from isobar.plans.star import Star, flatten_star
 from isobar.session import checkpoint_root, scratch_path
-from isobar.sources.feeds import feed_path, read_feed
+from isobar.sources.feeds import feed_path, publish_staging, read_feed
 from isobar.sources.store import TableStore
 
 # Caller-given parameters of the parameterised reports, as run by these jobs.
@@ -89,16 +89,23 @@ def current_star(spark: SparkSession, source_dir: str) -> Star:
 
 # -- staging and newest forecasts ------------------------------------------------
 
+def _staging_table(spark, staged: DataFrame, name: str) -> DataFrame:
+    return publish_staging(staged, TableStore(spark, scratch_path(spark, name)), name)
+
+
 def stage_daily_feed(spark, source_dir):
-    return daily(spark, source_dir)
+    """Stage the daily feed and write it as the staging_daily_weather table."""
+    return _staging_table(spark, daily(spark, source_dir), "staging_daily_weather")
 
 
 def stage_hourly_feed(spark, source_dir):
-    return hourly(spark, source_dir)
+    """Stage the hourly feed and write it as the staging_hourly_weather table."""
+    return _staging_table(spark, hourly(spark, source_dir), "staging_hourly_weather")
 
 
 def stage_three_hourly_feed(spark, source_dir):
-    return three_hourly(spark, source_dir)
+    """Stage the three-hourly feed and write it as the staging_three_hourly_weather table."""
+    return _staging_table(spark, three_hourly(spark, source_dir), "staging_three_hourly_weather")
 
 
 def latest_daily_forecasts(spark, source_dir):

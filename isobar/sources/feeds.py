@@ -62,3 +62,15 @@ def read_feed(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
 def write_table(df: DataFrame, path: str) -> None:
     """Write a table as Parquet, replacing whatever the path held."""
     df.write.mode("overwrite").parquet(path)
+
+
+def publish_staging(staged: DataFrame, store, name: str) -> DataFrame:
+    """Write a staged feed as a new committed version of ``store`` and read it back.
+
+    The strict casts run during the write, so a value that does not fit its
+    declared type fails the job before anything is published.
+    """
+    version = store.new_version()
+    written = store.write(version, name, staged)
+    store.commit(version, {"table": name})
+    return written
