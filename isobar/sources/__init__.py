@@ -3,6 +3,7 @@
 from isobar.sources.feeds import (
     FEEDS,
     feed_path,
+    publish_staging,
     read_feed,
     read_raw,
     stage,
@@ -17,6 +18,7 @@ __all__ = [
     "FEEDS",
     "TableStore",
     "feed_path",
+    "publish_staging",
     "read_feed",
     "read_raw",
     "stage",
