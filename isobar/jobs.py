@@ -278,6 +278,10 @@ def three_hourly_wind_profile(spark, source_dir):
     return th.three_hourly_wind_profile(three_hourly(spark, source_dir))
 
 
+def three_hourly_hourly_agreement(spark, source_dir):
+    return th.three_hourly_hourly_agreement(three_hourly(spark, source_dir), hourly(spark, source_dir))
+
+
 # -- clusters, dashboard, incremental loads --------------------------------------------
 
 def sector_weather_clusters(spark, source_dir):
