@@ -9,7 +9,9 @@ after a stop neither loses nor doubles rows. Late rows are applied however
 late they arrive, because no watermark drops them.
 
 Every function takes a ``root`` folder on shared storage that holds the
-job's checkpoint and its log, and returns the log. By default the stream runs
+job's checkpoint and its log, and returns the log. ``compact_every`` folds the
+log into a snapshot every so many micro-batches, which keeps reads of the
+current table bounded. By default the stream runs
 until the files present are consumed (``availableNow``); pass
 ``processing_time`` to keep it running.
 
@@ -56,6 +58,16 @@ def _start(df: DataFrame, mode: str, on_batch: Callable[[DataFrame, int], None],
     return query
 
 
+def _log_batches(log: ChangeLog, compact_every: int | None = None,
+                 transform: Callable[[DataFrame], DataFrame] | None = None):
+    """foreachBatch handler: write the batch's changes, compacting every ``compact_every`` batches."""
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        log.write(transform(df) if transform else df, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            log.compact()
+    return on_batch
+
+
 def _newest_updates(stream: DataFrame, keys: Sequence[str], schema: T.StructType,
                     retention: str | None = None) -> DataFrame:
     """Streaming aggregate: each key's newest row; update mode emits keys that changed."""
@@ -74,7 +86,8 @@ def _newest_updates(stream: DataFrame, keys: Sequence[str], schema: T.StructType
 def maintain_latest(spark: SparkSession, path: str, feed: str, keys: Sequence[str], root: str,
                     processing_time: str | None = None,
                     max_files_per_trigger: int | None = None,
-                    retention: str | None = None) -> ChangeLog:
+                    retention: str | None = None,
+                    compact_every: int | None = None) -> ChangeLog:
     """Keep the newest row per ``keys`` of a feed; an older issue never overwrites a newer one.
 
     The last key is the validity column, used for the optional ``retention``.
@@ -83,7 +96,8 @@ def maintain_latest(spark: SparkSession, path: str, feed: str, keys: Sequence[st
     log = ChangeLog(spark, f"{root}/log", schema, keys)
     updates = _newest_updates(feed_stream(spark, path, feed, max_files_per_trigger), keys, schema,
                               retention)
-    _start(updates, "update", log.write, f"{root}/_checkpoint", processing_time)
+    _start(updates, "update", _log_batches(log, compact_every), f"{root}/_checkpoint",
+           processing_time)
     return log
 
 
@@ -153,7 +167,8 @@ def _update_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
 
 def maintain_daily_avg_temperature(spark: SparkSession, path: str, root: str,
                                    processing_time: str | None = None,
-                                   max_files_per_trigger: int | None = None) -> ChangeLog:
+                                   max_files_per_trigger: int | None = None,
+                                   compact_every: int | None = None) -> ChangeLog:
     """Keep the per-(sector, day) mean of the newest hourly temperatures current."""
     stream = feed_stream(spark, path, "hourly", max_files_per_trigger)
     rows = stream.select(
@@ -166,7 +181,7 @@ def maintain_daily_avg_temperature(spark: SparkSession, path: str, root: str,
     means = rows.groupBy("pc_sect", "v_date").applyInPandasWithState(
         _update_day, _DAY_MEAN, _HOUR_STATE, "update", GroupStateTimeout.NoTimeout)
     log = ChangeLog(spark, f"{root}/log", _DAY_MEAN, ["pc_sect", "v_date"])
-    _start(means, "update", log.write, f"{root}/_checkpoint", processing_time)
+    _start(means, "update", _log_batches(log, compact_every), f"{root}/_checkpoint", processing_time)
     return log
 
 
@@ -197,14 +212,15 @@ def fog_alert_rows(newest: DataFrame) -> DataFrame:
 
 def maintain_fog_alerts(spark: SparkSession, path: str, root: str,
                         processing_time: str | None = None,
-                        max_files_per_trigger: int | None = None) -> ChangeLog:
+                        max_files_per_trigger: int | None = None,
+                        compact_every: int | None = None) -> ChangeLog:
     """Keep fog alerts per (sector, date) in step with the newest daily issue."""
     keys = ["pc_sect", "validity_date"]
     stream = feed_stream(spark, path, "daily", max_files_per_trigger) \
         .filter(F.col("pc_sect").isNotNull())
     updates = _newest_updates(stream, keys, DAILY_FEED)
     log = ChangeLog(spark, f"{root}/log", _ALERT, keys)
-    _start(updates, "update", lambda df, bid: log.write(fog_alert_rows(df), bid),
+    _start(updates, "update", _log_batches(log, compact_every, fog_alert_rows),
            f"{root}/_checkpoint", processing_time)
     return log
 
@@ -224,14 +240,16 @@ _ARRIVALS = T.StructType([
 
 def maintain_arrival_counts(spark: SparkSession, path: str, root: str,
                             processing_time: str | None = None,
-                            max_files_per_trigger: int | None = None) -> ChangeLog:
+                            max_files_per_trigger: int | None = None,
+                            compact_every: int | None = None) -> ChangeLog:
     """Rows received per (issue hour, sector) of the hourly feed, updated for late rows."""
     stream = feed_stream(spark, path, "hourly", max_files_per_trigger) \
         .filter(F.col("issued_at").isNotNull())
     counts = stream.groupBy(hour_start("issued_at").alias("issue_hour"),
                             "pc_sect").agg(F.count(F.lit(1)).alias("rows"))
     log = ChangeLog(spark, f"{root}/log", _ARRIVALS, ["issue_hour", "pc_sect"])
-    _start(counts, "update", log.write, f"{root}/_checkpoint", processing_time)
+    _start(counts, "update", _log_batches(log, compact_every), f"{root}/_checkpoint",
+           processing_time)
     return log
 
 
@@ -253,7 +271,8 @@ _LEAD_MONITOR = T.StructType([
 
 def maintain_lead_time_monitor(spark: SparkSession, path: str, root: str,
                                processing_time: str | None = None,
-                               max_files_per_trigger: int | None = None) -> ChangeLog:
+                               max_files_per_trigger: int | None = None,
+                               compact_every: int | None = None) -> ChangeLog:
     """Per issue day of the daily feed: rows, shortest and longest lead, negative leads."""
     stream = feed_stream(spark, path, "daily", max_files_per_trigger) \
         .filter(F.col("issued_at").isNotNull())
@@ -264,7 +283,7 @@ def maintain_lead_time_monitor(spark: SparkSession, path: str, root: str,
         F.max(lead).alias("max_lead"),
         F.count_if(lead < 0).cast("bigint").alias("negative_leads"))
     log = ChangeLog(spark, f"{root}/log", _LEAD_MONITOR, ["issue_date"])
-    _start(stats, "update", log.write, f"{root}/_checkpoint", processing_time)
+    _start(stats, "update", _log_batches(log, compact_every), f"{root}/_checkpoint", processing_time)
     return log
 
 

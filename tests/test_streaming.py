@@ -107,3 +107,16 @@ def test_streaming_star_over_many_batches_equals_full_refresh(spark, feeds, scra
                                      max_files_per_trigger=2)
     assert len(target.applied_batches()) >= 2
     _same(flatten_star(target.star()), jobs.build_star(spark, folder))
+
+
+def test_compacted_log_reads_the_same_table(spark, feeds, scratch):
+    folder, daily_parts, _ = feeds
+    landing = f"{scratch}/landing"
+    for p in daily_parts:
+        _drop_in(spark, p, landing)
+    log = streaming.maintain_latest_daily(spark, landing, f"{scratch}/job", max_files_per_trigger=1,
+                                          compact_every=2)
+    assert log.snapshots.latest_version() is not None
+    _same(log.current(), forecasts.latest_daily(jobs.daily(spark, folder)))
+    log.compact()
+    _same(log.current(), forecasts.latest_daily(jobs.daily(spark, folder)))
