@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isobar.functions.calendar import lead_hours
 from isobar.functions.geo import point_latitude, point_longitude
 from isobar.functions.wind import wind_direction, wind_speed_category
 from isobar.operators.latest import latest_per_key
@@ -90,7 +89,3 @@ def sector_coordinates(daily: DataFrame) -> DataFrame:
                          point_latitude("point").alias("latitude"),
                          "rows"))
 
-
-def daily_lead_hours(daily: DataFrame) -> DataFrame:
-    """Lead hours of every daily feed row: hour boundaries from issue to the validity day."""
-    return daily.withColumn("lead_hours", lead_hours("issued_at", "validity_date"))
