@@ -72,3 +72,10 @@ def test_next_in_order_matches_lead_with_a_hot_key(spark):
     hot_parts = df.filter("k = 'hot'").repartitionByRange(7, "k", "d", "t") \
         .select(F.spark_partition_id().alias("p")).distinct().count()
     assert hot_parts > 1
+
+
+def test_command_line_lists_every_job():
+    from isobar.__main__ import job_names
+    names = job_names()
+    assert {"build_star", "fog_risk", "streaming_latest_daily", "forecast_convergence"} <= set(names)
+    assert "refresh_star" not in names and "daily" not in names
