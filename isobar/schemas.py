@@ -142,14 +142,18 @@ def strict_cast(column: Column, dtype: T.DataType, name: str) -> Column:
     ).otherwise(converted).cast(dtype)
 
 
-def conform(df: DataFrame, schema: T.StructType, strict: bool = True) -> DataFrame:
+def conform(df: DataFrame, schema: T.StructType, strict: bool = True,
+            require_all: bool = False) -> DataFrame:
     """Select ``schema``'s columns from ``df`` by name, in schema order.
 
-    Names are matched case-insensitively; columns absent from ``df`` become
-    typed NULLs. Values are cast to the declared types, failing on overflow
-    when ``strict``.
+    Names are matched case-insensitively. Columns absent from ``df`` become
+    typed NULLs, or raise when ``require_all``. Values are cast to the
+    declared types, failing on overflow when ``strict``.
     """
     by_lower = {c.lower(): c for c in df.columns}
+    missing = [f.name for f in schema.fields if f.name.lower() not in by_lower]
+    if missing and require_all:
+        raise ValueError(f"input lacks declared columns: {', '.join(missing)}")
     out = []
     for field in schema.fields:
         source = by_lower.get(field.name.lower())

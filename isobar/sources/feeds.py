@@ -34,9 +34,13 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
 
 
 def stage(raw: DataFrame, feed: str) -> DataFrame:
-    """Stage a raw feed under lower-case names with the declared types."""
+    """Stage a raw feed under lower-case names with the declared types.
+
+    Every declared column must be present (names match case-insensitively,
+    so a provider's ``PC_SECT`` or ``Validity_date`` is found).
+    """
     _, schema = FEEDS[feed]
-    return conform(raw, schema, strict=True)
+    return conform(raw, schema, strict=True, require_all=True)
 
 
 def stage_daily(raw: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from isobar.plans import reports
 from isobar.plans.star import flatten_star
 from isobar.sources.feeds import stage_daily
-from tests.golden import daily_dicts, hourly_dicts, star_from
+from tests.golden import daily_dicts, frames, hourly_dicts, star_from
 
 D = Decimal
 
@@ -196,10 +196,15 @@ def test_mode_tie_takes_lowest(spark, scratch):
 
 def test_overflow_fails_the_load(spark, scratch):
     # The provider's column is wider than the declared decimal(6,2); staging must refuse 10000.
-    raw = spark.createDataFrame([(D("10000.00"),), (D("12.50"),)], "max_temperature_day decimal(8,2)")
+    daily, _ = frames(spark)
+    wide = daily.withColumn("max_temperature_day", F.col("max_temperature_day").cast("decimal(8,2)"))
+    too_hot = wide.withColumn("max_temperature_day",
+                              F.when(F.col("pc_sect") == "B", F.lit(D("10000.00")).cast("decimal(8,2)"))
+                               .otherwise(F.col("max_temperature_day")))
     with pytest.raises(Exception, match="does not fit"):
-        stage_daily(raw).collect()
-    assert stage_daily(raw.limit(0)).schema["max_temperature_day"].dataType.simpleString() == "decimal(6,2)"
+        stage_daily(too_hot).collect()
+    assert stage_daily(wide).schema["max_temperature_day"].dataType.simpleString() == "decimal(6,2)"
+    assert stage_daily(wide).count() == len(daily_dicts())
 
 
 def test_input_order_does_not_matter(spark, tmp_path_factory):
