@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar.operators.keys import dense_keys
-from isobar.operators.lookup import broadcast_if_small
+from isobar.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
 from isobar.plans import star as star_plans
 from isobar.plans.forecasts import latest_daily, latest_hourly
 from isobar.plans.star import DIMENSION_BUILDERS, FACT, Star, fact_weather_forecast
@@ -92,10 +92,10 @@ class IncrementalStar:
         applied = list(meta.get("applied", []))
         if batch_id in applied:
             return None
-        state_daily = latest_daily(self._state(previous, "latest_daily", DAILY_FEED)
-                                   .unionByName(daily))
-        state_hourly = latest_hourly(self._state(previous, "latest_hourly", HOURLY_FEED)
-                                     .unionByName(hourly))
+        state_daily = self._merge_newest(self._state(previous, "latest_daily", DAILY_FEED), daily,
+                                         ["pc_sect", "validity_date"], latest_daily)
+        state_hourly = self._merge_newest(self._state(previous, "latest_hourly", HOURLY_FEED), hourly,
+                                          ["pc_sect", "validity_date_and_time"], latest_hourly)
         version = self.store.new_version()
         state_daily = self.store.write(version, "latest_daily", state_daily)
         state_hourly = self.store.write(version, "latest_hourly", state_hourly)
@@ -117,6 +117,22 @@ class IncrementalStar:
         return version
 
 
+    def _merge_newest(self, state: DataFrame, batch: DataFrame, keys: list[str], newest) -> DataFrame:
+        """Newest row per key over stored state and a batch, re-ranking only the batch's keys.
+
+        The batch's distinct keys are broadcast (after a size check) and
+        matched NULL-safely, so stored rows of untouched keys pass through
+        without a shuffle; above the size bound the whole state is re-ranked.
+        """
+        batch_keys = batch.select(*[F.col(k).alias(f"_b_{k}") for k in keys]).distinct().persist()
+        self._cached.append(batch_keys)
+        if batch_keys.count() > DEFAULT_MAX_BROADCAST_ROWS:
+            return newest(state.unionByName(batch))
+        cond = [F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in keys]
+        touched = state.join(F.broadcast(batch_keys), cond, "left_semi")
+        kept = state.join(F.broadcast(batch_keys), cond, "left_anti")
+        return kept.unionByName(newest(touched.unionByName(batch)))
+
     def _touched_fact(self, previous: str, dims: Star, state_daily: DataFrame,
                       state_hourly: DataFrame, daily: DataFrame, hourly: DataFrame) -> DataFrame:
         """Fact rows of sectors in the batch rebuilt; other sectors' rows kept as stored."""
