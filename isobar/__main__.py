@@ -4,7 +4,8 @@
 
 ``source_dir`` holds the feed tables (daily_forecasts, hourly_forecasts,
 three_hourly_forecasts as Parquet). The job's result is written to ``--out``
-as Parquet when given, otherwise its first rows are printed. ``python -m
+as Parquet when given (the path must not exist yet), otherwise its first
+rows are printed. ``python -m
 isobar --list`` prints the job names.
 """
 
@@ -49,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(app_name=f"isobar-{args.job}", master=args.master)
     result = getattr(jobs, args.job)(spark, args.source_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -68,11 +68,15 @@ def clean_daily_rows(daily: DataFrame) -> DataFrame:
 
 
 def split_quarantine(daily: DataFrame, quarantine_path: str, clean_path: str) -> None:
-    """Write quarantined rows (with reasons) and clean rows to two Parquet tables."""
+    """Write quarantined rows (with reasons) and clean rows to two new Parquet tables.
+
+    Both paths must not exist yet; nothing already stored is replaced.
+    """
     tagged = _reasons(daily)
     tagged.select("pc_sect", "validity_date", "issued_at", F.explode("_reasons").alias("reason")) \
-          .write.mode("overwrite").parquet(quarantine_path)
-    tagged.filter(F.size("_reasons") == 0).drop("_reasons").write.mode("overwrite").parquet(clean_path)
+          .write.mode("errorifexists").parquet(quarantine_path)
+    tagged.filter(F.size("_reasons") == 0).drop("_reasons").write.mode("errorifexists") \
+          .parquet(clean_path)
 
 
 # -- freshness, revisions, ties --------------------------------------------------

@@ -64,8 +64,8 @@ def read_feed(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Write a table as Parquet, replacing whatever the path held."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a table as Parquet to a new path; an existing path is refused, never replaced."""
+    df.write.mode("errorifexists").parquet(path)
 
 
 def publish_staging(staged: DataFrame, store, name: str) -> DataFrame:

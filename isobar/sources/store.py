@@ -54,7 +54,7 @@ class TableStore:
     def write(self, version: str, table: str, df: DataFrame) -> DataFrame:
         """Write one table of a version and return it read back from storage."""
         path = self.table_path(version, table)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
     def commit(self, version: str, meta: dict | None = None) -> None:
@@ -99,7 +99,3 @@ class TableStore:
         if version is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
         return self.spark.read.parquet(self.table_path(version, table))
-
-    def delete_version(self, version: str) -> None:
-        """Remove a version folder this process created and did not commit."""
-        self._fs().delete(self._path(self.version_path(version)), True)

@@ -1,10 +1,11 @@
 """A batch-addressed change log: the sink behind the streaming jobs.
 
-Every micro-batch writes the rows it changed (absolute values, never deltas)
-into its own folder ``batch_id=N`` under the log's root, replacing that
-folder if the batch is replayed after a failure. Replays are therefore
-idempotent and nothing is lost or doubled. The current table is the newest
-entry per key, taken by batch id.
+Every micro-batch appends the rows it changed (absolute values, never deltas)
+under ``batch_id=N`` in the log's root. A micro-batch replayed after a
+failure recomputes exactly the same rows from the stream's checkpoint, so a
+second (or partly written first) copy only repeats identical rows, and the
+current table, the newest entry per key taken by batch id, is unchanged:
+nothing is lost or doubled, and nothing stored is ever deleted.
 
 :meth:`ChangeLog.compact` writes the current table as a snapshot labelled with
 the last batch it covers; afterwards :meth:`ChangeLog.current` reads the
@@ -41,8 +42,8 @@ class ChangeLog:
         return f"{self.root}/batches"
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
-        """Store one batch's changed rows (replaces the batch folder on replay)."""
-        changes.select(*self.schema.names).write.mode("overwrite") \
+        """Store one batch's changed rows (a replay appends identical rows)."""
+        changes.select(*self.schema.names).write.mode("append") \
                .parquet(f"{self.batches_path}/batch_id={batch_id:012d}")
 
     def _exists(self, path: str) -> bool:

@@ -79,3 +79,21 @@ def test_command_line_lists_every_job():
     names = job_names()
     assert {"build_star", "fog_risk", "streaming_latest_daily", "forecast_convergence"} <= set(names)
     assert "refresh_star" not in names and "daily" not in names
+
+
+def test_change_log_replays_change_nothing(spark, scratch):
+    from pyspark.sql import types as T
+
+    from isobar.streaming.changelog import ChangeLog
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    log = ChangeLog(spark, scratch, schema, ["k"])
+    first = spark.createDataFrame([("a", 1), ("b", 2)], schema)
+    second = spark.createDataFrame([("a", 5)], schema)
+    log.write(first, 0)
+    log.write(second, 1)
+    log.write(second, 1)
+    log.write(first.limit(1), 0)
+    assert sorted(map(tuple, log.current().collect())) == [("a", 5), ("b", 2)]
+    log.compact()
+    log.write(spark.createDataFrame([("b", 7)], schema), 2)
+    assert sorted(map(tuple, log.current().collect())) == [("a", 5), ("b", 7)]
