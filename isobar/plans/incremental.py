@@ -2,7 +2,10 @@
 
 State lives in a :class:`~isobar.sources.store.TableStore` beside the star
 tables: the newest daily row per (sector, date) and the newest hourly row per
-(sector, hour), plus the list of applied batch ids in the version's marker.
+(sector, hour), stored by validity month, plus the list of applied batch ids
+in the version's marker. A version writes only the state months its batch
+touched; the marker records which version folder holds every month, so new
+issues for the coming days rewrite a month or two, not the whole history.
 Applying a batch:
 
 1. skips it if its id is already recorded (a replay after a stop);
@@ -46,6 +49,18 @@ _DIM_KEYS = {
 }
 
 
+def _month(col: str):
+    return (F.year(col) * 100 + F.month(col)).cast("int")
+
+
+# State table -> (schema, validity column, key columns, newest-row function).
+_STATE = {
+    "latest_daily": (DAILY_FEED, "validity_date", ["pc_sect", "validity_date"], latest_daily),
+    "latest_hourly": (HOURLY_FEED, "validity_date_and_time", ["pc_sect", "validity_date_and_time"],
+                      latest_hourly),
+}
+
+
 class IncrementalStar:
     """A star kept current by merging batches of feed rows."""
 
@@ -61,10 +76,28 @@ class IncrementalStar:
     def star(self) -> Star:
         return Star.from_store(self.store)
 
-    def _state(self, version: str | None, name: str, schema) -> DataFrame:
-        if version is None:
+    def _read_state(self, months: dict[str, str], name: str,
+                    only: set[int] | None = None) -> DataFrame:
+        """State rows of ``name`` from the month folders listed in ``months`` (month -> version)."""
+        schema = _STATE[name][0]
+        paths = [f"{self.store.table_path(version, name)}/_month={month}"
+                 for month, version in sorted(months.items()) if only is None or int(month) in only]
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.store.read(name, version)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _merge_state(self, version: str, name: str, months: dict[str, str],
+                     batch: DataFrame) -> dict[str, str]:
+        """Write the merged state of the months ``batch`` touches; returns the new month map."""
+        _, validity, keys, newest = _STATE[name]
+        touched = {int(r[0]) for r in batch.select(_month(validity)).distinct().collect()
+                   if r[0] is not None}
+        if not touched:
+            return dict(months)
+        merged = self._merge_newest(self._read_state(months, name, touched), batch, keys, newest)
+        (merged.withColumn("_month", _month(validity)).write.partitionBy("_month")
+               .mode("errorifexists").parquet(self.store.table_path(version, name)))
+        return {**months, **{str(m): version for m in touched}}
 
     def _table(self, version: str | None, name: str) -> DataFrame:
         if version is None:
@@ -92,13 +125,12 @@ class IncrementalStar:
         applied = list(meta.get("applied", []))
         if batch_id in applied:
             return None
-        state_daily = self._merge_newest(self._state(previous, "latest_daily", DAILY_FEED), daily,
-                                         ["pc_sect", "validity_date"], latest_daily)
-        state_hourly = self._merge_newest(self._state(previous, "latest_hourly", HOURLY_FEED), hourly,
-                                          ["pc_sect", "validity_date_and_time"], latest_hourly)
         version = self.store.new_version()
-        state_daily = self.store.write(version, "latest_daily", state_daily)
-        state_hourly = self.store.write(version, "latest_hourly", state_hourly)
+        located = meta.get("months", {})
+        months = {name: self._merge_state(version, name, located.get(name, {}), batch)
+                  for name, batch in (("latest_daily", daily), ("latest_hourly", hourly))}
+        state_daily = self._read_state(months["latest_daily"], "latest_daily")
+        state_hourly = self._read_state(months["latest_hourly"], "latest_hourly")
         dims = {}
         for name in DIMENSION_BUILDERS:
             merged = self._merge_dimension(name, self._table(previous, name), daily)
@@ -112,11 +144,10 @@ class IncrementalStar:
         self.store.write(version, FACT, fact)
         while self._cached:
             self._cached.pop().unpersist()
-        self.store.commit(version, {"applied": applied + [batch_id],
+        self.store.commit(version, {"applied": applied + [batch_id], "months": months,
                                     "tables": list(star_plans.TABLES) + list(STATE_TABLES)})
         return version
 
-
     def _merge_newest(self, state: DataFrame, batch: DataFrame, keys: list[str], newest) -> DataFrame:
         """Newest row per key over stored state and a batch, re-ranking only the batch's keys.
 

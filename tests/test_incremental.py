@@ -40,3 +40,20 @@ def test_keys_are_not_renumbered(spark, scratch):
 def test_registered_replay_equals_build_star(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     assert _rows(jobs.incremental_star_refresh(spark, folder)) == _rows(jobs.build_star(spark, folder))
+
+
+def test_a_batch_rewrites_only_the_months_it_touches(spark, scratch):
+    import os
+
+    daily, hourly = frames(spark)
+    target = IncrementalStar(spark, scratch)
+    target.apply("b1", daily, hourly)
+    march = F.month("validity_date") == 3
+    v2 = target.apply("b2", daily.filter(march).withColumn("issued_at", F.col("issued_at") + F.expr("INTERVAL 1 DAYS")),
+                      hourly.limit(0))
+    written = sorted(os.listdir(os.path.join(scratch, v2, "latest_daily")))
+    assert [d for d in written if d.startswith("_month=")] == ["_month=202403"]
+    months = target.store.meta(v2)["months"]["latest_daily"]
+    assert months["202403"] == v2 and months["202402"] != v2
+    full = star_from(spark, f"{scratch}-full", daily=None)
+    assert target.star().fact.count() == full.fact.count()
