@@ -43,7 +43,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
     args = parser.parse_args(argv)
     if args.list:
-        print("\n".join(job_names()))
+        for name in job_names():
+            doc = (getattr(jobs, name).__doc__ or "").strip().splitlines()
+            print(f"{name:40s} {doc[0] if doc else ''}")
         return 0
     if not args.job or not args.source_dir or args.job not in job_names():
         parser.error("give a job name from --list and a source folder")

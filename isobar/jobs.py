@@ -109,31 +109,38 @@ def stage_three_hourly_feed(spark, source_dir):
 
 
 def latest_daily_forecasts(spark, source_dir):
+    """Newest issue of the daily feed per sector and validity date."""
     return forecasts.latest_daily(daily(spark, source_dir))
 
 
 def latest_hourly_forecasts(spark, source_dir):
+    """Newest issue of the hourly feed per sector and validity hour."""
     return forecasts.latest_hourly(hourly(spark, source_dir))
 
 
 def latest_three_hourly_forecasts(spark, source_dir):
+    """Newest issue of the three-hourly feed per sector and step."""
     return forecasts.latest_three_hourly(three_hourly(spark, source_dir))
 
 
 def daily_avg_temperature(spark, source_dir):
+    """Mean of the newest hourly temperatures per sector and day, two places."""
     return forecasts.daily_avg_temperature(hourly(spark, source_dir))
 
 
 def daily_with_previous_avg(spark, source_dir):
+    """Newest daily forecasts with hourly mean, previous row's mean and the change."""
     return forecasts.daily_with_previous_avg(daily(spark, source_dir), hourly(spark, source_dir)) \
         .select("pc_sect", "validity_date", "issued_at", "daily_avg", "prev_avg", "delta")
 
 
 def wind_classification(spark, source_dir):
+    """Compass sector and speed band of each newest daily forecast's winds."""
     return forecasts.wind_classification(daily(spark, source_dir))
 
 
 def sector_coordinates(spark, source_dir):
+    """Coordinates of each distinct (sector, point text) of the daily feed."""
     return forecasts.sector_coordinates(daily(spark, source_dir))
 
 
@@ -145,22 +152,27 @@ def build_star(spark, source_dir):
 
 
 def dim_location(spark, source_dir):
+    """The location dimension of the newest star."""
     return current_star(spark, source_dir).dim_location
 
 
 def dim_date(spark, source_dir):
+    """The date dimension of the newest star."""
     return current_star(spark, source_dir).dim_date
 
 
 def dim_weather_type(spark, source_dir):
+    """The weather-type dimension of the newest star."""
     return current_star(spark, source_dir).dim_weather_type
 
 
 def dim_wind_type(spark, source_dir):
+    """The wind-type dimension of the newest star."""
     return current_star(spark, source_dir).dim_wind_type
 
 
 def fact_weather_forecast(spark, source_dir):
+    """The fact table of the newest star."""
     return current_star(spark, source_dir).fact
 
 
@@ -209,15 +221,18 @@ dimension_conflicts = _report(reports.dimension_conflicts)
 # -- feed checks -------------------------------------------------------------------
 
 def quarantine_bad_rows(spark, source_dir):
+    """Daily feed rows that cannot enter the star cleanly, one row per failed check."""
     return quality.quarantine_bad_rows(daily(spark, source_dir))
 
 
 def feed_freshness(spark, source_dir):
+    """Per feed and sector: newest issue, distinct issues, validity range and rows."""
     return quality.feed_freshness(daily(spark, source_dir), hourly(spark, source_dir),
                                   three_hourly(spark, source_dir))
 
 
 def forecast_revision_spread(spark, source_dir):
+    """How far each sector-date's day maximum moved across its issues."""
     return quality.forecast_revision_spread(daily(spark, source_dir))
 
 
@@ -228,14 +243,17 @@ def forecast_revision_history(spark, source_dir):
 
 
 def issue_time_ties(spark, source_dir):
+    """Sector-dates whose newest issue time is shared by differing rows."""
     return quality.issue_time_ties(daily(spark, source_dir))
 
 
 def hourly_coverage_gaps(spark, source_dir):
+    """Newest daily forecasts with no hourly data for their exact sector and date."""
     return quality.hourly_coverage_gaps(daily(spark, source_dir), hourly(spark, source_dir))
 
 
 def feed_temperature_agreement(spark, source_dir):
+    """Newest day maximum against the largest newest hourly temperature of the day."""
     return quality.feed_temperature_agreement(daily(spark, source_dir), hourly(spark, source_dir))
 
 
@@ -247,44 +265,53 @@ def star_integrity_check(spark, source_dir):
 
 
 def forecast_convergence(spark, source_dir):
+    """Per lead day, the gap between each daily issue and the final issue."""
     return skill.forecast_convergence(daily(spark, source_dir))
 
 
 # -- approximate statistics ----------------------------------------------------------
 
 def approx_sectors_per_day(spark, source_dir):
+    """Approximate distinct sectors per validity date (HyperLogLog++)."""
     return approx.approx_sectors_per_day(daily(spark, source_dir))
 
 
 def approx_lead_time_quantiles(spark, source_dir):
+    """Approximate median, 90th and 99th percentile of hourly lead times."""
     return approx.approx_lead_time_quantiles(hourly(spark, source_dir))
 
 
 def approx_temperature_quantiles_by_sector(spark, source_dir):
+    """Approximate 10th, 50th and 90th percentile of newest hourly temperatures per sector."""
     return approx.approx_temperature_quantiles_by_sector(hourly(spark, source_dir))
 
 
 def heavy_hitter_sectors(spark, source_dir):
+    """Sectors carrying at least one percent of the hourly feed's rows."""
     return approx.heavy_hitter_sectors(hourly(spark, source_dir))
 
 
 # -- three-hourly feed ---------------------------------------------------------------
 
 def three_hourly_daily_summary(spark, source_dir):
+    """Daily summary per sector of the newest three-hourly steps."""
     return th.three_hourly_daily_summary(three_hourly(spark, source_dir))
 
 
 def three_hourly_wind_profile(spark, source_dir):
+    """Newest three-hourly steps per sector and day by compass sector and speed band."""
     return th.three_hourly_wind_profile(three_hourly(spark, source_dir))
 
 
 def three_hourly_hourly_agreement(spark, source_dir):
+    """Per sector, the temperature gap between the three-hourly and hourly feeds."""
     return th.three_hourly_hourly_agreement(three_hourly(spark, source_dir), hourly(spark, source_dir))
 
 
 # -- clusters, dashboard, incremental loads --------------------------------------------
 
 def sector_weather_clusters(spark, source_dir):
+    """k-means clusters of postcodes by their forecast climate."""
     return clusters.sector_weather_clusters(current_star(spark, source_dir))
 
 
@@ -305,42 +332,49 @@ def incremental_star_refresh(spark, source_dir):
 # -- streaming -------------------------------------------------------------------------
 
 def streaming_latest_daily(spark, source_dir):
+    """Newest daily forecasts kept current by a stream over the daily feed."""
     log = streaming.maintain_latest_daily(spark, feed_path(source_dir, "daily"),
                                           scratch_path(spark, "stream-latest-daily"))
     return log.current()
 
 
 def streaming_latest_hourly(spark, source_dir):
+    """Newest hourly forecasts kept current by a stream over the hourly feed."""
     log = streaming.maintain_latest_hourly(spark, feed_path(source_dir, "hourly"),
                                            scratch_path(spark, "stream-latest-hourly"))
     return log.current()
 
 
 def streaming_daily_avg_temperature(spark, source_dir):
+    """Daily means of the newest hours kept current by a stream."""
     log = streaming.maintain_daily_avg_temperature(spark, feed_path(source_dir, "hourly"),
                                                    scratch_path(spark, "stream-daily-avg"))
     return log.current()
 
 
 def streaming_fog_alerts(spark, source_dir):
+    """Fog alerts kept current as daily issues stream in."""
     log = streaming.maintain_fog_alerts(spark, feed_path(source_dir, "daily"),
                                         scratch_path(spark, "stream-fog"))
     return streaming.current_fog_alerts(log)
 
 
 def feed_arrival_counts(spark, source_dir):
+    """Rows and sectors per issue hour of the hourly feed, counted as it streams in."""
     log = streaming.maintain_arrival_counts(spark, feed_path(source_dir, "hourly"),
                                             scratch_path(spark, "stream-arrivals"))
     return streaming.arrival_counts(log)
 
 
 def streaming_lead_time_monitor(spark, source_dir):
+    """Lead-time statistics per issue day of the daily feed, as it streams in."""
     log = streaming.maintain_lead_time_monitor(spark, feed_path(source_dir, "daily"),
                                                scratch_path(spark, "stream-lead"))
     return log.current()
 
 
 def streaming_star_refresh(spark, source_dir):
+    """The star kept current by merging micro-batches of both feeds."""
     target = streaming.maintain_star(spark, feed_path(source_dir, "daily"),
                                      feed_path(source_dir, "hourly"),
                                      scratch_path(spark, "stream-star"))
