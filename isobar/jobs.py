@@ -269,6 +269,11 @@ def forecast_convergence(spark, source_dir):
     return skill.forecast_convergence(daily(spark, source_dir))
 
 
+def hourly_forecast_convergence(spark, source_dir):
+    """Per lead day, the gap between each hourly issue's temperature and the final issue."""
+    return skill.hourly_forecast_convergence(hourly(spark, source_dir))
+
+
 # -- approximate statistics ----------------------------------------------------------
 
 def approx_sectors_per_day(spark, source_dir):
