@@ -83,7 +83,9 @@ class PieceCodec:
         """Encode new units with both libraries."""
         plain = [(u[1:] if self._prefix else u).replace(MARK, " ") for u in units]
         ours = self._backend.encode_batch_fast(units, add_special_tokens=False)
-        for unit, encoding, reference in zip(units, ours, self._reference.encode(plain, num_threads=1)):
+        for unit, text, encoding, reference in zip(units, plain, ours, self._reference.encode(plain, num_threads=1)):
+            if not text:  # a space at the end, which the library cannot be given alone
+                reference = encoding.ids
             if encoding.ids != reference:
                 self._unequal.add(unit)
             self._known[unit] = np.array(reference, np.int32).tobytes()

@@ -3,9 +3,10 @@
 Two zstandard dictionaries are trained, one on toxic and one on ordinary text.
 A text is cut into overlapping windows, each compressed with either dictionary;
 text like the toxic sample gets shorter with the toxic one. What the classes
-share says nothing, so each dictionary is trained on the passages of its class
-that a sample of ordinary text does not contain. A logistic fit on other labelled
-documents turns the differences in length into a probability.
+share says nothing, so both dictionaries begin with the same ordinary text and
+the toxic one ends with the passages that many toxic and few ordinary texts
+contain. A logistic fit on other labelled documents turns the differences in
+length into a probability.
 
 Defined results: NULL and empty texts are one empty window and get a score;
 rows that repeat score alike; labels that are NULL are left out; without labels of
@@ -15,6 +16,7 @@ columns may have any name, and no column but the text enters a score.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,14 +31,18 @@ from isobar.operators.lineage import cut_lineage
 
 WINDOW_BYTES = 96
 STEP_BYTES = 48
-DICTIONARY_BYTES = 8192
+SHARED_BYTES = 32_768
+OWN_BYTES = 2_048
 TOXIC_AT = 0.7
-# Bounds of what is fitted on: labelled documents, and pieces of 4,096 characters for each dictionary.
+# A passage is typical of toxic text if this share of toxic pieces has it, and so many times fewer ordinary ones.
+MIN_SHARE = 0.02
+MIN_PIECES = 3
+MIN_FACTOR = 10
+# Bounds of what is fitted on: labelled documents, and pieces of 4,096 characters of each class.
 MAX_DOCUMENTS = 20_000
 MAX_PIECES = 3_000
 PIECE_CHARS = 4_096
 _GRAM = 6
-_LEVEL = 3
 
 
 def _grams(text: bytes) -> np.ndarray:
@@ -47,24 +53,37 @@ def _grams(text: bytes) -> np.ndarray:
     return sum(b[i:len(b) - _GRAM + 1 + i] << np.uint64(8 * i) for i in range(_GRAM))
 
 
-def _unshared(text: bytes, known: np.ndarray) -> bytes:
-    """The passages of ``text`` whose six-byte runs are not among the sorted ``known`` ones."""
-    grams = _grams(text)
-    if not len(grams) or not len(known):
-        return text
-    new = known[np.minimum(np.searchsorted(known, grams), len(known) - 1)] != grams
-    covered = np.zeros(len(text), bool)
-    for i in range(_GRAM):
-        covered[i:i + len(new)] |= new
-    return np.frombuffer(text, np.uint8)[covered].tobytes()
+def _find(grams: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each gram lies in a sorted array, and whether it is there at all."""
+    at = np.minimum(np.searchsorted(among, grams), len(among) - 1)
+    return at, among[at] == grams
 
 
-def train_dictionary(texts: list[bytes]) -> bytes:
-    samples = [t[i:i + 256] for t in texts for i in range(0, len(t), 256) if len(t) - i >= 8]
-    try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=16, d=_GRAM).as_bytes()
-    except zstandard.ZstdError:  # too few samples to choose from: the samples are the dictionary
-        return b"".join(samples)[:DICTIONARY_BYTES] or b"\n" * 8
+def typical_passages(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
+    """Passages typical of toxic text, the commonest last."""
+    count = lambda texts: np.unique(np.concatenate([np.unique(_grams(t)) for t in texts]), return_counts=True)
+    (grams, n_toxic), (others, n_others) = count(toxic), count(ordinary)
+    if not len(grams):
+        return []
+    n_ordinary = np.zeros(len(grams))
+    if len(others):
+        at, there = _find(grams, others)
+        n_ordinary = np.where(there, n_others[at], 0)
+    typical = grams[(n_toxic >= max(MIN_PIECES, MIN_SHARE * len(toxic)))
+                    & (n_toxic / len(toxic) > MIN_FACTOR * (n_ordinary + 1) / len(ordinary))]
+    passages: Counter[bytes] = Counter()
+    for text in toxic if len(typical) else []:
+        found = np.r_[False, _find(_grams(text), typical)[1], False]
+        edges = np.flatnonzero(found[1:] != found[:-1])
+        passages.update({text[a:b + _GRAM - 1] for a, b in zip(edges[::2], edges[1::2])})
+    return [passage for passage, _ in reversed(passages.most_common())]
+
+
+def train_dictionaries(toxic: list[bytes], ordinary: list[bytes]) -> tuple[bytes, bytes]:
+    """Dictionary contents of equal length; what stands near the end is cheapest to refer to."""
+    common = b"".join(t[:512] for t in ordinary)[:SHARED_BYTES]
+    more = b"".join(t[512:1024] for t in ordinary)[:OWN_BYTES] or b" " * 8
+    return common + (more + b"".join(typical_passages(toxic, ordinary)))[-len(more):], common + more
 
 
 @dataclass
@@ -84,9 +103,12 @@ class CompressionDistance:
 
     def features(self, text: str | None) -> list[float]:
         if self._compressors is None:
-            self._compressors = [zstandard.ZstdCompressor(
-                level=_LEVEL, dict_data=zstandard.ZstdCompressionDict(d), write_content_size=False, write_dict_id=False)
-                for d in (self.toxic, self.ordinary)]
+            # Matches of five bytes at least: shorter ones are chance.
+            settings = zstandard.ZstdCompressionParameters.from_level(
+                12, source_size=WINDOW_BYTES, dict_size=len(self.toxic), min_match=5, strategy=zstandard.STRATEGY_BTLAZY2,
+                write_content_size=False, write_dict_id=False)
+            self._compressors = [zstandard.ZstdCompressor(compression_params=settings, dict_data=zstandard.ZstdCompressionDict(
+                content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for content in (self.toxic, self.ordinary)]
         body = (text or "").lower().encode("utf-8", "surrogatepass")
         windows = [body[i:i + WINDOW_BYTES] for i in range(0, max(1, len(body) - STEP_BYTES), STEP_BYTES)]
         toxic, ordinary = (self._lengths(c, windows) for c in self._compressors)
@@ -132,9 +154,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     toxic, ordinary = (_pieces(sample.where("first"), c) for c in (1, 0))
     if not toxic or not ordinary:
         return None
-    known = np.unique(np.concatenate([_grams(t) for t in ordinary[::2]]))
-    distance = CompressionDistance(train_dictionary([_unshared(t, known) for t in toxic]),
-                                   train_dictionary([_unshared(t, known) for t in ordinary[1::2]]))
+    distance = CompressionDistance(*train_dictionaries(toxic, ordinary))
     rest = sample.where("not first").select(F.struct("label").alias("row"), "text")
     rows = _feature_rows(rest, distance).select("row.label", "features").collect()
     if len({r.label for r in rows}) < 2:
