@@ -134,7 +134,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_column:
                 pa.array([sorted(i) for i in items], pa.list_(pa.string()))]
 
     return map_column(pack(docs, keep, text=text_column), compute,
-                     "n_words bigint, spans array<struct<start:int,end:int>>, items array<string>")
+                     "n_words bigint, spans array<struct<start:int,end:int>>, items array<string>",
+                      rows=500 if blocks == 1 else 10_000)  # several blocks: build their tables less often
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str = "text") -> DataFrame:

@@ -34,12 +34,12 @@ def unpack(df: DataFrame, **changed) -> DataFrame:
 
 
 def map_column(packed: DataFrame, compute: Callable[[pa.Array], list[pa.Array]], schema: str,
-               column: str = "text") -> DataFrame:
-    """(row, *schema) for packed rows: ``compute`` turns one Arrow batch of ``column`` into the columns of ``schema``."""
+               column: str = "text", rows: int = 500) -> DataFrame:
+    """(row, *schema) for packed rows: ``compute`` turns a few ``rows`` of ``column`` at a time into the columns of ``schema``."""
     fields = T.StructType.fromDDL(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, rows) for whole in batches for i in range(0, whole.num_rows, rows)):
             yield pa.RecordBatch.from_arrays([batch.column(0), *compute(batch.column(1))], names=["row", *fields.names])
 
     return packed.select("row", column).mapInArrow(run, T.StructType([packed.schema["row"], *fields]))
