@@ -31,7 +31,7 @@ from isobar.llm.tables import map_column, pack, read_table
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 # Units remembered by a Python worker (about 200 bytes each), and the longest of them.
-MAX_KNOWN = 500_000
+MAX_KNOWN = 200_000
 MAX_UNIT_CHARS = 64
 _UNIT = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 
