@@ -69,10 +69,11 @@ def star_store(spark: SparkSession, source_dir: str) -> TableStore:
 def refresh_star(spark: SparkSession, source_dir: str) -> Star:
     """Full refresh of the star from the feeds of ``source_dir``; returns the published star."""
     store = star_store(spark, source_dir)
-    star = star_plans.build_star(spark, daily(spark, source_dir), hourly(spark, source_dir), store)
     key = (spark.sparkContext.applicationId, source_dir)
+    fingerprint = _fingerprint(spark, source_dir)  # before the build: a feed that changes meanwhile makes it stale
+    star = star_plans.build_star(spark, daily(spark, source_dir), hourly(spark, source_dir), store)
     with _lock:
-        _stars[key] = (_fingerprint(spark, source_dir), Star.from_store(store, star.version))
+        _stars[key] = (fingerprint, Star.from_store(store, star.version))
     return _stars[key][1]
 
 
@@ -130,7 +131,8 @@ def daily_avg_temperature(spark, source_dir):
 
 def daily_with_previous_avg(spark, source_dir):
     """Newest daily forecasts with hourly mean, previous row's mean and the change."""
-    return forecasts.daily_with_previous_avg(daily(spark, source_dir), hourly(spark, source_dir)) \
+    needed = daily(spark, source_dir).select("pc_sect", "validity_date", "issued_at")
+    return forecasts.daily_with_previous_avg(needed, hourly(spark, source_dir)) \
         .select("pc_sect", "validity_date", "issued_at", "daily_avg", "prev_avg", "delta")
 
 

@@ -44,10 +44,10 @@ def dense_keys(df: DataFrame, key_name: str, order: Sequence[Column],
     parts = max(1, math.ceil(total / rows_per_partition))
     ranged = members.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     position = F.monotonically_increasing_id()
-    if parts == 1:
-        return ranged.withColumn(key_name, (F.lit(start).cast("bigint") + position).cast(key_type))
     ranged = cut_lineage(ranged)
     members.unpersist()
+    if parts == 1:
+        return ranged.withColumn(key_name, (F.lit(start).cast("bigint") + position).cast(key_type))
     positioned = ranged.select("*", F.spark_partition_id().alias("_key_part"),
                                position.alias("_key_mono"))
     counts = dict(

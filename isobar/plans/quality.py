@@ -211,8 +211,7 @@ def hourly_coverage_gaps(daily: DataFrame, hourly: DataFrame) -> DataFrame:
                      .agg(F.count(F.lit(1)).alias("_h_rows"))
     per_key = per_text.groupBy(_sector_text_key("_h_sect").alias("_h_norm"), "_h_date") \
                       .agg(F.sum("_h_rows").alias("_h_norm_rows"))
-    newest = latest_daily(daily).filter(F.col("pc_sect").isNotNull()) \
-                                .select("pc_sect", "validity_date")
+    newest = daily.filter(F.col("pc_sect").isNotNull()).select("pc_sect", "validity_date").distinct()
     missing = newest.join(per_text, (F.col("pc_sect") == F.col("_h_sect"))
                           & (F.col("validity_date") == F.col("_h_date")), "left_anti")
     return (missing.join(per_key, (_sector_text_key("pc_sect") == F.col("_h_norm"))
@@ -231,7 +230,7 @@ def feed_temperature_agreement(daily: DataFrame, hourly: DataFrame) -> DataFrame
                       F.to_date("validity_date_and_time").alias("_h_date"))
              .agg(F.max("screen_temperature").alias("hourly_max"),
                   F.count(F.lit(1)).alias("hours")))
-    newest = latest_daily(daily).select("pc_sect", "validity_date", "max_temperature_day")
+    newest = latest_daily(daily.select("pc_sect", "validity_date", "issued_at", "max_temperature_day"))
     return (newest.join(hours, (F.col("pc_sect") == F.col("_h_sect"))
                         & (F.col("validity_date") == F.col("_h_date")), "inner")
                   .select("pc_sect", "validity_date", "max_temperature_day", "hourly_max", "hours",

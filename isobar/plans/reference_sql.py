@@ -2,32 +2,15 @@
 
 Each ``<job>.sql`` file beside this module states one job's result over the
 feed tables registered as views (daily_forecasts, hourly_forecasts,
-three_hourly_forecasts). Files that need the star refer to ``{star_ctes}``,
-which stands for the common table expressions in ``star_ctes.sql``. The
-tests run both sides on the same tables and compare the rows.
+three_hourly_forecasts). The tests run both sides on the same tables and
+compare the rows.
 """
 
 from __future__ import annotations
 
 from pathlib import Path
 
-_HERE = Path(__file__).parent
-_PRELUDE = "star_ctes"
-_MARKER = "{star_ctes}"
-
-
-def _strip_comments(text: str) -> str:
-    return "\n".join(line for line in text.splitlines() if not line.startswith("--"))
-
-
-def reference_sql(name: str) -> str:
-    """The complete reference statement of job ``name``."""
-    text = (_HERE / f"{name}.sql").read_text()
-    if _MARKER in text:
-        text = text.replace(_MARKER, _strip_comments((_HERE / f"{_PRELUDE}.sql").read_text()).strip())
-    return text
-
 
 def reference_sql_all() -> dict[str, str]:
     """Every job with a reference statement, by job name."""
-    return {p.stem: reference_sql(p.stem) for p in sorted(_HERE.glob("*.sql")) if p.stem != _PRELUDE}
+    return {p.stem: p.read_text() for p in sorted(Path(__file__).parent.glob("*.sql"))}

@@ -10,6 +10,7 @@ reports state their NULL order explicitly.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,6 +70,18 @@ def heating_degrees(max_day: Column, base: int = HDD_BASE) -> Column:
     return F.when(max_day < base, F.lit(base) - max_day).otherwise(F.lit(0)).cast(D72)
 
 
+def mean_of_hundredths(value: Column, places: int, dtype: T.DecimalType) -> Column:
+    """Mean of a column with two decimals, rounded once, half away from zero.
+
+    Works on the sum in hundredths and the count: a decimal average is rounded
+    to a few places by itself, and rounding it again can go the wrong way.
+    """
+    total, n = F.sum((value * 100).cast("bigint")), F.count(value)
+    unit = n * 10 ** (2 - places)
+    rounded = F.call_function("div", 2 * F.abs(total) + unit, 2 * unit) * F.signum(total.cast("double")).cast("bigint")
+    return F.when(n > 0, (rounded.cast("decimal(18,0)") * F.lit(Decimal(1).scaleb(-places))).cast(dtype))
+
+
 # -- the ten dashboard reports -------------------------------------------------
 
 def forecast_lead_time(star: Star) -> DataFrame:
@@ -77,7 +90,7 @@ def forecast_lead_time(star: Star) -> DataFrame:
         "dim_location_key", "dim_date_key", "forecast_issued_at"), star), star)
     return (f.select("postcode", "forecast_issued_at", "date",
                      lead_hours("forecast_issued_at", "date").alias("forecast_lead_time_hours"))
-             .orderBy(F.col("forecast_lead_time_hours").desc_nulls_first()))
+             .orderBy(F.col("forecast_lead_time_hours").desc_nulls_first(), "postcode", "date"))
 
 
 def outdoor_work_days(star: Star, patterns: Sequence[str] = OUTDOOR_PATTERNS,
@@ -106,7 +119,7 @@ def weather_volatility(star: Star, min_days: int = VOLATILITY_MIN_DAYS) -> DataF
     f = with_location(star.fact.select("dim_location_key", "past_day_temperature_delta",
                                        "dim_weather_type_key_midday"), star)
     agg = f.groupBy("postcode").agg(
-        F.round(F.avg("past_day_temperature_delta"), 2).cast(D62).alias("avg_instability_index"),
+        mean_of_hundredths(F.col("past_day_temperature_delta"), 2, D62).alias("avg_instability_index"),
         F.count_distinct("dim_weather_type_key_midday").alias("unique_weather_types_seen"),
         F.max("past_day_temperature_delta").alias("peak_temperature_swing"),
         F.count(F.lit(1)).alias("_rows"),
@@ -123,7 +136,7 @@ def fog_risk(star: Star, dense: int = DENSE_FOG_LIMIT, limit: int = FOG_LIMIT) -
     f = with_wind(with_date(with_location(f, star), star), star, "midnight",
                   {"wind_speed_category": "_band"})
     score = F.when((F.col("visibility_midnight") < dense) & (F.col("_band") == "Light"), 2) \
-             .when(F.col("visibility_midnight") < limit, 1).otherwise(0)
+             .otherwise(1)
     return f.select("postcode", "date", "visibility_midnight", "wind_speed_midnight",
                     score.cast("int").alias("fog_probability_pct"))
 
@@ -153,7 +166,7 @@ def chill_factor(star: Star) -> DataFrame:
     f = with_date(star.fact.select("dim_date_key", "max_temperature_day",
                                    "max_feels_like_temperature_day"), star)
     gap = F.col("max_temperature_day") - F.col("max_feels_like_temperature_day")
-    return (f.groupBy("date").agg(F.round(F.avg(gap), 1).cast(D61).alias("daily_chill_factor"))
+    return (f.groupBy("date").agg(mean_of_hundredths(gap, 1, D61).alias("daily_chill_factor"))
              .orderBy(F.col("date").asc_nulls_last()))
 
 
@@ -189,7 +202,7 @@ def heating_degree_days(star: Star, base: int = HDD_BASE) -> DataFrame:
     return (f.select("postcode", "date",
                      heating_degrees(F.col("max_temperature_day"), base).alias("heating_degree_days"),
                      "past_day_temperature_delta")
-             .orderBy(F.col("heating_degree_days").desc_nulls_first()))
+             .orderBy(F.col("heating_degree_days").desc_nulls_first(), "postcode", "date"))
 
 
 def mean_heating_deficit(star: Star, base: int = HDD_BASE) -> DataFrame:
@@ -214,8 +227,8 @@ def delta_series(star: Star) -> DataFrame:
 
 
 def fact_preview(star: Star, n: int = 10) -> DataFrame:
-    """Ten whole fact rows for a visual check (the lowest ids, so the pick is repeatable)."""
-    return star.fact.orderBy("id").limit(n)
+    """Any ten whole fact rows, for a visual check."""
+    return star.fact.limit(n)
 
 
 # -- further reports on the same star -------------------------------------------
@@ -247,7 +260,7 @@ def lead_time_alerts(star: Star, expected_hours: int) -> DataFrame:
     """Forecasts issued more than ``expected_hours`` before their day; longest first."""
     return (forecast_lead_time(star)
             .filter(F.col("forecast_lead_time_hours") > expected_hours)
-            .orderBy(F.col("forecast_lead_time_hours").desc_nulls_first()))
+            .orderBy(F.col("forecast_lead_time_hours").desc_nulls_first(), "postcode", "date"))
 
 
 def freeze_thaw_days(star: Star) -> DataFrame:
@@ -313,11 +326,10 @@ def daily_extremes(star: Star) -> DataFrame:
         star), star)
     per_postcode = f.groupBy("date", "postcode").agg(
         F.max("max_temperature_day").alias("_hi"), F.min("min_temperature_night").alias("_lo"))
-    per_date = Window.partitionBy("date")
-    ranked = per_postcode.select(
-        "date", "postcode", "_hi", "_lo",
-        F.max("_hi").over(per_date).alias("_date_hi"),
-        F.min("_lo").over(per_date).alias("_date_lo"))
+    # Aggregated and joined back: a date's postcodes grow with the feed and stay spread over tasks.
+    per_date = per_postcode.groupBy(F.col("date").alias("_date")).agg(
+        F.max("_hi").alias("_date_hi"), F.min("_lo").alias("_date_lo"))
+    ranked = per_postcode.join(per_date, F.col("date").eqNullSafe(F.col("_date")))
     rows = ranked.select("date", "postcode", F.inline(F.array(
         F.struct(F.lit("warmest").alias("extreme"), F.col("_hi").alias("temperature"),
                  (F.col("_hi") == F.col("_date_hi")).alias("_hit")),

@@ -128,15 +128,20 @@ STAR_SCHEMAS = {
 }
 
 
-def strict_cast(column: Column, dtype: T.DataType, name: str) -> Column:
+def strict_cast(column: Column, dtype: T.DataType, name: str, source: T.DataType | None = None) -> Column:
     """Cast ``column`` to ``dtype``, failing the task when a value does not fit.
 
     ``try_cast`` gives NULL for a value that cannot be represented; a NULL
-    result from a non-NULL input raises instead of being stored.
+    result from a non-NULL input raises instead of being stored. With the type
+    of a ``source`` other than text, so does a value that the cast would change,
+    such as 3.7 as an integer or a time of day as a date.
     """
     converted = column.try_cast(dtype)
+    lost = converted.isNull()
+    if source is not None and not isinstance(source, T.StringType) and not isinstance(dtype, T.StringType):
+        lost = lost | (converted.try_cast(source) != column)
     return F.when(
-        column.isNotNull() & converted.isNull(),
+        column.isNotNull() & lost,
         F.raise_error(F.concat(F.lit(f"value of {name} does not fit {dtype.simpleString()}: "),
                                column.cast("string"))),
     ).otherwise(converted).cast(dtype)
@@ -164,7 +169,7 @@ def conform(df: DataFrame, schema: T.StructType, strict: bool = True,
         if df.schema[source].dataType == field.dataType:
             out.append(col.alias(field.name))
         elif strict:
-            out.append(strict_cast(col, field.dataType, field.name).alias(field.name))
+            out.append(strict_cast(col, field.dataType, field.name, df.schema[source].dataType).alias(field.name))
         else:
             out.append(col.cast(field.dataType).alias(field.name))
     return df.select(*out)

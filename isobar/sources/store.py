@@ -3,7 +3,7 @@
 Each refresh writes its tables into a new version folder under the store's
 root and then creates a ``_COMMITTED`` marker holding a small JSON document.
 Readers only ever open the newest committed version, so they never see a
-half-written refresh; a run that stops before its marker leaves an
+half-written refresh; a run that stops before its marker is complete leaves an
 uncommitted folder that no reader opens, and a rerun simply writes a new
 version. Older versions are left in place for the operator to retire.
 
@@ -58,13 +58,25 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     def commit(self, version: str, meta: dict | None = None) -> None:
-        """Publish a version by creating its marker with ``meta`` as JSON."""
+        """Publish a version: write ``meta`` as JSON beside the marker's place, then rename it."""
         payload = json.dumps(meta or {}, sort_keys=True).encode("utf-8")
-        out = self._fs().create(self._path(f"{self.version_path(version)}/{MARKER}"), True)
+        written = self._path(f"{self.version_path(version)}/{MARKER}.{uuid.uuid4().hex[:8]}")
+        out = self._fs().create(written, False)
         try:
             out.write(bytearray(payload))
         finally:
             out.close()
+        if not self._fs().rename(written, self._path(f"{self.version_path(version)}/{MARKER}")):
+            raise OSError(f"could not publish {self.version_path(version)}")
+
+    def _is_committed(self, version: str) -> bool:
+        """Whether the marker is there and complete; an empty or cut-off one counts as none."""
+        if not self._exists(f"{self.version_path(version)}/{MARKER}"):
+            return False
+        try:
+            return isinstance(self.meta(version), dict)
+        except ValueError:
+            return False
 
     def committed_versions(self) -> list[str]:
         """Committed versions, oldest first."""
@@ -76,7 +88,7 @@ class TableStore:
         for status in fs.listStatus(root):
             if status.isDirectory():
                 name = status.getPath().getName()
-                if fs.exists(self._path(f"{self.root}/{name}/{MARKER}")):
+                if self._is_committed(name):
                     names.append(name)
         return sorted(names)
 
@@ -91,7 +103,7 @@ class TableStore:
             text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
-        return json.loads(text) if text else {}
+        return json.loads(text)
 
     def read(self, table: str, version: str | None = None) -> DataFrame:
         """Read ``table`` from ``version`` (default: the newest committed one)."""

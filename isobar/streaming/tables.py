@@ -15,10 +15,8 @@ current table bounded. By default the stream runs
 until the files present are consumed (``availableNow``); pass
 ``processing_time`` to keep it running.
 
-State grows with the number of keys. Where revisions older than some horizon
-may be ignored, ``retention`` (for example ``"30 days"``) puts a watermark on
-the validity time: state of keys whose validity lies further back is evicted,
-and rows for them that arrive later are dropped.
+State grows with the number of keys: a row counts however late it arrives, so
+no key is ever forgotten.
 """
 
 from __future__ import annotations
@@ -68,17 +66,9 @@ def _log_batches(log: ChangeLog, compact_every: int | None = None,
     return on_batch
 
 
-def _newest_updates(stream: DataFrame, keys: Sequence[str], schema: T.StructType,
-                    retention: str | None = None) -> DataFrame:
+def _newest_updates(stream: DataFrame, keys: Sequence[str], schema: T.StructType) -> DataFrame:
     """Streaming aggregate: each key's newest row; update mode emits keys that changed."""
-    group = list(keys)
-    row = newest_row_struct(stream, keys, "issued_at").alias("_row")
-    if retention:
-        validity = keys[-1]
-        stream = (stream.withColumn("_event", F.col(validity).cast("timestamp"))
-                        .withWatermark("_event", retention))
-        group.append("_event")
-    agg = stream.groupBy(*group).agg(row)
+    agg = stream.groupBy(*keys).agg(newest_row_struct(stream, keys, "issued_at").alias("_row"))
     return agg.select(*[F.col(c) if c in keys else F.col("_row")[c].alias(c)
                         for c in schema.names])
 
@@ -86,16 +76,11 @@ def _newest_updates(stream: DataFrame, keys: Sequence[str], schema: T.StructType
 def maintain_latest(spark: SparkSession, path: str, feed: str, keys: Sequence[str], root: str,
                     processing_time: str | None = None,
                     max_files_per_trigger: int | None = None,
-                    retention: str | None = None,
                     compact_every: int | None = None) -> ChangeLog:
-    """Keep the newest row per ``keys`` of a feed; an older issue never overwrites a newer one.
-
-    The last key is the validity column, used for the optional ``retention``.
-    """
+    """Keep the newest row per ``keys`` of a feed; an older issue never overwrites a newer one."""
     _, schema = FEEDS[feed]
     log = ChangeLog(spark, f"{root}/log", schema, keys)
-    updates = _newest_updates(feed_stream(spark, path, feed, max_files_per_trigger), keys, schema,
-                              retention)
+    updates = _newest_updates(feed_stream(spark, path, feed, max_files_per_trigger), keys, schema)
     _start(updates, "update", _log_batches(log, compact_every), f"{root}/_checkpoint",
            processing_time)
     return log

@@ -18,7 +18,6 @@ from isobar import jobs
 from isobar.plans.reference_sql import reference_sql_all
 
 REFERENCES = reference_sql_all()
-SLOW = {"incremental_star_refresh", "streaming_star_refresh"}
 
 
 def _norm(v):
@@ -82,7 +81,7 @@ def compare(df, con, sql, scratch):
     Large ones are written to Parquet and compared inside DuckDB with EXCEPT
     ALL both ways (floats rounded to nine places).
     """
-    want_rows = con.execute(f"SELECT count(*) FROM ({sql.rstrip().rstrip(';')})").fetchone()[0]
+    want_rows = con.execute(f"SELECT count(*) FROM ({sql.rstrip().rstrip(';')})").fetchall()[0][0]
     result = con.execute(sql)
     assert df.columns == [c[0] for c in result.description]
     if want_rows <= LARGE:
@@ -93,22 +92,13 @@ def compare(df, con, sql, scratch):
     cols = _projection(df)
     got = f"SELECT {cols} FROM read_parquet('{path}/*.parquet')"
     want = f"SELECT {cols} FROM ({sql.rstrip().rstrip(';')})"
-    assert con.execute(f"SELECT count(*) FROM ({got})").fetchone() == \
-        con.execute(f"SELECT count(*) FROM ({want})").fetchone()
-    assert con.execute(f"SELECT count(*) FROM ({got} EXCEPT ALL {want})").fetchone()[0] == 0
-    assert con.execute(f"SELECT count(*) FROM ({want} EXCEPT ALL {got})").fetchone()[0] == 0
+    assert con.execute(f"SELECT count(*) FROM ({got})").fetchall() == \
+        con.execute(f"SELECT count(*) FROM ({want})").fetchall()
+    assert con.execute(f"SELECT count(*) FROM ({got} EXCEPT ALL {want})").fetchall()[0][0] == 0
+    assert con.execute(f"SELECT count(*) FROM ({want} EXCEPT ALL {got})").fetchall()[0][0] == 0
 
 
-@pytest.mark.parametrize("name", sorted(set(REFERENCES) - SLOW))
+@pytest.mark.parametrize("name", sorted(REFERENCES))
 def test_job_matches_reference(spark, tables, name, scratch):
     folder, con = tables
     compare(getattr(jobs, name)(spark, folder), con, REFERENCES[name], scratch)
-
-
-@pytest.mark.parametrize("name", sorted(SLOW))
-def test_slow_job_matches_reference(spark, data_dir, name, scratch):
-    folder = f"{data_dir}/sf0.001"
-    con = duckdb.connect()
-    for t in ("daily_forecasts", "hourly_forecasts"):
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    compare(getattr(jobs, name)(spark, folder), con, REFERENCES[name], scratch)

@@ -85,16 +85,6 @@ def test_fog_alerts_and_monitors_match_batch(spark, feeds, scratch):
     _same(lead, jobs.streaming_lead_time_monitor(spark, folder))
 
 
-def test_retention_keeps_recent_keys(spark, feeds, scratch):
-    folder, daily_parts, _ = feeds
-    landing = f"{scratch}/landing"
-    for p in daily_parts:
-        _drop_in(spark, p, landing)
-    log = streaming.maintain_latest_daily(spark, landing, f"{scratch}/job", max_files_per_trigger=1,
-                                          retention="3650 days")
-    _same(log.current(), forecasts.latest_daily(jobs.daily(spark, folder)))
-
-
 def test_streaming_star_over_many_batches_equals_full_refresh(spark, feeds, scratch):
     from isobar.plans.star import flatten_star
     folder, daily_parts, hourly_parts = feeds
