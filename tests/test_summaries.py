@@ -90,7 +90,7 @@ def test_incomplete_marker_counts_as_none(spark, scratch, content):
 def test_conflicting_members_are_listed(spark, scratch):
     daily = daily_dicts()
     daily[2] = {**daily[2], "significant_weather_type_day": "Partly cloudy"}
-    conflicts = quality.dimension_conflicts(star_from(spark, scratch, daily))
+    conflicts = reports.dimension_conflicts(star_from(spark, scratch, daily))
     assert conflicts.count() == 1 and "3" in str(conflicts.first())
 
 
