@@ -128,15 +128,17 @@ def read_model(path: str | None = None) -> bytes:
 
 
 def encode_pieces(docs: DataFrame, model: bytes, text_column: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """(row, ids, agrees) per document: the caller's columns (or ``keep``) packed, the ids of the
-    whole text, and whether the two libraries agree on them."""
+    """(row, ids, agrees, comes_back) per document: the caller's columns (or ``keep``) packed, the ids of
+    the whole text, whether the two libraries agree on them, and whether they decode to the text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        ids, agree = _codec(shared.value).encode(texts.to_pylist())
-        return [pa.array(ids, pa.list_(pa.int32())), pa.array(agree, pa.bool_())]
+        codec, plain = _codec(shared.value), texts.to_pylist()
+        ids, agree = codec.encode(plain)
+        back = [None if t is None else codec.decode(i.tolist()) == t for t, i in zip(plain, ids)]
+        return [pa.array(ids, pa.list_(pa.int32())), pa.array(agree, pa.bool_()), pa.array(back, pa.bool_())]
 
-    return map_column(pack(docs, keep, text=text_column), compute, "ids array<int>, agrees boolean")
+    return map_column(pack(docs, keep, text=text_column), compute, "ids array<int>, agrees boolean, comes_back boolean")
 
 
 def decode_pieces(encoded: DataFrame, model: bytes, ids_column: str = "ids", keep: list[str] | None = None) -> DataFrame:
@@ -152,9 +154,5 @@ def decode_pieces(encoded: DataFrame, model: bytes, ids_column: str = "ids", kee
 
 def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's ids, decoded again to check that its text comes back."""
-    model = read_model()
-    docs = read_table(spark, source_dir, "documents").withColumn("text_hash", F.xxhash64("text"))
-    encoded = encode_pieces(docs, model, keep=["doc_id", "text_hash"]).select("row.*", "ids", "agrees")
-    return decode_pieces(encoded, model).select(
-        "row.doc_id", F.size("row.ids").alias("n_ids"), "row.ids", "row.agrees",
-        (F.xxhash64("text") == F.col("row.text_hash")).alias("comes_back"))
+    encoded = encode_pieces(read_table(spark, source_dir, "documents"), read_model(), keep=["doc_id"])
+    return encoded.select("row.doc_id", F.size("ids").alias("n_ids"), "ids", "agrees", "comes_back")
