@@ -3,9 +3,9 @@
 Two zstandard dictionaries are trained, one on toxic and one on ordinary text.
 A text is cut into overlapping windows, each compressed with either dictionary;
 text like the toxic sample gets shorter with the toxic one. What the classes
-share says nothing, so both dictionaries begin with the same ordinary text and
-the toxic one ends with the passages that many toxic and few ordinary texts
-contain. A logistic fit on other labelled documents turns the differences in
+share says nothing, so both dictionaries begin with the same ordinary text. The
+toxic one ends with the passages that many toxic and few ordinary texts contain,
+where the other has padding: only those passages make a difference. A logistic fit on other labelled documents turns the differences in
 length into a probability.
 
 Defined results: NULL and empty texts are one empty window and get a score;
@@ -16,6 +16,7 @@ columns may have any name, and no column but the text enters a score.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from dataclasses import dataclass
 
@@ -35,7 +36,7 @@ SHARED_BYTES = 32_768
 OWN_BYTES = 2_048
 TOXIC_AT = 0.7
 # A passage is typical of toxic text if this share of toxic pieces has it, and so many times fewer ordinary ones.
-MIN_SHARE = 0.02
+MIN_SHARE = 0.03
 MIN_PIECES = 3
 MIN_FACTOR = 10
 # Bounds of what is fitted on: labelled documents, and pieces of 4,096 characters of each class.
@@ -59,8 +60,20 @@ def _find(grams: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, among[at] == grams
 
 
+def _without_copies(texts: list[bytes]) -> list[bytes]:
+    """Texts of which at least half the sentences are new: what copies share is typical of nothing."""
+    seen: set[bytes] = set()
+    fresh = []
+    for text in texts:
+        sentences = set(re.split(rb"[.\n]", text)) - {b""}
+        if 2 * len(sentences & seen) <= len(sentences):
+            fresh.append(text)
+        seen |= sentences
+    return fresh
+
+
 def typical_passages(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
-    """Passages typical of toxic text, the commonest last."""
+    """Passages typical of toxic text, the commonest last; each has something that commoner ones lack."""
     count = lambda texts: np.unique(np.concatenate([np.unique(_grams(t)) for t in texts]), return_counts=True)
     (grams, n_toxic), (others, n_others) = count(toxic), count(ordinary)
     if not len(grams):
@@ -76,14 +89,21 @@ def typical_passages(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
         found = np.r_[False, _find(_grams(text), typical)[1], False]
         edges = np.flatnonzero(found[1:] != found[:-1])
         passages.update({text[a:b + _GRAM - 1] for a, b in zip(edges[::2], edges[1::2])})
-    return [passage for passage, _ in reversed(passages.most_common())]
+    chosen, covered = [], set()
+    for passage, _ in passages.most_common():
+        parts = set(_grams(passage).tolist())
+        if 2 * len(parts & covered) < len(parts):
+            chosen.append(passage)
+            covered |= parts
+    return chosen[::-1]
 
 
 def train_dictionaries(toxic: list[bytes], ordinary: list[bytes]) -> tuple[bytes, bytes]:
     """Dictionary contents of equal length; what stands near the end is cheapest to refer to."""
-    common = b"".join(t[:512] for t in ordinary)[:SHARED_BYTES]
-    more = b"".join(t[512:1024] for t in ordinary)[:OWN_BYTES] or b" " * 8
-    return common + (more + b"".join(typical_passages(toxic, ordinary)))[-len(more):], common + more
+    toxic, ordinary = _without_copies(toxic), _without_copies(ordinary)
+    common = b"".join(t[:512] for t in ordinary)[:SHARED_BYTES].ljust(8)
+    own = b"".join(typical_passages(toxic, ordinary))[-OWN_BYTES:]
+    return common + own, common + bytes(len(own))
 
 
 @dataclass
@@ -103,9 +123,9 @@ class CompressionDistance:
 
     def features(self, text: str | None) -> list[float]:
         if self._compressors is None:
-            # Matches of five bytes at least: shorter ones are chance.
+            # Matches of six bytes at least: shorter ones are chance.
             settings = zstandard.ZstdCompressionParameters.from_level(
-                12, source_size=WINDOW_BYTES, dict_size=len(self.toxic), min_match=5, strategy=zstandard.STRATEGY_BTLAZY2,
+                12, source_size=WINDOW_BYTES, dict_size=len(self.toxic), min_match=6, strategy=zstandard.STRATEGY_BTLAZY2,
                 write_content_size=False, write_dict_id=False)
             self._compressors = [zstandard.ZstdCompressor(compression_params=settings, dict_data=zstandard.ZstdCompressionDict(
                 content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for content in (self.toxic, self.ordinary)]
