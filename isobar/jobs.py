@@ -153,24 +153,30 @@ def build_star(spark, source_dir):
     return flatten_star(refresh_star(spark, source_dir))
 
 
+def _dimension(spark, source_dir, name):
+    """One dimension built from the daily feed alone, written and read back; its keys are those of the star."""
+    built = star_plans.DIMENSION_BUILDERS[name](daily(spark, source_dir))
+    return publish_staging(built, TableStore(spark, scratch_path(spark, name)), name)
+
+
 def dim_location(spark, source_dir):
-    """The location dimension of the newest star."""
-    return current_star(spark, source_dir).dim_location
+    """The location dimension of the daily feed."""
+    return _dimension(spark, source_dir, "dim_location")
 
 
 def dim_date(spark, source_dir):
-    """The date dimension of the newest star."""
-    return current_star(spark, source_dir).dim_date
+    """The date dimension of the daily feed."""
+    return _dimension(spark, source_dir, "dim_date")
 
 
 def dim_weather_type(spark, source_dir):
-    """The weather-type dimension of the newest star."""
-    return current_star(spark, source_dir).dim_weather_type
+    """The weather-type dimension of the daily feed."""
+    return _dimension(spark, source_dir, "dim_weather_type")
 
 
 def dim_wind_type(spark, source_dir):
-    """The wind-type dimension of the newest star."""
-    return current_star(spark, source_dir).dim_wind_type
+    """The wind-type dimension of the daily feed."""
+    return _dimension(spark, source_dir, "dim_wind_type")
 
 
 def fact_weather_forecast(spark, source_dir):
@@ -217,14 +223,25 @@ fog_nights_by_sector_month = _report(reports.fog_nights_by_sector_month)
 season_summary = _report(reports.season_summary)
 lead_time_histogram = _report(reports.lead_time_histogram)
 frost_spells = _report(reports.frost_spells)
-dimension_conflicts = _report(reports.dimension_conflicts)
+
+
+def dimension_conflicts(spark, source_dir):
+    """Natural keys of the daily feed with several dimension members; no fact is built for it."""
+    return reports.dimension_conflicts(Star(
+        dim_location=dim_location(spark, source_dir), dim_weather_type=dim_weather_type(spark, source_dir),
+        dim_date=None, dim_wind_type=None, fact_weather_forecast=None))
 
 
 # -- feed checks -------------------------------------------------------------------
 
 def quarantine_bad_rows(spark, source_dir):
-    """Daily feed rows that cannot enter the star cleanly, one row per failed check."""
-    return quality.quarantine_bad_rows(daily(spark, source_dir))
+    """Daily feed rows that cannot enter the star cleanly, one row per failed check.
+
+    They are written to one table and the rows that fail no check to another beside it.
+    """
+    folder = scratch_path(spark, "quarantine")
+    quality.split_quarantine(daily(spark, source_dir), f"{folder}/quarantined", f"{folder}/clean")
+    return spark.read.parquet(f"{folder}/quarantined")
 
 
 def feed_freshness(spark, source_dir):

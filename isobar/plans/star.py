@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from isobar.functions.calendar import date_key, key_to_date, season
 from isobar.functions.geo import point_latitude, point_longitude
-from isobar.functions.wind import wind_direction, wind_speed_category
+from isobar.functions.wind import register_sql_functions, wind_direction, wind_speed_category
 from isobar.operators.keys import composite_id, dense_keys
 from isobar.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
 from isobar.plans.forecasts import daily_with_previous_avg
@@ -175,6 +175,12 @@ class Star:
         """A dimension, hinted for broadcast only when its size is under ``max_rows``."""
         return broadcast_if_small(self.table(name), self.rows(name), max_rows)
 
+    def create_views(self, spark: SparkSession) -> None:
+        """Make the tables readable from SQL by their names, and register the wind functions."""
+        for name in TABLES:
+            self.table(name).createOrReplaceTempView(name)
+        register_sql_functions(spark)
+
     @classmethod
     def from_store(cls, store: TableStore, version: str | None = None) -> "Star":
         version = version or store.latest_version()
