@@ -1,8 +1,9 @@
 """Removal of a site's boilerplate lines.
 
 A line is boilerplate on its site when the share of the site's pages that carry
-it exceeds a ratio. Pages with the same text count as one page, so a page that
-is served many times does not turn its own content into boilerplate.
+it exceeds a ratio. Near-duplicates, as ``simhash`` groups them, count as one
+page, so a page that is served many times, with a date or a name changed, does
+not turn its own content into boilerplate.
 
 Defined results: a NULL text stays NULL; a NULL site is a site of its own;
 lines without a word are never boilerplate; a page on which every worded line is
@@ -16,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isobar.llm.simhash import fingerprints, near_groups
 from isobar.llm.tables import WORD_SPACE, pack, read_table
 from isobar.operators.lineage import cut_lineage
 from isobar.operators.lookup import broadcast_if_small
@@ -31,14 +33,18 @@ def _line_hashes(text: Column) -> Column:
 
 def boilerplate_lines(pages: DataFrame, site_column: str = "source", text_column: str = "text",
                       max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
-    """Lines (as hashes) on more than ``max_ratio`` of a site's distinct pages, and on ``min_pages`` at least."""
-    distinct = (pages.select(F.col(site_column).alias("site"), F.col(text_column).alias("text"))
-                .where(F.col("text").isNotNull())
-                .select("site", F.xxhash64("text").alias("page"), F.array_distinct(_line_hashes(F.col("text"))).alias("lines"))
-                .groupBy("site", "page").agg(F.first("lines").alias("lines")))
+    """Lines (as hashes) on more than ``max_ratio`` of a site's different pages, and on ``min_pages`` at least."""
+    text = F.col(text_column)
+    read = pages.where(text.isNotNull()).select(text.alias("text"), F.struct(
+        F.col(site_column).alias("site"), F.array_distinct(_line_hashes(text)).alias("lines")).alias("page"))
+    marked = cut_lineage(fingerprints(read, "page", "text").select("doc_id.site", "doc_id.lines", "bits")
+                         .groupBy("site", "bits", F.xxhash64("lines").alias("copy")).agg(F.first("lines").alias("lines")))
+    groups = cut_lineage(near_groups(cut_lineage(marked.select("bits").distinct())))
+    different = (marked.join(broadcast_if_small(groups), F.col("bits") == F.col("node"), "left")
+                 .select("site", "lines", F.coalesce("root", "bits").alias("page")))
     # A page adds one row with a NULL line, which counts the site's pages in the same pass.
-    counts = (distinct.select("site", F.explode(F.concat(F.array(F.lit(None).cast("long")), "lines")).alias("line"))
-              .groupBy("site", "line").agg(F.count("*").alias("n_pages"))
+    counts = (different.select("site", "page", F.explode(F.concat(F.array(F.lit(None).cast("long")), "lines")).alias("line"))
+              .groupBy("site", "line").agg(F.count_distinct("page").alias("n_pages"))
               .where((F.col("n_pages") >= min_pages) | F.col("line").isNull()))
     counts = cut_lineage(counts)
     totals = counts.where(F.col("line").isNull()).select(F.col("site").alias("of"), F.col("n_pages").alias("total"))

@@ -146,13 +146,17 @@ def near_links(distinct: DataFrame, n_distinct: int, max_bits: int = MAX_BITS, f
             .mapInArrow(lambda batches: _link_files(batches, max_bits), "u bigint, v bigint"))
 
 
+def near_groups(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """(node, root) for those of the distinct fingerprints in column ``bits`` that are linked to another."""
+    return connected_components(near_links(distinct.select("bits"), distinct.count(), max_bits))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fingerprint, component_id): the smallest id reachable over links, itself included."""
     marked = cut_lineage(fingerprints(docs, id_column, text_column, shingle_words))
     distinct = cut_lineage(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
-    linked = connected_components(near_links(distinct.select("bits"), distinct.count(), max_bits))
-    members = distinct.join(linked, F.col("bits") == F.col("node"), "left").select(
+    members = distinct.join(near_groups(distinct, max_bits), F.col("bits") == F.col("node"), "left").select(
         "bits", "first_id", F.coalesce("root", "bits").alias("root"))
     smallest = members.groupBy(F.col("root").alias("of")).agg(F.min("first_id").alias("component_id"))
     labels = members.join(smallest, F.col("root") == F.col("of")).select(F.col("bits").alias("node"), "component_id")

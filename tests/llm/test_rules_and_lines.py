@@ -72,3 +72,18 @@ def test_boilerplate_matches_plain_version(spark):
         assert r.clean == (text if whole else "\n".join(kept)), text
         assert r.n_dropped == (0 if whole else len(lines) - len(kept))
     assert line_dedup.drop_boilerplate(pages.limit(0)).count() == 0
+
+
+def test_near_copies_keep_their_content(spark):
+    """Copies of a page that differ in a few words are one page; a menu on different pages still goes."""
+    rng = random.Random(7)
+    line = lambda: " ".join(f"w{rng.randrange(5000)}" for _ in range(60))
+    original = [line() for _ in range(8)]
+    rows = [(i, "a", "menu\n" + line()) for i in range(300)]
+    for i in range(30):
+        copy = list(original)
+        copy[i % 8] += f" edited {i}"
+        rows.append((1000 + i, "a", "\n".join(["menu", *copy])))
+    pages = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    for r in line_dedup.drop_boilerplate(pages).collect():
+        assert r.clean == r.row.text.removeprefix("menu\n") and r.n_dropped == 1
