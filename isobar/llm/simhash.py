@@ -166,14 +166,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                          shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its component; of rows with equal ids, one."""
-    groups = cut_lineage(near_duplicates(docs, id_column, text_column, shingle_words, max_bits))
-    surplus = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("surplus_id"))
-    found = groups.agg(F.count("*").alias("rows"), F.count_distinct("doc_id").alias("ids"),
+    """One row of ``docs`` for each component: that with the smallest id, or with none if no row has one.
+
+    Ids may be NULL or repeated, so a row is known by its id and text together.
+    """
+    text = F.col(text_column)
+    key = F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"), F.xxhash64(text).alias("copy"))
+    groups = cut_lineage(near_duplicates(docs.select(key.alias("key"), text.alias("text")), "key", "text", shingle_words, max_bits))
+    surplus = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("surplus_key"))
+    found = groups.agg(F.count("*").alias("rows"), F.count_distinct("doc_id").alias("keys"),
                        F.count_if(F.col("doc_id") != F.col("component_id")).alias("surplus")).first()
-    kept = unpack(pack(docs, id=id_column).join(broadcast_if_small(surplus, rows=found["surplus"]),
-                                                F.col("id") == F.col("surplus_id"), "left_anti"))
-    return kept if found["ids"] == found["rows"] else kept.dropDuplicates([id_column])
+    kept = pack(docs, key=key).join(broadcast_if_small(surplus, rows=found["surplus"]),
+                                    F.col("key") == F.col("surplus_key"), "left_anti")
+    return unpack(kept if found["keys"] == found["rows"] else kept.dropDuplicates(["key"]))
 
 
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
