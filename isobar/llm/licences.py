@@ -32,6 +32,8 @@ SPELLINGS = {
     "fulfil": "fulfill", "acknowledgement": "acknowledgment", "https": "http",
 }
 
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 
 def canonical_lines(text: Column) -> Column:
     """The text's lines in canonical form; copyright lines and lines without a word are empty."""
@@ -60,7 +62,11 @@ def known_licences(spark: SparkSession) -> DataFrame:
         if file.name == "notices.tsv":
             rows += [tuple(line.split("\t")) for line in content.splitlines() if line]
         elif file.name.endswith(".txt"):
-            rows.append((file.name.removesuffix(".txt"), content))
+            name = file.name.removesuffix(".txt")
+            rows.append((name, content))
+            # The advice on how to apply a licence is often left out.
+            terms, end, advice = content.partition(END_OF_TERMS)
+            rows += [(name, terms + end), (name, terms)] if advice.strip() else []
     return spark.createDataFrame(rows, "licence string, text string")
 
 

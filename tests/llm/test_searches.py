@@ -59,6 +59,13 @@ def test_repeated_rows_leave_one(spark):
     assert sorted(r.doc_id for r in simhash.drop_near_duplicates(docs).collect()) == [1, 2]
 
 
+def test_missing_and_shared_ids_lose_no_text(spark):
+    a, b, c, d = (sentence(random.Random(i), 40) for i in range(4))
+    docs = spark.createDataFrame([(None, a), (None, b), (None, b), (1, c), (2, c), (2, d), (None, d)], "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in simhash.drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(None, a), (None, b), (1, c), (2, d)], key=str)
+
+
 @pytest.mark.parametrize("file_rows", [1_000_000, 40])
 def test_links_connect_dense_groups(spark, file_rows):
     """Chains and clouds of close fingerprints, also with files cut into parts."""
@@ -142,3 +149,14 @@ def test_licences_in_other_dress(spark):
     got = {r.doc_id: (r.whole_text, r.licences) for r in licences.find_licences(docs, known).collect()}
     assert got == {0: ("MIT", ["MIT"]), 2: (None, ["CC-BY-NC-4.0"])}
     assert licences.find_licences(docs.limit(0), known).count() == 0
+
+
+def test_long_licence_texts(spark):
+    known = licences.known_licences(spark)
+    apache = max((r.text for r in known.collect() if r.licence == "Apache-2.0"), key=len)
+    terms = apache[:apache.index("APPENDIX")]
+    assert len(terms) > 9000
+    texts = [apache.upper().replace("\n", "  \n\t"), terms, terms[:5000]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.whole_text for r in licences.find_licences(docs, known).collect()}
+    assert {i for i, licence in got.items() if licence == "Apache-2.0"} == {0, 1}
