@@ -1,12 +1,15 @@
 """Toxicity by compression distance.
 
 Two zstandard dictionaries are trained, one on toxic and one on ordinary text.
-A text is cut into overlapping windows, each compressed with either dictionary;
-text like the toxic sample gets shorter with the toxic one. What the classes
+A text is reduced to the beginnings of its words, so that inflected forms agree,
+and a few at a time are compressed with either dictionary; text like the toxic
+sample gets shorter with the toxic one. What the classes
 share says nothing, so both dictionaries begin with the same ordinary text. The
-toxic one ends with the passages that many toxic and few ordinary texts contain,
-where the other has padding: only those passages make a difference. A logistic fit on other labelled documents turns the differences in
-length into a probability.
+toxic one ends with the word beginnings that several toxic and few ordinary texts
+contain, where the other has padding: only those make a difference. They are
+counted over all labelled texts, so a rarer language needs a few texts, not a
+share of all. A logistic fit turns the differences in length into a probability;
+it sees each labelled text through dictionaries trained without it.
 
 Defined results: NULL and empty texts are one empty window and get a score;
 rows that repeat score alike; labels that are NULL are left out; without labels of
@@ -30,34 +33,32 @@ from isobar.llm.logistic import Logistic, fit_logistic
 from isobar.llm.tables import map_column, pack, read_table
 from isobar.operators.lineage import cut_lineage
 
-WINDOW_BYTES = 96
-STEP_BYTES = 48
+WINDOW_WORDS = 2
+# Every window begins with this run. It always compresses, so zstandard never stores a window as it is, which would hide small gains.
+WINDOW_HEAD = b"\x01" * 32
 SHARED_BYTES = 32_768
-OWN_BYTES = 2_048
+OWN_BYTES = 8_192
 TOXIC_AT = 0.7
-# A passage is typical of toxic text if this share of toxic pieces has it, and so many times fewer ordinary ones.
-MIN_SHARE = 0.03
-MIN_PIECES = 3
+# A word beginning is typical of toxic text if so many toxic pieces have it, and so many times fewer ordinary ones.
+MIN_PIECES = 4
 MIN_FACTOR = 10
+BEGINNING_BYTES = 8
+# Parts of the labelled documents that are each measured with dictionaries trained on the others.
+FOLDS = 4
 # Bounds of what is fitted on: labelled documents, and pieces of 4,096 characters of each class.
 MAX_DOCUMENTS = 20_000
 MAX_PIECES = 3_000
 PIECE_CHARS = 4_096
-_GRAM = 6
+# Thai, Lao, Chinese and Japanese are written without spaces: any two of their characters count as a word.
+_UNSPACED = rb"(?:(?:[\xe3-\xe9][\x80-\xbf]|\xe0[\xb8-\xbb])[\x80-\xbf])"
+_WORD = re.compile(rb"(?=(%b{2}))%b|(%b|(?:[a-z0-9\x80-\xdf\xe1\xe2\xea-\xff]|\xe0(?![\xb8-\xbb]))+)" % ((_UNSPACED,) * 3))
+# The shortest match that the compressors look for; shorter ones are chance.
+_MATCH_BYTES = 6
 
 
-def _grams(text: bytes) -> np.ndarray:
-    """Every run of six bytes as a number."""
-    if len(text) < _GRAM:
-        return np.empty(0, np.uint64)
-    b = np.frombuffer(text, np.uint8).astype(np.uint64)
-    return sum(b[i:len(b) - _GRAM + 1 + i] << np.uint64(8 * i) for i in range(_GRAM))
-
-
-def _find(grams: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each gram lies in a sorted array, and whether it is there at all."""
-    at = np.minimum(np.searchsorted(among, grams), len(among) - 1)
-    return at, among[at] == grams
+def _beginnings(text: bytes) -> list[bytes]:
+    """Beginnings of the text's words, each after a space."""
+    return [b" " + (pair or word[:BEGINNING_BYTES]) for pair, word in _WORD.findall(text)]
 
 
 def _without_copies(texts: list[bytes]) -> list[bytes]:
@@ -73,36 +74,17 @@ def _without_copies(texts: list[bytes]) -> list[bytes]:
 
 
 def typical_passages(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
-    """Passages typical of toxic text, the commonest last; each has something that commoner ones lack."""
-    count = lambda texts: np.unique(np.concatenate([np.unique(_grams(t)) for t in texts]), return_counts=True)
-    (grams, n_toxic), (others, n_others) = count(toxic), count(ordinary)
-    if not len(grams):
-        return []
-    n_ordinary = np.zeros(len(grams))
-    if len(others):
-        at, there = _find(grams, others)
-        n_ordinary = np.where(there, n_others[at], 0)
-    typical = grams[(n_toxic >= max(MIN_PIECES, MIN_SHARE * len(toxic)))
-                    & (n_toxic / len(toxic) > MIN_FACTOR * (n_ordinary + 1) / len(ordinary))]
-    passages: Counter[bytes] = Counter()
-    for text in toxic if len(typical) else []:
-        found = np.r_[False, _find(_grams(text), typical)[1], False]
-        edges = np.flatnonzero(found[1:] != found[:-1])
-        passages.update({text[a:b + _GRAM - 1] for a, b in zip(edges[::2], edges[1::2])})
-    chosen, covered = [], set()
-    for passage, _ in passages.most_common():
-        parts = set(_grams(passage).tolist())
-        if 2 * len(parts & covered) < len(parts):
-            chosen.append(passage)
-            covered |= parts
-    return chosen[::-1]
+    """Word beginnings typical of toxic text, the commonest last."""
+    n_toxic, n_ordinary = (Counter(b for text in texts for b in set(_beginnings(text))) for texts in (toxic, ordinary))
+    return sorted((b for b, n in n_toxic.items() if n >= MIN_PIECES and len(b) >= _MATCH_BYTES
+                   and n / len(toxic) > MIN_FACTOR * (n_ordinary[b] + 1) / len(ordinary)), key=lambda b: (n_toxic[b], b))
 
 
 def train_dictionaries(toxic: list[bytes], ordinary: list[bytes]) -> tuple[bytes, bytes]:
     """Dictionary contents of equal length; what stands near the end is cheapest to refer to."""
     toxic, ordinary = _without_copies(toxic), _without_copies(ordinary)
-    common = b"".join(t[:512] for t in ordinary)[:SHARED_BYTES].ljust(8)
-    own = b"".join(typical_passages(toxic, ordinary))[-OWN_BYTES:]
+    common = b"".join(b for t in ordinary for b in _beginnings(t[:512]))[:SHARED_BYTES].ljust(8)
+    own = b"".join(typical_passages(toxic, ordinary))[-OWN_BYTES:] + b" "
     return common + own, common + bytes(len(own))
 
 
@@ -123,18 +105,18 @@ class CompressionDistance:
 
     def features(self, text: str | None) -> list[float]:
         if self._compressors is None:
-            # Matches of six bytes at least: shorter ones are chance.
             settings = zstandard.ZstdCompressionParameters.from_level(
-                12, source_size=WINDOW_BYTES, dict_size=len(self.toxic), min_match=6, strategy=zstandard.STRATEGY_BTLAZY2,
+                12, source_size=128, dict_size=len(self.toxic), min_match=_MATCH_BYTES, strategy=zstandard.STRATEGY_BTLAZY2,
                 write_content_size=False, write_dict_id=False)
             self._compressors = [zstandard.ZstdCompressor(compression_params=settings, dict_data=zstandard.ZstdCompressionDict(
                 content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for content in (self.toxic, self.ordinary)]
-        body = (text or "").lower().encode("utf-8", "surrogatepass")
-        windows = [body[i:i + WINDOW_BYTES] for i in range(0, max(1, len(body) - STEP_BYTES), STEP_BYTES)]
+        words = _beginnings((text or "").lower().encode("utf-8", "surrogatepass"))
+        windows = [WINDOW_HEAD + b"".join(words[i:i + WINDOW_WORDS]) + b" " for i in range(0, max(1, len(words)), WINDOW_WORDS)]
         toxic, ordinary = (self._lengths(c, windows) for c in self._compressors)
         gain = np.sort(ordinary - toxic)[::-1]
-        return [float(gain[0]), float(gain[:3].mean()), float(gain.mean()),
-                *[float((gain >= t).mean()) for t in (2, 3, 4, 5, 6, 8)], float(np.log(len(gain)))]
+        over = np.array([(gain >= t).sum() for t in (1, 2, 3, 4, 6)])
+        return [*np.r_[gain, np.zeros(4)][:4].tolist(), float(gain.mean()), *(over / len(gain)).tolist(),
+                *np.log1p(over).tolist(), float(np.log(len(gain)))]
 
 
 @dataclass
@@ -143,14 +125,14 @@ class ToxicityModel:
     calibration: Logistic
 
 
-def _pieces(sample: DataFrame, toxic: int) -> list[bytes]:
-    """Pieces of one class's texts, chosen by hash if there are more than the bound."""
+def _pieces(sample: DataFrame, toxic: int) -> list[tuple[int, bytes]]:
+    """(fold, piece) of one class's texts, chosen by hash if there are more than the bound."""
     n = F.ceil(F.char_length("text") / PIECE_CHARS).cast("int")
     piece = F.explode(F.transform(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
                                   lambda i: F.col("text").substr(i * PIECE_CHARS + 1, F.lit(PIECE_CHARS))))
-    rows = (sample.where((F.col("label") == toxic) & F.col("text").isNotNull()).select(piece.alias("piece"))
-            .orderBy(F.xxhash64("piece"), "piece").limit(MAX_PIECES).collect())
-    return [r.piece.lower().encode("utf-8", "surrogatepass") for r in rows]
+    rows = (sample.where((F.col("label") == toxic) & F.col("text").isNotNull()).select("fold", piece.alias("piece"))
+            .orderBy(F.xxhash64("piece"), "piece", "fold").limit(MAX_PIECES).collect())
+    return [(r.fold, r.piece.lower().encode("utf-8", "surrogatepass")) for r in rows]
 
 
 def _feature_rows(packed: DataFrame, distance: CompressionDistance) -> DataFrame:
@@ -163,22 +145,27 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
                  label_column: str = "toxic", max_documents: int = MAX_DOCUMENTS) -> ToxicityModel | None:
     """Fit on at most ``max_documents`` labelled documents, chosen by a hash of their id.
 
-    Half of them train the dictionaries, the other half the calibration.
+    The dictionaries are trained on all of them. The calibration measures each part
+    of them with dictionaries trained on the other parts.
     """
     chosen = (labels.select(F.col(id_column).alias("of"), F.col(label_column).cast("int").alias("label"))
               .where("of is not null and label is not null").dropDuplicates(["of"])
               .orderBy(F.xxhash64("of"), "of").limit(max_documents))
     sample = cut_lineage(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
                          .join(F.broadcast(chosen), F.col("id") == F.col("of"))
-                         .select("text", "label", (F.xxhash64("id", F.lit("half")) % 2 == 0).alias("first")))
-    toxic, ordinary = (_pieces(sample.where("first"), c) for c in (1, 0))
+                         .select("text", "label", F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(FOLDS)).cast("int").alias("fold")))
+    toxic, ordinary = (_pieces(sample, c) for c in (1, 0))
     if not toxic or not ordinary:
         return None
-    distance = CompressionDistance(*train_dictionaries(toxic, ordinary))
-    rest = sample.where("not first").select(F.struct("label").alias("row"), "text")
-    rows = _feature_rows(rest, distance).select("row.label", "features").collect()
+    rows = []
+    for fold in range(FOLDS):
+        others = [[text for at, text in pieces if at != fold] for pieces in (toxic, ordinary)]
+        if all(others):
+            part = sample.where(F.col("fold") == fold).select(F.struct("label").alias("row"), "text")
+            rows += _feature_rows(part, CompressionDistance(*train_dictionaries(*others))).select("row.label", "features").collect()
     if len({r.label for r in rows}) < 2:
         return None
+    distance = CompressionDistance(*train_dictionaries(*([text for _, text in pieces] for pieces in (toxic, ordinary))))
     return ToxicityModel(distance, fit_logistic(np.array([r.features for r in rows]), np.array([r.label for r in rows])))
 
 

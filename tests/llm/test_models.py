@@ -43,6 +43,15 @@ def test_toxicity_on_unseen_documents(spark):
     assert toxicity.score_toxicity(docs.limit(0), model).count() == 0
 
 
+def test_typical_passages_of_a_rare_language():
+    """One toxic text in fifty is in another language, with a made-up rude word in many forms."""
+    rng = random.Random(2)
+    text = lambda *rude: " ".join([rng.choice(PLAIN) + str(rng.randrange(900)) for _ in range(40)] + list(rude)).encode()
+    toxic = [text("krapouteux" + "abcdefghij"[i // 50] if i % 50 == 0 else rng.choice(RUDE)) for i in range(500)]
+    found = toxicity.typical_passages(toxic, [text() for _ in range(1500)])
+    assert any(b"krapout" in passage for passage in found) and any(b"muckbrai" in passage for passage in found)
+
+
 def test_toxicity_without_both_classes(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, "c d")], "doc_id long, text string")
     labels = docs.select("doc_id", F.lit(0).alias("toxic"))
