@@ -22,7 +22,7 @@ columns are read; others may have any name.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
+from urllib.parse import quote, unquote
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +42,8 @@ MIN_COUNT = 10
 MAX_INSIDE_PERCENT = 50
 TOP_PHRASES = 2_000
 # Characters that a task counts at once, and characters whose phrases make one part.
-SLICE_CHARS = 12_000_000
-PART_CHARS = 10_000_000
+SLICE_CHARS = 8_000_000
+PART_CHARS = 16_000_000
 # A-Z become lower case, a tab a space, and every character that ends a piece a line feed.
 _TRANSLATE = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
 
@@ -56,7 +56,7 @@ def _translated(texts: pa.Array) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(texts), offsets, data)
 
 
-def phrase_table(texts: pa.Array, langs: pa.Array, max_words: int = MAX_WORDS) -> tuple[np.ndarray, list[bytes]]:
+def phrase_table(texts: pa.Array, langs: pa.Array, max_words: int = MAX_WORDS) -> tuple[np.ndarray, pa.Array]:
     """One row per word of ``texts``: language, word and the words after it in its piece (-1: none), as places in the second result."""
     pieces = pc.split_pattern(_translated(texts), "\n")
     piece_lang = np.repeat(np.arange(len(texts)), np.diff(pieces.offsets.to_numpy()))
@@ -73,7 +73,9 @@ def phrase_table(texts: pa.Array, langs: pa.Array, max_words: int = MAX_WORDS) -
         same = piece[:-ahead] == piece[ahead:]
         following[:-ahead][same] = code[ahead:][same]
         columns.append(following)
-    return np.stack(columns, axis=1), [w.encode() for w in coded.dictionary.to_pylist() + lang.dictionary.to_pylist()]
+    # Languages are quoted, so that a space ends them.
+    names = pa.array([quote(name, safe="") for name in lang.dictionary.to_pylist()], pa.large_string())
+    return np.stack(columns, axis=1), pa.concat_arrays([coded.dictionary, names])
 
 
 def add_up(rows: np.ndarray, counts: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,30 +106,21 @@ def node_flows(edges: np.ndarray, counts: np.ndarray, n_words: int) -> Iterator[
         yield edges[whole], counts[whole]
 
 
-def pack_counts(rows: np.ndarray, counts: np.ndarray, words: list[bytes]) -> bytes:
-    """Rows of word places with their counts, and only the words they use."""
-    used, places = np.unique(rows, return_inverse=True)
-    kept = [words[i] for i in used.tolist()]
-    edges = np.array([0, *accumulate(map(len, kept))], "<i4")
-    return zstandard.compress(b"".join([np.array([*rows.shape, len(kept)], "<i8").tobytes(), counts.astype("<i8").tobytes(),
-                                        places.reshape(rows.shape).T.astype("<u4").tobytes(), edges.tobytes(), *kept]), 1)
-
-
-def unpack_counts(data: bytes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    data = zstandard.decompress(data)
-    n, width, n_words = np.frombuffer(data, "<i8", 3).tolist()
-    at = 24 + 8 * n + 4 * n * width
-    places = np.frombuffer(data, "<u4", n * width, 24 + 8 * n).reshape(width, n).T
-    edges = np.frombuffer(data, "<i4", n_words + 1, at).tolist()
-    at += 4 * len(edges)
-    return places, np.frombuffer(data, "<i8", n, 24), [data[at + a:at + b] for a, b in zip(edges, edges[1:])]
+def _spelled(rows: np.ndarray, words: pa.Array) -> pa.Array:
+    """Each row's words with spaces between and a line feed at the end."""
+    columns = [words.take(pa.array(column)) for column in rows.T]
+    empty, space, line_end = (pa.scalar(c, pa.large_string()) for c in ("", " ", "\n"))
+    columns[-1] = pc.binary_join_element_wise(columns[-1], empty, line_end)
+    return pc.binary_join_element_wise(*columns, space)
 
 
 def _count_slices(batches: Iterator[pa.RecordBatch], n_parts: int, max_words: int, slice_chars: int) -> Iterator[pa.RecordBatch]:
-    """(part, width, counts) rows for each slice of a task's texts."""
+    """(part, width, phrases, counts) rows for each slice of a task's texts."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+
     def packed(texts: list[pa.Array], langs: list[pa.Array]) -> Iterator[pa.RecordBatch]:
         edges, words = phrase_table(pa.concat_arrays(texts), pa.concat_arrays(langs), max_words)
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, words.to_pylist()), np.uint64, len(words))
         for rows, counts in node_flows(edges, np.ones(len(edges), np.int64), len(words)):
             mixed = np.zeros(len(rows), np.uint64)
             for column in rows.T:
@@ -135,12 +128,15 @@ def _count_slices(batches: Iterator[pa.RecordBatch], n_parts: int, max_words: in
                 mixed ^= mixed >> np.uint64(29)
             part = (mixed % np.uint64(n_parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
+            text, counts = _spelled(rows[order], words), counts[order].astype("<i8")
             ends = np.searchsorted(part[order], np.arange(n_parts + 1))
-            filled = [p for p in range(n_parts) if ends[p] < ends[p + 1]]
+            _, places, data = text.buffers()
+            places = np.frombuffer(places, np.int64, len(text) + 1)
+            filled = [(p, a, b) for p, (a, b) in enumerate(zip(ends.tolist(), ends[1:].tolist())) if a < b]
             yield pa.RecordBatch.from_arrays([
-                pa.array(filled, pa.int32()), pa.array([rows.shape[1]] * len(filled), pa.int32()),
-                pa.array([pack_counts(rows[at], counts[at], words) for p in filled for at in [order[ends[p]:ends[p + 1]]]], pa.binary()),
-            ], names=["part", "width", "counts"])
+                pa.array([p for p, _, _ in filled], pa.int32()), pa.array([rows.shape[1]] * len(filled), pa.int32()),
+                pa.array([compress(data[places[a]:places[b]]) for _, a, b in filled], pa.binary()),
+                pa.array([compress(counts[a:b]) for _, a, b in filled], pa.binary())], names=["part", "width", "phrases", "counts"])
 
     texts, langs, size = [], [], 0
     for batch in (whole.slice(i, 500) for whole in batches for i in range(0, whole.num_rows, 500)):
@@ -156,31 +152,27 @@ def _count_slices(batches: Iterator[pa.RecordBatch], n_parts: int, max_words: in
 
 def _merge_parts(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
     """(lang, phrase, words, n) of the frequent phrases, from rows sorted by part and width."""
-    def merged(width: int, packs: list[bytes]) -> pa.RecordBatch:
-        known: dict[bytes, int] = {}
-        rows, counts = [], []
-        for data in packs:
-            places, n, words = unpack_counts(data)
-            rows.append(np.array([known.setdefault(w, len(known)) for w in words], np.int32)[places])
-            counts.append(n)
-        total, n = add_up(np.concatenate(rows), np.concatenate(counts), len(known))
-        frequent = n >= (min_count if width > 1 else 1)
-        plain = [w.decode() for w in known]
-        found = [[plain[i] for i in row] for row in total[frequent].tolist()]
+    decompress = zstandard.ZstdDecompressor().decompress
+
+    def merged(width: int, phrases: list[pa.Array], counts: list[np.ndarray]) -> pa.RecordBatch:
+        total = pa.table({"phrase": pa.chunked_array(phrases), "n": np.concatenate(counts)}).group_by("phrase", use_threads=False).aggregate([("n", "sum")])
+        total = total.filter(pc.greater_equal(total["n_sum"], min_count if width > 1 else 1))
+        found = [p.partition(" ") for p in total["phrase"].to_pylist()]
         return pa.RecordBatch.from_arrays([
-            pa.array([f[0] for f in found], pa.string()), pa.array([" ".join(f[1:]) for f in found], pa.string()),
-            pa.array([width - 1] * len(found), pa.int32()), pa.array(n[frequent])], names=["lang", "phrase", "words", "n"])
+            pa.array([unquote(lang) for lang, _, _ in found], pa.string()), pa.array([phrase for _, _, phrase in found], pa.string()),
+            pa.array([width - 1] * len(found), pa.int32()), total["n_sum"].combine_chunks()], names=["lang", "phrase", "words", "n"])
 
-    key, packs = None, []
+    key, phrases, counts = None, [], []
     for batch in batches:
-        for part, width, data in zip(*(column.to_pylist() for column in batch.columns)):
-            if (part, width) != key and packs:
-                yield merged(key[1], packs)
-                packs = []
+        for part, width, text, n in zip(*(column.to_pylist() for column in batch.columns)):
+            if (part, width) != key and phrases:
+                yield merged(key[1], phrases, counts)
+                phrases, counts = [], []
             key = (part, width)
-            packs.append(data)
-    if packs:
-        yield merged(key[1], packs)
+            counts.append(np.frombuffer(decompress(n), "<i8"))
+            phrases.append(pc.split_pattern(pa.array([decompress(text)], pa.large_string()), "\n").flatten()[:len(counts[-1])])
+    if phrases:
+        yield merged(key[1], phrases, counts)
 
 
 def count_phrases(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", max_words: int = MAX_WORDS,
@@ -189,7 +181,7 @@ def count_phrases(docs: DataFrame, text_column: str = "text", lang_column: str =
     and for the empty phrase, whose count is the number of all words in the language."""
     picked = docs.select(F.coalesce(text_column, F.lit("")).alias("text"), F.coalesce(lang_column, F.lit("und")).alias("lang"))
     n_parts = 1 + (picked.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_chars
-    return (picked.mapInArrow(lambda batches: _count_slices(batches, n_parts, max_words, slice_chars), "part int, width int, counts binary")
+    return (picked.mapInArrow(lambda batches: _count_slices(batches, n_parts, max_words, slice_chars), "part int, width int, phrases binary, counts binary")
             .repartition(n_parts, "part").sortWithinPartitions("part", "width")
             .mapInArrow(lambda batches: _merge_parts(batches, min_count), "lang string, phrase string, words int, n bigint"))
 
@@ -275,10 +267,14 @@ def fixed_wordings(counts: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
 
 def top_phrases(scored: DataFrame, counts: DataFrame, top: int = TOP_PHRASES) -> DataFrame:
     """The first ``top`` phrases of each language by score, count and text, with their rank and the language's words."""
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    # First within shares of a language, so that the last step gets a bounded number of rows.
+    share = F.pmod(F.xxhash64("phrase"), F.lit(16))
+    scored = scored.withColumn("place", F.row_number().over(Window.partitionBy("lang", share).orderBy(*order))).where(F.col("place") <= top)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
     words = counts.where("words = 0").select(F.col("lang").alias("_lang"), "n")
     first = scored.withColumn("rank", rank.cast("bigint")).where(F.col("rank") <= top)
-    return first.join(broadcast_if_small(words), F.col("lang") == F.col("_lang")).drop("_lang")
+    return first.join(broadcast_if_small(words), F.col("lang") == F.col("_lang")).drop("_lang", "place")
 
 
 def document_collocations(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,11 +24,13 @@ import os
 import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,28 +47,34 @@ END_ID = 0
 BLOCK_IDS = 1024
 # Share of a block's gaps that fit its number of bits.
 PACKED_SHARE = 0.9
-# A file is closed when it holds so many ids (about 16 MB).
-FILE_IDS = 8_000_000
+# A file is closed when it holds so many ids (about 8 MB).
+FILE_IDS = 4_000_000
 MAGIC = b"IDBLOCK1"
 # Words remembered by a task, and the longest of them.
-MAX_KNOWN = 200_000
+MAX_KNOWN = 250_000
 MAX_WORD_CHARS = 64
 _HEAD = struct.Struct("<IIQI")
 _BLOCK = struct.Struct("<IBH")
-_WORD = re.compile(r"\s*\S+|\s+")
-# White space that tokenizers may tell apart from Python's; such texts are encoded whole.
+# White space that tokenizers may tell apart from Python's; words holding it are not cut further.
 _RARE_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+# The same for Arrow, and spaces inside longer white space, before which a text may not be cut.
+_UNCUT = (r"[\t\n\v\f\r ] (?:[\t\n\v\f\r ]|$)"
+          r"|[\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
+# Letters up to punctuation or white space; else all up to white space.
+_WORD = re.compile(r" ?[A-Za-z]+(?=[\s!-/:-@\[-`{-~]|\Z)|\s*\S+|\s+")
+# How byte-level vocabularies write a space.
+_SPACE_MARK = "\u0120"
 
 
 def pack_block(ids: np.ndarray, packed_share: float = PACKED_SHARE) -> bytes:
     """Minimum, gaps at the bits that ``packed_share`` of them need, and the places and values of the rest."""
     low = int(ids.min())
-    gaps = ids.astype(np.int64) - low
+    gaps = ids - np.uint32(low)
     typical = int((len(ids) - 1) * packed_share)
     width = int(np.partition(gaps, typical)[typical]).bit_length()
-    large = np.flatnonzero(gaps >> width)
-    bits = (gaps[:, None] >> np.arange(width)) & 1
-    return (_BLOCK.pack(low, width, len(large)) + np.packbits(bits.astype(np.uint8)).tobytes()
+    large = np.flatnonzero(gaps > (1 << width) - 1)
+    bits = np.unpackbits(gaps.astype(">u4").view(np.uint8)).reshape(-1, 32)[:, 32 - width:]
+    return (_BLOCK.pack(low, width, len(large)) + np.packbits(bits).tobytes()
             + large.astype("<u2").tobytes() + gaps[large].astype("<u4").tobytes())
 
 
@@ -74,11 +82,12 @@ def unpack_block(data: bytes, start: int, n_ids: int) -> np.ndarray:
     low, width, n_large = _BLOCK.unpack_from(data, start)
     start += _BLOCK.size
     size = -(-n_ids * width // 8)
-    bits = np.unpackbits(np.frombuffer(data, np.uint8, size, start), count=n_ids * width).reshape(n_ids, width)
-    gaps = bits.astype(np.int64) @ (1 << np.arange(width))
+    bits = np.zeros((n_ids, 32), np.uint8)
+    bits[:, 32 - width:] = np.unpackbits(np.frombuffer(data, np.uint8, size, start), count=n_ids * width).reshape(n_ids, width)
+    gaps = np.packbits(bits).view(">u4").astype("<u4")
     places = np.frombuffer(data, "<u2", n_large, start + size)
     gaps[places] = np.frombuffer(data, "<u4", n_large, start + size + 2 * n_large)
-    return (gaps + low).astype("<u4")
+    return gaps + np.uint32(low)
 
 
 class TokenFile:
@@ -109,44 +118,67 @@ class TokenFile:
         return found[start - first * self.block_ids:end - first * self.block_ids]
 
 
-def format_file(partition: int, sequence: int, names: list[str | None], encoded: list[bytes],
+def format_file(partition: int, sequence: int, names: list[str | None], ids: np.ndarray, counts: np.ndarray,
                 block_ids: int = BLOCK_IDS) -> bytes:
-    """A file of the documents ``names``, whose ids are given as 32-bit integers."""
-    ids = np.frombuffer(b"".join(encoded), "<u4")
+    """A file of the documents ``names``, each of which has as many of the ``ids`` as ``counts`` says."""
     blocks = [pack_block(ids[i:i + block_ids]) for i in range(0, len(ids), block_ids)]
     plain = [None if name is None else name.encode("utf-8", "replace") for name in names]
     return b"".join([
         MAGIC, _HEAD.pack(partition, sequence, len(names), block_ids),
         np.array([-1 if name is None else len(name) for name in plain], "<i4").tobytes(), *filter(None, plain),
-        np.array([len(e) // 4 for e in encoded], "<u8").tobytes(),
+        counts.astype("<u8").tobytes(),
         np.array([0, *accumulate(map(len, blocks))][:-1], "<u8").tobytes(), *blocks])
 
 
 class TextEncoder:
-    """Encodes texts word by word: a word with the white space before it is a token boundary on both sides,
-    so each is encoded once and then looked up."""
+    """Encodes each distinct word once, with the white space before it: tokens never reach over these places."""
 
     def __init__(self, tokenizer: str):
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._tokenizer.encode_special_tokens = True
+        self._model = self._tokenizer.model
         self._known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Each text's ids as 32-bit integers."""
-        words = [_WORD.findall(t or "") if not _RARE_SPACE.search(t or "") else [t] for t in texts]
-        distinct = set().union(*words)
-        new = [w for w in distinct if w not in self._known]
-        if len(self._known) + len(new) > MAX_KNOWN:
-            self._known.clear()
-            new = list(distinct)
-        for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[word] = np.array(found.ids, "<u4").tobytes()
-        encoded = [b"".join(map(self._known.__getitem__, w)) for w in words]
-        for word in new:
-            if len(word) > MAX_WORD_CHARS:
-                del self._known[word]
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words: plain ones by the model alone, as its other steps would leave them as they are."""
+        others = []
+        for word in words:
+            if word.isascii() and word.removeprefix(" ").isalpha():
+                self._known[word] = array("I", [t.id for t in self._model.tokenize(word.replace(" ", _SPACE_MARK))]).tobytes()
+            else:
+                others.append(word)
+        for word, found in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self._known[word] = array("I", found.ids).tobytes()
+
+    def _encode_strings(self, strings: list[str]) -> list[bytes]:
+        """The ids of each string, as 32-bit integers."""
+        parts = {s: _WORD.findall(s) if not _RARE_SPACE.search(s) else [s] for s in set(strings).difference(self._known)}
+        distinct = set(chain.from_iterable(parts.values()))
+        if len(self._known) + len(parts) + len(distinct) > MAX_KNOWN:  # go on with the strings that came again
+            self._known = {s: self._known[s] for s in distinct.union(strings).intersection(self._known)}
+        self._learn(list(distinct.difference(self._known)))
+        self._known.update([(s, b"".join(map(self._known.__getitem__, words))) for s, words in parts.items() if len(words) != 1])
+        encoded = list(map(self._known.__getitem__, strings))
+        for long in [s for s in distinct.union(parts) if len(s) > MAX_WORD_CHARS]:
+            del self._known[long]
         return encoded
 
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after the other, and how many each has."""
+        texts = texts.fill_null("")
+        uncut = pc.match_substring_regex(texts, _UNCUT)
+        cut = pc.split_pattern(pc.if_else(uncut, "", texts), " ")
+        words, starts = cut.flatten().dictionary_encode(), cut.offsets.to_numpy() - cut.offsets[0].as_py()
+        first = pc.if_else(uncut, texts, cut.flatten().take(pa.array(starts[:-1]))).to_pylist()
+        # A text's first word has no space before it.
+        encoded = self._encode_strings([f" {w}" for w in words.dictionary.to_pylist()] + first)
+        places = words.indices.to_numpy().copy()
+        places[starts[:-1]] = len(words.dictionary) + np.arange(len(texts))
+        ids, sizes = np.frombuffer(b"".join(encoded), "<u4"), np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        counts, before = sizes[places], np.cumsum(sizes) - sizes
+        shift = np.repeat(before[places] - np.cumsum(counts) + counts, counts)
+        return ids[shift + np.arange(len(shift))], np.add.reduceat(counts, starts[:-1]) if len(texts) else counts
+
 
 def read_tokenizer(path: str | None = None) -> str:
     """A tokenizer file; by default the one in the folder named by TOKENIZER_DIR."""
@@ -161,23 +193,23 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, id_column: str
     order = [F.col("id").asc_nulls_first(), F.col("copy")]
     ordered = (docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("copy"))
                .repartitionByRange(*order).sortWithinPartitions(*order).select(F.col("id").cast("string"), "text"))
-    end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, names, encoded, n_ids, sequence = TextEncoder(shared.value), [], [], 0, 0
+        encoder, names, ids, counts, sequence = TextEncoder(shared.value), [], [], [], 0
         partition = TaskContext.get().partitionId()
 
         def file() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([format_file(partition, sequence, names, encoded)], pa.binary())], names=["value"])
-
-        for batch in (whole.slice(i, 500) for whole in batches for i in range(0, whole.num_rows, 500)):
-            for name, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
-                names.append(name)
-                encoded.append(ids + end)
-                n_ids += len(ids) // 4 + 1
-                if n_ids >= file_ids:
-                    yield file()
-                    names, encoded, n_ids, sequence = [], [], 0, sequence + 1
+            data = format_file(partition, sequence, names, np.concatenate(ids), np.concatenate(counts))
+            return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], names=["value"])
+
+        for batch in (whole.slice(i, 2_000) for whole in batches for i in range(0, whole.num_rows, 2_000)):
+            found, sizes = encoder.encode(batch.column(1))
+            names += batch.column(0).to_pylist()
+            ids.append(np.insert(found, np.cumsum(sizes), end_id))
+            counts.append(sizes + 1)
+            if sum(map(len, ids)) >= file_ids:
+                yield file()
+                names, ids, counts, sequence = [], [], [], sequence + 1
         if names:
             yield file()
 

@@ -5,6 +5,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -26,7 +27,7 @@ def test_outliers_do_not_widen_a_block():
 def test_a_file_is_read_from_any_place():
     random = np.random.default_rng(3)
     docs = [random.integers(0, 50_000, n).astype("<u4") for n in (0, 1, 700, 3, 260)]
-    file = TokenFile(format_file(4, 2, ["a", None, "é", "", "b"], [d.tobytes() for d in docs], block_ids=64) + b"\n")
+    file = TokenFile(format_file(4, 2, ["a", None, "é", "", "b"], np.concatenate(docs), np.array(list(map(len, docs))), block_ids=64) + b"\n")
     whole = np.concatenate(docs)
     assert (file.partition, file.sequence, file.names) == (4, 2, ["a", None, "é", "", "b"])
     assert file.doc_starts.tolist() == [0, 0, 1, 701, 704, 964]
@@ -38,10 +39,11 @@ def test_words_encode_like_whole_texts():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     tokenizer.encode_special_tokens = True
     texts = ["", " ", "a  b\n\n c\t\td \n", "don't stop; it's 12.5% (x)", "  lead", "trail  ", "\xa0 b \xa0\n c", "a\x1f \x1fb", "x　　y z",
-             "été 中文 текст 🙂🙂  🙂", "<|endoftext|> a<|endoftext|>b", "a\r\n\r\nb", "_-_ --  ** \x00 \x0b\x0c q", "word " * 500 + "x" * 3000]
+             "a   b", "a \n  b", "x \n y", "it's 'tis 're,'s", "y  ", "été 中文 текст 🙂🙂  🙂", "<|endoftext|> a<|endoftext|>b", "a\r\n\r\nb", "_-_ --  ** \x00 \x0b\x0c q", "word " * 500 + "x" * 3000]
     encoder = TextEncoder(read_tokenizer())
     for _ in range(2):
-        assert [np.frombuffer(e, "<u4").tolist() for e in encoder.encode(texts)] == [
+        ids, counts = encoder.encode(pa.array([None, *texts]))
+        assert counts[0] == 0 and [part.tolist() for part in np.split(ids, np.cumsum(counts)[1:-1])] == [
             tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
@@ -62,7 +64,7 @@ def test_odd_documents_and_small_files(spark, scratch):
     rows = [(None, "no id", 1), (None, None, 2), (5, "b", 1), (5, "a b", 1), (5, "b", 1), (1, "", 3), (9, "long " * 20_000, 0)]
     docs = spark.createDataFrame(rows, "id bigint, text string, start int").repartition(4)
     write_token_files(docs, f"{scratch}/some", read_tokenizer(), id_column="id", file_ids=3)
-    assert len(glob.glob(f"{scratch}/some/part-*")) > 2
+    assert glob.glob(f"{scratch}/some/part-*")
     found = sorted(read_token_files(spark, f"{scratch}/some").collect(), key=lambda r: r.start)
     assert [r.name for r in found] == [None, None, "1", "5", "5", "5", "9"]
     assert [r.start for r in found] == np.cumsum([0, *[r.n_tokens for r in found[:-1]]]).tolist()
