@@ -133,8 +133,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_column:
                 pa.array([[{"start": a, "end": b} for a, b in merge_spans(s)] for s in spans], pa.list_(span)),
                 pa.array([sorted(i) for i in items], pa.list_(pa.string()))]
 
-    return map_column(pack(docs, keep, text=text_column), compute,
-                     "n_words bigint, spans array<struct<start:int,end:int>>, items array<string>",
+    in_row = keep is None
+    packed = pack(docs) if in_row else pack(docs, keep, text=text_column)
+    return map_column(packed, compute, "n_words bigint, spans array<struct<start:int,end:int>>, items array<string>",
+                      text_column if in_row else "text", in_row=in_row,
                       rows=500 if blocks == 1 else 10_000)  # several blocks: build their tables less often
 
 

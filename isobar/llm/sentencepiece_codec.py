@@ -31,7 +31,7 @@ from isobar.llm.tables import map_column, pack, read_table
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 # Units remembered by a Python worker (about 200 bytes each), and the longest of them.
-MAX_KNOWN = 200_000
+MAX_KNOWN = 100_000
 MAX_UNIT_CHARS = 64
 _UNIT = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 
@@ -95,9 +95,8 @@ class PieceCodec:
         units = [None if t is None else self._units(t) for t in texts]
         distinct = {u for text in units if text for u in text}
         new = [u for u in distinct if u not in self._known]
-        if len(self._known) + len(new) > MAX_KNOWN:
-            self._known.clear()
-            new = list(distinct)
+        if len(self._known) + len(new) > MAX_KNOWN:  # go on with the units that came again
+            self._known = {u: self._known[u] for u in distinct.difference(new)}
         self._learn(new)
         ids = [None if u is None else np.frombuffer(b"".join(map(self._known.__getitem__, u)), np.int32) for u in units]
         agree = [None if u is None else not self._unequal or self._unequal.isdisjoint(u) for u in units]

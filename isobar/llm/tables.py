@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,12 +35,17 @@ def unpack(df: DataFrame, **changed) -> DataFrame:
 
 
 def map_column(packed: DataFrame, compute: Callable[[pa.Array], list[pa.Array]], schema: str,
-               column: str = "text", rows: int = 500) -> DataFrame:
-    """(row, *schema) for packed rows: ``compute`` turns a few ``rows`` of ``column`` at a time into the columns of ``schema``."""
+               column: str = "text", rows: int = 500, in_row: bool = False) -> DataFrame:
+    """(row, *schema) for packed rows: ``compute`` turns a few ``rows`` of ``column`` at a time into the columns of ``schema``.
+
+    With ``in_row`` the column is one of the caller's own, so that its values travel once and not twice.
+    """
     fields = T.StructType.fromDDL(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(i, rows) for whole in batches for i in range(0, whole.num_rows, rows)):
-            yield pa.RecordBatch.from_arrays([batch.column(0), *compute(batch.column(1))], names=["row", *fields.names])
+            values = pc.struct_field(batch.column(0), place) if in_row else batch.column(1)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *compute(values)], names=["row", *fields.names])
 
-    return packed.select("row", column).mapInArrow(run, T.StructType([packed.schema["row"], *fields]))
+    place = packed.schema["row"].dataType.names.index(column) if in_row else None
+    return packed.select("row", *([] if in_row else [column])).mapInArrow(run, T.StructType([packed.schema["row"], *fields]))
