@@ -38,3 +38,8 @@ def point_longitude(point: Column | str) -> Column:
 def point_latitude(point: Column | str) -> Column:
     """Latitude (second number) of a WKT point; NULL when unreadable."""
     return _part(point, 2)
+
+
+def sector_code(pc_sect: Column | str) -> Column:
+    """A postcode sector in upper case without white space, so that its spellings are one; NULL for NULL."""
+    return F.upper(F.regexp_replace(_col(pc_sect), r"(?U)\s+", ""))

@@ -17,7 +17,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from isobar import streaming
-from isobar.plans import approx, clusters, forecasts, quality, reports, skill, three_hourly as th
+from isobar.plans import approx, clusters, forecasts, planning, quality, reports, skill, spatial, three_hourly as th
 from isobar.plans.dashboard import publish_dashboard
 from isobar.plans.incremental import IncrementalStar, issue_month_batches
 from isobar.plans import star as star_plans
@@ -283,6 +283,12 @@ def star_integrity_check(spark, source_dir):
     return quality.star_integrity_check(star)
 
 
+def stale_forecast_periods(spark, source_dir):
+    """Periods of 48 hours or more in which a sector got no new issue from a feed."""
+    return quality.stale_forecast_periods({name: read(spark, source_dir) for name, read in
+                                           (("daily", daily), ("hourly", hourly), ("three_hourly", three_hourly))})
+
+
 def forecast_convergence(spark, source_dir):
     """Per lead day, the gap between each daily issue and the final issue."""
     return skill.forecast_convergence(daily(spark, source_dir))
@@ -293,6 +299,23 @@ def hourly_forecast_convergence(spark, source_dir):
     return skill.hourly_forecast_convergence(hourly(spark, source_dir))
 
 
+# -- planning ahead ------------------------------------------------------------------
+
+def warning_reliability(spark, source_dir):
+    """How often fog, wind and freeze-thaw warnings known days ahead were confirmed, withdrawn or missing."""
+    return planning.warning_reliability(daily(spark, source_dir))
+
+
+def open_ground_season(spark, source_dir):
+    """Per sector and year, the season between the last spring and the first autumn frost."""
+    return planning.open_ground_season(daily(spark, source_dir))
+
+
+def neighbour_sector_correlation(spark, source_dir):
+    """How closely each sector's day-to-day temperature changes follow those of its five nearest sectors."""
+    return spatial.neighbour_sector_correlation(daily(spark, source_dir))
+
+
 # -- approximate statistics ----------------------------------------------------------
 
 def approx_sectors_per_day(spark, source_dir):

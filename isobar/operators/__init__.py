@@ -4,11 +4,13 @@ from isobar.operators.keys import composite_id, dense_keys
 from isobar.operators.latest import (
     latest_per_key,
     newest_first,
+    newest_issue_flag,
     newest_row_struct,
     newest_rows_tied,
 )
 from isobar.operators.lineage import cut_lineage
 from isobar.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
+from isobar.operators.nearest import great_circle_km, nearest_points
 from isobar.operators.sequence import consecutive_date_runs, next_in_order, previous_value
 
 __all__ = [
@@ -18,8 +20,11 @@ __all__ = [
     "consecutive_date_runs",
     "cut_lineage",
     "dense_keys",
+    "great_circle_km",
     "latest_per_key",
+    "nearest_points",
     "newest_first",
+    "newest_issue_flag",
     "newest_row_struct",
     "newest_rows_tied",
     "next_in_order",

@@ -17,6 +17,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from isobar.functions.calendar import wall_clock_micros
+
+# Later than any time a timestamp can hold, in microseconds.
+_MISSING_ISSUE = 1 << 61
+
 
 def newest_first(version: str) -> Column:
     """Sort order for "newest first" where a NULL version is the newest."""
@@ -61,3 +66,14 @@ def newest_row_struct(df: DataFrame, keys: Sequence[str], version: str) -> Colum
     rest = [c for c in df.columns if c not in set(keys)]
     return F.max(F.struct(F.col(version).isNull().alias("_version_missing"),
                           *[F.col(c) for c in [version] + [c for c in rest if c != version]]))
+
+
+def newest_issue_flag(condition: Column, version: str | Column = "issued_at", until: Column | None = None) -> Column:
+    """An aggregate: whether ``condition`` holds for any of the rows with the newest ``version``; NULL without rows.
+
+    A NULL version is the newest. With ``until`` only rows up to that time count, and none without a version. Time and
+    condition are packed in one number, so the aggregate combines before the shuffle and needs no sort.
+    """
+    time = F.col(version) if isinstance(version, str) else version
+    packed = F.coalesce(wall_clock_micros(time), F.lit(_MISSING_ISSUE)) * 2 + F.coalesce(condition, F.lit(False)).cast("bigint")
+    return (F.max(packed if until is None else F.when(time <= until, packed)) % 2) != 0

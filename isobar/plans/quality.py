@@ -8,11 +8,14 @@ moved between issues, and whether a written star is internally consistent.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from isobar.functions.geo import valid_point
+from isobar.functions.calendar import wall_clock_micros
+from isobar.functions.geo import sector_code, valid_point
 from isobar.operators.latest import newest_rows_tied
 from isobar.operators.sequence import next_in_order
 from isobar.plans.forecasts import latest_daily, latest_hourly
@@ -290,3 +293,32 @@ def assert_star_integrity(star: Star) -> None:
            if r.violations]
     if bad:
         raise AssertionError(f"star integrity checks failed: {bad}")
+
+
+# -- broken deliveries -------------------------------------------------------------
+
+STALE_HOURS = 48
+
+
+def stale_forecast_periods(feeds: dict[str, DataFrame], hours: int = STALE_HOURS) -> DataFrame:
+    """Periods of at least ``hours`` in which a sector got no new issue from a feed.
+
+    ``feeds`` maps a feed's name to its rows. A sector whose newest issue lies that far before the newest of the whole
+    feed is still waiting: its period has no ``next_issue`` and runs to the feed's newest.
+
+    With ``hours`` of two days or more, a day without any issue lies in every such period. So only the first and last
+    issue of a sector's day matter: they combine before the shuffle, and a sector that issues many times an hour
+    has no more rows to put in order than the calendar has days.
+    """
+    if hours < 48:
+        raise ValueError("periods shorter than 48 hours may hold no whole day without an issue")
+    issues = reduce(DataFrame.unionByName, [
+        df.select(F.lit(name).alias("feed"), sector_code("pc_sect").alias("sector"), "issued_at") for name, df in feeds.items()])
+    issues = issues.where("sector IS NOT NULL AND issued_at IS NOT NULL")
+    newest = issues.groupBy(F.col("feed").alias("of")).agg(F.max("issued_at").alias("feed_newest"))
+    days = issues.groupBy("feed", "sector", F.to_date("issued_at").alias("day")).agg(F.min("issued_at").alias("first"), F.max("issued_at").alias("last_issue"))
+    following = F.lead("first").over(Window.partitionBy("feed", "sector").orderBy("day"))
+    until = wall_clock_micros(F.coalesce("next_issue", "feed_newest"))
+    return (days.withColumn("next_issue", following).join(F.broadcast(newest), F.col("feed") == F.col("of"))  # a row per feed
+            .withColumn("gap_hours", (until - wall_clock_micros("last_issue")) / 3_600_000_000)
+            .where(F.col("gap_hours") >= hours).select("feed", "sector", "last_issue", "next_issue", "gap_hours"))
