@@ -29,6 +29,7 @@ COMPASS_SECTORS = [
     ("NW", 292.5, 337.5),
 ]
 UNKNOWN_DIRECTION = "Unknown"
+SQL_FUNCTIONS = ("get_wind_direction", "get_wind_category")
 
 # Speed bands: Light below 11; then (label, low, high) inclusive at both ends;
 # anything else is the fallback band.

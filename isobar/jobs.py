@@ -2,19 +2,20 @@
 
 ``source_dir`` is a folder holding the feeds as Parquet tables named
 daily_forecasts, hourly_forecasts and three_hourly_forecasts. Report jobs run
-over the star built from that folder: the first report of an application
-builds and publishes it (a full refresh) under the shared checkpoint folder,
-and later reports read the published tables, as a dashboard reads the
+over the star built from that folder: the first report builds and publishes it
+(a full refresh) under the shared checkpoint folder, and later reports, also of
+other applications, read the published tables, as a dashboard reads the
 warehouse after the nightly load. The star is rebuilt when the feed files
 change.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
-import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from isobar import streaming
 from isobar.plans import approx, clusters, forecasts, planning, quality, reports, skill, spatial, three_hourly as th
@@ -22,7 +23,7 @@ from isobar.plans.dashboard import publish_dashboard
 from isobar.plans.incremental import IncrementalStar, issue_month_batches
 from isobar.plans import star as star_plans
 from isobar.plans.star import Star, flatten_star
-from isobar.session import checkpoint_root, scratch_path
+from isobar.session import lasting_path, scratch_path
 from isobar.sources.feeds import feed_path, publish_staging, read_feed
 from isobar.sources.store import TableStore
 
@@ -30,9 +31,6 @@ from isobar.sources.store import TableStore
 LEAD_TIME_EXPECTED_HOURS = 72
 HEATING_BUDGET = 1_000_000.0
 
-_lock = threading.Lock()
-_stars: dict[tuple[str, str], tuple[str, Star]] = {}
-
 
 def daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_feed(spark, source_dir, "daily")
@@ -47,45 +45,44 @@ def three_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _fingerprint(spark: SparkSession, source_dir: str) -> str:
-    """Size and modification time of the feed files, to notice changed input."""
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    parts = []
+    """A digest of the names, sizes and times of the feed files, to notice changed input."""
+    jvm, files = spark._jvm, []
     for feed in ("daily", "hourly"):
         path = jvm.org.apache.hadoop.fs.Path(feed_path(source_dir, feed))
-        fs = path.getFileSystem(conf)
-        summary = fs.getContentSummary(path)
-        status = fs.getFileStatus(path)
-        parts.append(f"{feed}:{summary.getLength()}:{status.getModificationTime()}")
-    return "|".join(parts)
+        found = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+        while found.hasNext():
+            status = found.next()
+            files.append(f"{feed} {status.getPath().getName()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(files)).encode("utf-8")).hexdigest()
 
 
-def star_store(spark: SparkSession, source_dir: str) -> TableStore:
-    """The store holding stars built from ``source_dir`` in this application."""
-    digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return TableStore(spark, f"{checkpoint_root(spark).rstrip('/')}/isobar-star-{digest}")
+def star_store(spark: SparkSession, source_dir: str, place: str | None = None) -> TableStore:
+    """The store holding stars built from ``source_dir``, by default one that outlives the application."""
+    return TableStore(spark, place or lasting_path(spark, "star", source_dir))
 
 
-def refresh_star(spark: SparkSession, source_dir: str) -> Star:
+def refresh_star(spark: SparkSession, source_dir: str, place: str | None = None) -> Star:
     """Full refresh of the star from the feeds of ``source_dir``; returns the published star."""
-    store = star_store(spark, source_dir)
-    key = (spark.sparkContext.applicationId, source_dir)
-    fingerprint = _fingerprint(spark, source_dir)  # before the build: a feed that changes meanwhile makes it stale
-    star = star_plans.build_star(spark, daily(spark, source_dir), hourly(spark, source_dir), store)
-    with _lock:
-        _stars[key] = (fingerprint, Star.from_store(store, star.version))
-    return _stars[key][1]
-
-
-def current_star(spark: SparkSession, source_dir: str) -> Star:
-    """The newest star for ``source_dir``, built on first use or when the feeds changed."""
-    key = (spark.sparkContext.applicationId, source_dir)
-    fingerprint = _fingerprint(spark, source_dir)
-    with _lock:
-        cached = _stars.get(key)
-    if cached and cached[0] == fingerprint:
-        return cached[1]
-    return refresh_star(spark, source_dir)
+    feeds = _fingerprint(spark, source_dir)  # before the build: a feed that changes meanwhile makes it stale
+    return star_plans.build_star(spark, daily(spark, source_dir), hourly(spark, source_dir),
+                                 star_store(spark, source_dir, place), feeds=feeds)
+
+
+def current_star(spark: SparkSession, source_dir: str, place: str | None = None) -> Star:
+    """The stored star for ``source_dir``, built if there is none or the feeds have changed since."""
+    stored = star_plans.stored_star(star_store(spark, source_dir, place), _fingerprint(spark, source_dir))
+    return stored or refresh_star(spark, source_dir, place)
+
+
+def shared_star(spark, source_dir, place=None):
+    """Keep the star at ``place`` for other applications, and list what their SQL finds there.
+
+    Any application calls ``isobar.plans.star.open_star(spark, place)`` to have the five tables and both wind functions
+    by name. The star is loaded again only when a feed has changed.
+    """
+    store = star_store(spark, source_dir, place)
+    current_star(spark, source_dir, place)
+    return star_plans.offered_by_star(spark, store.root)
 
 
 # -- staging and newest forecasts ------------------------------------------------
@@ -376,6 +373,19 @@ def incremental_star_refresh(spark, source_dir):
     return flatten_star(target.star())
 
 
+def late_delivery_merge(spark, source_dir, start=dt.datetime(2026, 6, 24), end=dt.datetime(2026, 7, 1)):
+    """Merge the rows issued from ``start`` to before ``end`` into the star of all other rows; lists what changed.
+
+    The fact is stored by month, and only months with a changed forecast, mean or change are written again.
+    """
+    late = F.coalesce((F.col("issued_at") >= F.lit(start).cast("timestamp_ntz")) & (F.col("issued_at") < F.lit(end).cast("timestamp_ntz")), F.lit(False))
+    d, h = daily(spark, source_dir), hourly(spark, source_dir)
+    target = IncrementalStar(spark, scratch_path(spark, "late-delivery"), keep_stored_ties=True)
+    target.apply("stored", d.where(~late), h.where(~late))
+    target.apply("late", d.where(late), h.where(late))
+    return target.changes()
+
+
 # -- streaming -------------------------------------------------------------------------
 
 def streaming_latest_daily(spark, source_dir):

@@ -3,18 +3,14 @@
 ``dense_keys`` numbers the rows of a DataFrame ``start, start + 1, ...`` in a
 given sort order:
 
-1. the rows (typically distinct dimension members) are cached once, so the
-   source is scanned a single time; a cached partition lost with its
-   executor is recomputed as the same set of rows, and every later step
-   sorts them, so the keys do not change;
-2. their count decides the number of range partitions, at most
-   ``rows_per_partition`` rows each, so a task only ever numbers a bounded
-   slice;
-3. with one partition the position inside it is the key; with several, the
-   range-partitioned, sorted rows are checkpointed again (fixing partition
-   contents for the two passes that follow), rows are counted per partition,
-   and each row's key is its partition's offset plus its position in it.
-   Only one count per partition reaches the driver.
+1. the rows (typically distinct dimension members) are checkpointed, so the
+   source is scanned a single time;
+2. up to ``rows_per_partition`` rows are sorted in one task, and their
+   position is the key;
+3. more rows are range-partitioned, sorted and checkpointed again (fixing
+   partition contents for the two passes that follow), rows are counted per
+   partition, and each row's key is its partition's offset plus its position
+   in it. Only one count per partition reaches the driver.
 
 The result equals ``row_number() OVER (ORDER BY order)`` over the whole
 table (plus ``start - 1``), so a SQL statement can state the same keys.
@@ -39,15 +35,13 @@ def dense_keys(df: DataFrame, key_name: str, order: Sequence[Column],
                start: int = 1, rows_per_partition: int = DEFAULT_ROWS_PER_PARTITION,
                key_type: str = "int") -> DataFrame:
     """Add ``key_name`` numbering rows from ``start`` in ``order`` (rows should be distinct)."""
-    members = df.persist()
-    total = members.count()
-    parts = max(1, math.ceil(total / rows_per_partition))
-    ranged = members.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    members = cut_lineage(df)
+    parts = math.ceil(members.count() / rows_per_partition)
     position = F.monotonically_increasing_id()
-    ranged = cut_lineage(ranged)
-    members.unpersist()
-    if parts == 1:
-        return ranged.withColumn(key_name, (F.lit(start).cast("bigint") + position).cast(key_type))
+    if parts <= 1:
+        return (members.coalesce(1).sortWithinPartitions(*order)
+                       .withColumn(key_name, (F.lit(start).cast("bigint") + position).cast(key_type)))
+    ranged = cut_lineage(members.repartitionByRange(parts, *order).sortWithinPartitions(*order))
     positioned = ranged.select("*", F.spark_partition_id().alias("_key_part"),
                                position.alias("_key_mono"))
     counts = dict(

@@ -57,14 +57,23 @@ def daily_with_previous_avg(daily: DataFrame, hourly: DataFrame) -> DataFrame:
     0 on a sector's first row and NULL when the day has no mean. Sector texts
     join exactly; a NULL sector never matches an hourly mean.
     """
-    avgs = daily_avg_temperature(hourly).withColumnRenamed("pc_sect", "_avg_sect")
-    joined = latest_daily(daily).join(
+    return with_change(latest_daily(daily), daily_avg_temperature(hourly))
+
+
+def with_change(newest: DataFrame, means: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+    """Newest daily forecasts with ``daily_avg`` from ``means``, ``prev_avg`` and ``delta``.
+
+    The previous mean is that of the sector's row before, or comes from ``previous`` (pc_sect, previous_date,
+    prev_avg) when ``newest`` does not hold all rows of its sectors.
+    """
+    avgs = means.withColumnRenamed("pc_sect", "_avg_sect")
+    joined = newest.join(
         avgs,
         (F.col("pc_sect") == F.col("_avg_sect")) & (F.col("validity_date") == F.col("v_date")),
         "left",
     ).drop("_avg_sect", "v_date")
-    with_prev = previous_value(joined, "daily_avg", ["pc_sect"],
-                               [F.col("validity_date").asc()], "prev_avg")
+    with_prev = (previous_value(joined, "daily_avg", ["pc_sect"], [F.col("validity_date").asc()], "prev_avg") if previous is None
+                 else joined.join(previous, ["pc_sect", "previous_date"], "left"))
     delta = F.abs(F.col("daily_avg") - F.coalesce(F.col("prev_avg"), F.col("daily_avg")))
     return with_prev.withColumn("delta", strict_cast(delta, D62, "delta"))
 

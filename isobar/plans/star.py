@@ -16,8 +16,8 @@ Scale notes:
 * Dimensions are distinct members (partial aggregation), keyed by
   :func:`~isobar.operators.keys.dense_keys` without a single-task window.
 * Fact-to-dimension joins broadcast a dimension only after checking its row
-  count; fact ids are (location key, position in location), so no global
-  numbering pass over the fact is needed.
+  count; fact ids are (location key, date, position), so no global numbering
+  pass over the fact is needed.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from isobar.functions.calendar import date_key, key_to_date, season
 from isobar.functions.geo import point_latitude, point_longitude
-from isobar.functions.wind import register_sql_functions, wind_direction, wind_speed_category
+from isobar.functions.wind import SQL_FUNCTIONS, register_sql_functions, wind_direction, wind_speed_category
 from isobar.operators.keys import composite_id, dense_keys
 from isobar.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
 from isobar.plans.forecasts import daily_with_previous_avg
@@ -39,6 +39,8 @@ from isobar.sources.store import TableStore
 DIMENSIONS = ("dim_location", "dim_weather_type", "dim_date", "dim_wind_type")
 FACT = "fact_weather_forecast"
 TABLES = DIMENSIONS + (FACT,)
+# Fact rows that one location can have on one date (one for each pair of its weather codes' labels).
+MAX_ROWS_A_DAY = 1024
 
 
 # -- dimensions ----------------------------------------------------------------
@@ -192,15 +194,22 @@ class Star:
 # -- the fact ------------------------------------------------------------------
 
 def fact_weather_forecast(daily: DataFrame, hourly: DataFrame, dims: Star) -> DataFrame:
-    """Newest daily forecasts with hourly mean, change and keys into ``dims``.
+    """Newest daily forecasts with hourly mean, change and keys into ``dims``."""
+    return fact_rows(daily_with_previous_avg(daily, hourly), dims)
+
+
+def fact_rows(forecasts: DataFrame, dims: Star) -> DataFrame:
+    """The fact rows of newest daily forecasts that carry their hourly mean and its change.
 
     Location is joined on the exact postcode (rows with a NULL sector drop
     out; a postcode with k members yields k rows). Weather keys are left
     lookups by code (k labels give k rows; no member gives NULL). Wind keys
     come from classifying the raw bearing and speed. Bearings are stored
     rounded half away from zero; a value that overflows its column fails.
+    An id depends on the location, the date and the row's place among those
+    of that date alone, so any part of the fact can be built again.
     """
-    base = daily_with_previous_avg(daily, hourly).select(
+    base = forecasts.select(
         "*",
         wind_direction("wind_direction_approx_local_midday").alias("_dir_mid"),
         wind_speed_category("wind_speed_approx_local_midday").alias("_cat_mid"),
@@ -231,12 +240,11 @@ def fact_weather_forecast(daily: DataFrame, hourly: DataFrame, dims: Star) -> Da
             .join(wind_night, (F.col("_dir_night") == F.col("_wn_dir"))
                   & (F.col("_cat_night") == F.col("_wn_cat")), "left")
     )
-    # Position of the row within its location member; the window is keyed on
-    # the sector first, so it reuses the sector partitioning of the change step.
-    w = Window.partitionBy("pc_sect", "_loc_key").orderBy(
-        F.col("validity_date").asc(), F.col("_wt_mid").asc_nulls_last(),
-        F.col("_wt_night").asc_nulls_last())
-    positioned = joined.withColumn("_pos", F.row_number().over(w))
+    # The sector comes first in the window, so it reuses the sector partitioning of the change step.
+    w = Window.partitionBy("pc_sect", "_loc_key", "validity_date").orderBy(
+        F.col("_wt_mid").asc_nulls_last(), F.col("_wt_night").asc_nulls_last())
+    days = F.datediff("validity_date", F.lit("0001-01-01").cast("date"))
+    positioned = joined.withColumn("_pos", days.cast("bigint") * MAX_ROWS_A_DAY + F.row_number().over(w))
 
     def bearing(name: str):
         return strict_cast(F.round(F.col(name), 0), D30, name)
@@ -273,7 +281,7 @@ STAGING_VIEWS = {"daily": "staging_daily_weather", "hourly": "staging_hourly_wea
 
 
 def build_star(spark: SparkSession, daily: DataFrame, hourly: DataFrame,
-               store: TableStore, persist_staging: bool = False) -> Star:
+               store: TableStore, persist_staging: bool = False, feeds: str | None = None) -> Star:
     """Full refresh: stage, write the dimensions, write the fact, publish, drop staging.
 
     ``daily`` and ``hourly`` are staged feeds. They are exposed as the temporary
@@ -281,6 +289,7 @@ def build_star(spark: SparkSession, daily: DataFrame, hourly: DataFrame,
     the load and dropped afterwards. With ``persist_staging`` the daily feed is
     cached for its five reads; by default each read scans only the columns it
     needs. Readers of ``store`` see the new tables only once all are written.
+    ``feeds`` tells what state of the feeds was loaded; :func:`stored_star` finds the star by it.
     """
     daily.createOrReplaceTempView(STAGING_VIEWS["daily"])
     hourly.createOrReplaceTempView(STAGING_VIEWS["hourly"])
@@ -292,7 +301,7 @@ def build_star(spark: SparkSession, daily: DataFrame, hourly: DataFrame,
                    for name, build in DIMENSION_BUILDERS.items()}
         dims = Star(**written, fact_weather_forecast=None, version=version)
         fact = store.write(version, FACT, fact_weather_forecast(daily, hourly, dims))
-        store.commit(version, {"tables": list(TABLES)})
+        store.commit(version, {"tables": list(TABLES), "feeds": feeds})
     finally:
         for view in STAGING_VIEWS.values():
             spark.catalog.dropTempView(view)
@@ -301,6 +310,33 @@ def build_star(spark: SparkSession, daily: DataFrame, hourly: DataFrame,
     return Star(**written, fact_weather_forecast=fact, version=version)
 
 
+def stored_star(store: TableStore, feeds: str) -> Star | None:
+    """The newest complete star of ``store`` if it was loaded from that state of the feeds."""
+    version = store.latest_version()
+    return Star.from_store(store, version) if version and store.meta(version).get("feeds") == feeds else None
+
+
+def open_star(spark: SparkSession, place: str) -> Star:
+    """Offer the newest complete star kept at ``place`` to this session's SQL: five tables by name, and both wind functions.
+
+    All tables come from the same load. Nothing is loaded, and the feeds are not needed.
+    """
+    star = Star.from_store(TableStore(spark, place))
+    star.create_views(spark)
+    return star
+
+
+def offered_by_star(spark: SparkSession, place: str) -> DataFrame:
+    """What SQL finds in a session of its own after :func:`open_star`: (name, kind, rows), with NULL rows for functions."""
+    session = spark.newSession()
+    open_star(session, place)
+    tables = [r.viewName.lower() for r in session.sql("SHOW VIEWS").collect()]
+    functions = [r.function.lower().split(".")[-1] for r in session.sql("SHOW USER FUNCTIONS").collect()]
+    rows = [(name, "table", session.table(name).count()) for name in tables if name in TABLES]
+    return spark.createDataFrame(rows + [(name, "function", None) for name in functions if name in SQL_FUNCTIONS],
+                                 "name string, kind string, rows bigint")
+
+
 def flatten_star(star: Star) -> DataFrame:
     """Fact rows with every key replaced by the member it points to (NULL key: NULL members)."""
     loc = star.dim("dim_location").select(

@@ -10,6 +10,7 @@ process, a new temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -70,3 +71,13 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new folder name under the shared checkpoint folder for one run."""
     return f"{checkpoint_root(spark).rstrip('/')}/isobar-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_path(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder where a job keeps its tables for one source, the same in every application.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names. Without that setting it lasts as long as the application.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{root.rstrip('/')}/isobar-{purpose}-{digest}"
