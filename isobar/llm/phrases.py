@@ -42,8 +42,10 @@ MIN_COUNT = 10
 MAX_INSIDE_PERCENT = 50
 TOP_PHRASES = 2_000
 # Characters that a task counts at once, and characters whose phrases make one part.
-SLICE_CHARS = 8_000_000
-PART_CHARS = 16_000_000
+SLICE_CHARS = 4_000_000
+PART_CHARS = 8_000_000
+# Phrases broadcast at most, about 20 MB; larger tables are joined by a shuffle.
+MAX_BROADCAST_PHRASES = 100_000
 # A-Z become lower case, a tab a space, and every character that ends a piece a line feed.
 _TRANSLATE = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
 
@@ -196,7 +198,7 @@ def last_words(phrase: str | Column, count: int) -> Column:
 
 def _lookup(rows: DataFrame, table: DataFrame, n_table: int, phrase: Column, name: str) -> DataFrame:
     """``rows`` with the count of ``phrase`` as ``name``."""
-    found = broadcast_if_small(table.select(F.col("lang").alias("_lang"), F.col("phrase").alias("_phrase"), F.col("n").alias(name)), n_table)
+    found = broadcast_if_small(table.select(F.col("lang").alias("_lang"), F.col("phrase").alias("_phrase"), F.col("n").alias(name)), n_table, MAX_BROADCAST_PHRASES)
     return rows.join(found, (F.col("lang") == F.col("_lang")) & (phrase == F.col("_phrase"))).drop("_lang", "_phrase")
 
 
@@ -256,12 +258,12 @@ def fixed_wordings(counts: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
     reach, before = 1, None
     while total != before and reach <= n_edges:
         ahead = paths.select("lang", F.col("phrase").alias("start"), F.col("start").alias("next"), F.col("steps").alias("more"))
-        paths = cut_lineage(paths.join(broadcast_if_small(ahead, n_edges), ["lang", "start"]).select(
+        paths = cut_lineage(paths.join(broadcast_if_small(ahead, n_edges, MAX_BROADCAST_PHRASES), ["lang", "start"]).select(
             "lang", "phrase", F.col("next").alias("start"), (F.col("steps") + F.col("more")).alias("steps")))
         reach, before, total = 2 * reach, total, paths.agg(F.sum("steps")).first()[0]
     open_paths = paths.where(F.col("steps") < n_edges)
     lengths = open_paths.groupBy("lang", "start").agg((F.max("steps") + max_words).alias("path_words"))
-    found = open_paths.join(broadcast_if_small(lengths), ["lang", "start"]).select("lang", "phrase", F.col("start").alias("path_start"), "path_words")
+    found = open_paths.join(broadcast_if_small(lengths, max_rows=MAX_BROADCAST_PHRASES), ["lang", "start"]).select("lang", "phrase", F.col("start").alias("path_start"), "path_words")
     return edges.join(found, ["lang", "phrase"], "left")
 
 

@@ -47,11 +47,11 @@ END_ID = 0
 BLOCK_IDS = 1024
 # Share of a block's gaps that fit its number of bits.
 PACKED_SHARE = 0.9
-# A file is closed when it holds so many ids (about 8 MB).
-FILE_IDS = 4_000_000
+# A file is closed when it holds so many ids (about 4 MB).
+FILE_IDS = 2_000_000
 MAGIC = b"IDBLOCK1"
 # Words remembered by a task, and the longest of them.
-MAX_KNOWN = 250_000
+MAX_KNOWN = 100_000
 MAX_WORD_CHARS = 64
 _HEAD = struct.Struct("<IIQI")
 _BLOCK = struct.Struct("<IBH")
@@ -202,7 +202,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, id_column: str
             data = format_file(partition, sequence, names, np.concatenate(ids), np.concatenate(counts))
             return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], names=["value"])
 
-        for batch in (whole.slice(i, 2_000) for whole in batches for i in range(0, whole.num_rows, 2_000)):
+        for batch in (whole.slice(i, 500) for whole in batches for i in range(0, whole.num_rows, 500)):
             found, sizes = encoder.encode(batch.column(1))
             names += batch.column(0).to_pylist()
             ids.append(np.insert(found, np.cumsum(sizes), end_id))
