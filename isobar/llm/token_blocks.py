@@ -51,7 +51,7 @@ PACKED_SHARE = 0.9
 FILE_IDS = 2_000_000
 MAGIC = b"IDBLOCK1"
 # Words remembered by a task, and the longest of them.
-MAX_KNOWN = 100_000
+MAX_KNOWN = 60_000
 MAX_WORD_CHARS = 64
 _HEAD = struct.Struct("<IIQI")
 _BLOCK = struct.Struct("<IBH")
@@ -202,7 +202,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, id_column: str
             data = format_file(partition, sequence, names, np.concatenate(ids), np.concatenate(counts))
             return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], names=["value"])
 
-        for batch in (whole.slice(i, 500) for whole in batches for i in range(0, whole.num_rows, 500)):
+        for batch in (whole.slice(i, 250) for whole in batches for i in range(0, whole.num_rows, 250)):
             found, sizes = encoder.encode(batch.column(1))
             names += batch.column(0).to_pylist()
             ids.append(np.insert(found, np.cumsum(sizes), end_id))

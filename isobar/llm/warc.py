@@ -126,7 +126,7 @@ def _record(data: bytes, start: int) -> Found:
     if not re.fullmatch(r"\d+", fields.get("content-length", "")):
         raise Damaged("no length")
     length = int(fields["content-length"])
-    while zipped and len(text) < body + length:
+    while zipped and len(text) < body + length + 4:  # the line ends that close a record may begin the next member
         more, end = _member(data, end)
         if _VERSION.match(more):
             raise Damaged("record is cut off")
