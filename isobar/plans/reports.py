@@ -111,7 +111,7 @@ def outdoor_work_days(star: Star, patterns: Sequence[str] = OUTDOOR_PATTERNS,
     return (f.filter(matches & (F.col("wind_speed_category") == wind))
              .select("postcode", "date", "avg_temperature_day", "wind_speed_category",
                      "weather_description")
-             .orderBy(F.col("date").asc_nulls_last()))
+             .orderBy(F.col("date").asc_nulls_last(), F.col("postcode").asc_nulls_last()))
 
 
 def weather_volatility(star: Star, min_days: int = VOLATILITY_MIN_DAYS) -> DataFrame:
@@ -175,7 +175,7 @@ def temperature_shocks(star: Star, threshold: float = SHOCK_THRESHOLD) -> DataFr
     f = star.fact.filter(F.col("past_day_temperature_delta") > F.lit(threshold).cast(D62)).select(
         "dim_location_key", "dim_date_key", "avg_temperature_day", "past_day_temperature_delta")
     f = with_date(with_location(f, star), star)
-    return (f.orderBy(F.col("date").asc_nulls_last())
+    return (f.orderBy(F.col("date").asc_nulls_last(), F.col("postcode").asc_nulls_last())
              .select(midnight("date").alias("date_x"), "postcode", "avg_temperature_day",
                      "past_day_temperature_delta"))
 
