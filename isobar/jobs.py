@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from isobar import streaming
 from isobar.plans import approx, clusters, forecasts, planning, quality, reports, skill, spatial, three_hourly as th
+from isobar.plans.current_reports import CurrentReports
 from isobar.plans.dashboard import publish_dashboard
 from isobar.plans.incremental import IncrementalStar, issue_month_batches
 from isobar.plans import star as star_plans
 from isobar.plans.star import Star, flatten_star
 from isobar.session import lasting_path, scratch_path
-from isobar.sources.feeds import feed_path, publish_staging, read_feed
+from isobar.sources.feeds import feed_files, feed_path, publish_staging, read_feed, read_raw, stage
 from isobar.sources.store import TableStore
 
 # Caller-given parameters of the parameterised reports, as run by these jobs.
@@ -44,18 +45,21 @@ def three_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_feed(spark, source_dir, "three_hourly")
 
 
-def _fingerprint(spark: SparkSession, source_dir: str) -> str:
+def _fingerprint(spark: SparkSession, source_dir: str, feeds: tuple[str, ...] = ("daily", "hourly")) -> str:
     """A digest of the names, sizes and times of the feed files, to notice changed input."""
-    jvm, files = spark._jvm, []
-    for feed in ("daily", "hourly"):
-        path = jvm.org.apache.hadoop.fs.Path(feed_path(source_dir, feed))
-        found = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
-        while found.hasNext():
-            status = found.next()
-            files.append(f"{feed} {status.getPath().getName()} {status.getLen()} {status.getModificationTime()}")
+    files = [f"{feed} {path.rsplit('/', 1)[-1]} {state}" for feed in feeds for path, state in feed_files(spark, source_dir, feed).items()]
     return hashlib.sha1("\n".join(sorted(files)).encode("utf-8")).hexdigest()
 
 
+def _kept(spark: SparkSession, purpose: str, source_dir: str, *feeds: str) -> str:
+    """Where a job that works in steps keeps what it has done for this state of the feeds.
+
+    A job that was stopped goes on there when it is called again, also by another application. Changed feed files
+    lead to a new place, so that nothing stale is mixed in.
+    """
+    return lasting_path(spark, purpose, f"{source_dir.rstrip('/')} {_fingerprint(spark, source_dir, feeds)}")
+
+
 def star_store(spark: SparkSession, source_dir: str, place: str | None = None) -> TableStore:
     """The store holding stars built from ``source_dir``, by default one that outlives the application."""
     return TableStore(spark, place or lasting_path(spark, "star", source_dir))
@@ -252,10 +256,11 @@ def forecast_revision_spread(spark, source_dir):
     return quality.forecast_revision_spread(daily(spark, source_dir))
 
 
-def forecast_revision_history(spark, source_dir):
-    """Publish the revision history of the daily feed and return the stored table."""
-    store = TableStore(spark, scratch_path(spark, "revision-history"))
-    return quality.publish_revision_history(daily(spark, source_dir), store)
+def forecast_revision_history(spark, source_dir, place=None):
+    """Keep the revision history of the daily feed at ``place`` and return it; a later call merges only the feed's new files."""
+    store = TableStore(spark, place or lasting_path(spark, "revision-history", source_dir))
+    return quality.publish_revision_history(store, feed_files(spark, source_dir, "daily"),
+                                            lambda paths: stage(read_raw(spark, paths), "daily"))
 
 
 def issue_time_ties(spark, source_dir):
@@ -367,12 +372,20 @@ def dashboard_refresh(spark, source_dir):
 
 def incremental_star_refresh(spark, source_dir):
     """Replay the feeds in batches by issue year through the incremental merge."""
-    target = IncrementalStar(spark, scratch_path(spark, "incremental-star"))
+    target = IncrementalStar(spark, _kept(spark, "incremental-star", source_dir, "daily", "hourly"))
     for batch_id, d, h in issue_month_batches(daily(spark, source_dir), hourly(spark, source_dir)):
         target.apply(batch_id, d, h)
     return flatten_star(target.star())
 
 
+def incremental_report_refresh(spark, source_dir):
+    """Volatility and day-night reports kept current while the feeds arrive in batches by issue year."""
+    current = CurrentReports(spark, _kept(spark, "current-reports", source_dir, "daily", "hourly"))
+    for batch_id, d, h in issue_month_batches(daily(spark, source_dir), hourly(spark, source_dir)):
+        current.apply(batch_id, d, h)
+    return current.reports()
+
+
 def late_delivery_merge(spark, source_dir, start=dt.datetime(2026, 6, 24), end=dt.datetime(2026, 7, 1)):
     """Merge the rows issued from ``start`` to before ``end`` into the star of all other rows; lists what changed.
 
@@ -391,42 +404,42 @@ def late_delivery_merge(spark, source_dir, start=dt.datetime(2026, 6, 24), end=d
 def streaming_latest_daily(spark, source_dir):
     """Newest daily forecasts kept current by a stream over the daily feed."""
     log = streaming.maintain_latest_daily(spark, feed_path(source_dir, "daily"),
-                                          scratch_path(spark, "stream-latest-daily"))
+                                          _kept(spark, "stream-latest-daily", source_dir, "daily"))
     return log.current()
 
 
 def streaming_latest_hourly(spark, source_dir):
     """Newest hourly forecasts kept current by a stream over the hourly feed."""
     log = streaming.maintain_latest_hourly(spark, feed_path(source_dir, "hourly"),
-                                           scratch_path(spark, "stream-latest-hourly"))
+                                           _kept(spark, "stream-latest-hourly", source_dir, "hourly"))
     return log.current()
 
 
 def streaming_daily_avg_temperature(spark, source_dir):
     """Daily means of the newest hours kept current by a stream."""
     log = streaming.maintain_daily_avg_temperature(spark, feed_path(source_dir, "hourly"),
-                                                   scratch_path(spark, "stream-daily-avg"))
+                                                   _kept(spark, "stream-daily-avg", source_dir, "hourly"))
     return log.current()
 
 
 def streaming_fog_alerts(spark, source_dir):
     """Fog alerts kept current as daily issues stream in."""
     log = streaming.maintain_fog_alerts(spark, feed_path(source_dir, "daily"),
-                                        scratch_path(spark, "stream-fog"))
+                                        _kept(spark, "stream-fog", source_dir, "daily"))
     return streaming.current_fog_alerts(log)
 
 
 def feed_arrival_counts(spark, source_dir):
     """Rows and sectors per issue hour of the hourly feed, counted as it streams in."""
     log = streaming.maintain_arrival_counts(spark, feed_path(source_dir, "hourly"),
-                                            scratch_path(spark, "stream-arrivals"))
+                                            _kept(spark, "stream-arrivals", source_dir, "hourly"))
     return streaming.arrival_counts(log)
 
 
 def streaming_lead_time_monitor(spark, source_dir):
     """Lead-time statistics per issue day of the daily feed, as it streams in."""
     log = streaming.maintain_lead_time_monitor(spark, feed_path(source_dir, "daily"),
-                                               scratch_path(spark, "stream-lead"))
+                                               _kept(spark, "stream-lead", source_dir, "daily"))
     return log.current()
 
 
@@ -434,5 +447,5 @@ def streaming_star_refresh(spark, source_dir):
     """The star kept current by merging micro-batches of both feeds."""
     target = streaming.maintain_star(spark, feed_path(source_dir, "daily"),
                                      feed_path(source_dir, "hourly"),
-                                     scratch_path(spark, "stream-star"))
+                                     _kept(spark, "stream-star", source_dir, "daily", "hourly"))
     return flatten_star(target.star())

@@ -1,4 +1,4 @@
-"""Operators over ordered rows of one key: previous and next values, runs of dates."""
+"""Operators over ordered rows of one key: previous values, runs of dates."""
 
 from __future__ import annotations
 
@@ -6,9 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from isobar.operators.lineage import cut_lineage
 
 
 def previous_value(df: DataFrame, value: str, keys: Sequence[str], order: Sequence[Column],
@@ -32,63 +29,3 @@ def consecutive_date_runs(df: DataFrame, keys: Sequence[str], day: str) -> DataF
     return (df.withColumn("_island", island)
               .withColumn("run_start", F.min(day).over(w_island))
               .drop("_island"))
-
-
-def next_in_order(df: DataFrame, keys: Sequence[str], order: str, name: str,
-                  partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the next ``order`` value within the same ``keys`` (NULL for the last).
-
-    The same result as ``lead(order) OVER (PARTITION BY keys ORDER BY order)``
-    for rows unique on (keys, order) with non-NULL keys, but no key is ever
-    gathered into one task: rows are range-partitioned on (keys, order), so a
-    key with a huge number of rows spans many partitions. Each sorted
-    partition finds successors locally (vectorised, in Arrow batches); the
-    last row of a partition takes the first row of the next non-empty
-    partition when the keys match. Only one row per partition reaches the
-    driver.
-    """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [*keys, order]
-    ranged = cut_lineage(df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols))
-    tagged = ranged.withColumn("_part", F.spark_partition_id())
-    key_schema = T.StructType([tagged.schema["_part"]] + [tagged.schema[c] for c in sort_cols])
-
-    def first_rows(batches):
-        for pdf in batches:
-            if len(pdf):
-                yield pdf[["_part", *sort_cols]].head(1)
-                return
-
-    firsts = {r["_part"]: tuple(r[c] for c in sort_cols)
-              for r in tagged.mapInPandas(first_rows, key_schema).collect()}
-    successor, following = {}, None
-    for part in range(n - 1, -1, -1):
-        successor[part] = following
-        if part in firsts:
-            following = firsts[part]
-    width = len(keys)
-    out_schema = T.StructType(df.schema.fields + [T.StructField(name, df.schema[order].dataType)])
-
-    def add_next(batches):
-        pending = None
-        part = None
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            part = int(pdf["_part"].iloc[0])
-            pdf = pdf.drop(columns="_part").reset_index(drop=True)
-            same_key = (pdf[list(keys)].shift(-1) == pdf[list(keys)]).all(axis=1)
-            pdf[name] = pdf[order].shift(-1).where(same_key, None)
-            if pending is not None:
-                if tuple(pending.iloc[-1][list(keys)]) == tuple(pdf.iloc[0][list(keys)]):
-                    pending.loc[pending.index[-1], name] = pdf[order].iloc[0]
-                yield pending
-            pending = pdf
-        if pending is not None:
-            nxt = successor.get(part)
-            if nxt is not None and tuple(pending.iloc[-1][list(keys)]) == tuple(nxt[:width]):
-                pending.loc[pending.index[-1], name] = nxt[width]
-            yield pending
-
-    return tagged.mapInPandas(add_next, out_schema)

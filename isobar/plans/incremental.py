@@ -82,13 +82,21 @@ class IncrementalStar:
 
     def star(self, first: dt.date | None = None, last: dt.date | None = None) -> Star:
         """The newest star; with dates, its fact holds the months from ``first`` to ``last`` alone."""
+        number = lambda day, other: other if day is None else day.year * 100 + day.month
+        return self.star_of_months({m for m in self.fact_months() if number(first, m) <= m <= number(last, m)})
+
+    def fact_months(self) -> dict[int, str]:
+        """The months that the newest star's fact holds, each with the version that wrote it last."""
+        version = self.store.latest_version()
+        return {int(m): v for m, v in self.store.meta(version)["months"][FACT].items()} if version else {}
+
+    def star_of_months(self, only: set[int]) -> Star:
+        """The newest star, its fact reduced to the given months (as 202403)."""
         version = self.store.latest_version()
         if version is None:
             raise FileNotFoundError(f"no committed star under {self.store.root}")
-        months = self.store.meta(version)["months"][FACT]
-        number = lambda day, other: other if day is None else day.year * 100 + day.month
-        only = {m for m in map(int, months) if number(first, m) <= m <= number(last, m)}
-        return Star(*[self.store.read(name, version) for name in star_plans.DIMENSIONS], self._read_months(months, FACT, only), version)
+        fact = self._read_months(self.store.meta(version)["months"][FACT], FACT, only)
+        return Star(*[self.store.read(name, version) for name in star_plans.DIMENSIONS], fact, version)
 
     def changes(self) -> DataFrame:
         """The sector-days that the newest batch added or altered, with their values after it."""

@@ -8,6 +8,7 @@ moved between issues, and whether a written star is internally consistent.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,9 +18,9 @@ from pyspark.sql import types as T
 from isobar.functions.calendar import wall_clock_micros
 from isobar.functions.geo import sector_code, valid_point
 from isobar.operators.latest import newest_rows_tied
-from isobar.operators.sequence import next_in_order
 from isobar.plans.forecasts import latest_daily, latest_hourly
 from isobar.plans.star import Star
+from isobar.sources.store import TableStore
 
 D72 = T.DecimalType(7, 2)
 
@@ -135,13 +136,9 @@ def forecast_revision_history(daily: DataFrame) -> DataFrame:
 
 
 def _close_intervals(issues: DataFrame) -> DataFrame:
-    """Each issue is valid until the next issue of its (sector, date).
-
-    A sector that re-issues constantly may hold a large share of all issues,
-    so successors are found with :func:`next_in_order`, which never gathers
-    one key's issues into a single task.
-    """
-    closed = next_in_order(issues, ["pc_sect", "validity_date"], "valid_from", "valid_to")
+    """Each issue is valid until the next issue of its (sector, date)."""
+    following = Window.partitionBy("pc_sect", "validity_date").orderBy("valid_from")
+    closed = issues.withColumn("valid_to", F.lead("valid_from").over(following))
     return closed.select("pc_sect", "validity_date", "valid_from", "valid_to",
                          F.col("valid_to").isNull().alias("is_current"),
                          "max_temperature_day")
@@ -170,19 +167,25 @@ def merge_revision_history(history: DataFrame, new_daily: DataFrame) -> DataFram
 HISTORY_TABLE = "forecast_revision_history"
 
 
-def publish_revision_history(daily: DataFrame, store) -> DataFrame:
-    """Merge new daily rows into the stored history and publish it as a new version.
+def publish_revision_history(store: TableStore, files: dict[str, str], read: Callable[[list[str]], DataFrame]) -> DataFrame:
+    """Bring the stored history up to date with the feed's ``files`` and return it.
 
-    The first run writes the whole history; later runs merge only keys with
-    new rows (see :func:`merge_revision_history`). Readers keep seeing the
-    previous version until the new one is committed.
+    ``files`` maps each path to a text that changes with the file; ``read`` stages the rows of some of them. Only files
+    that are new since the last call are read and merged (see :func:`merge_revision_history`). If a file merged before
+    has changed or gone, the whole history is written again. Readers see the previous version until the new one is complete.
     """
     previous = store.latest_version()
-    history = (forecast_revision_history(daily) if previous is None
-               else merge_revision_history(store.read(HISTORY_TABLE, previous), daily))
+    merged = store.meta(previous)["files"] if previous else {}
+    if previous and merged.items() <= files.items():
+        fresh = sorted(files.keys() - merged.keys())
+        if not fresh:
+            return store.read(HISTORY_TABLE, previous)
+        history = merge_revision_history(store.read(HISTORY_TABLE, previous), read(fresh))
+    else:
+        history = forecast_revision_history(read(sorted(files)))
     version = store.new_version()
     written = store.write(version, HISTORY_TABLE, history)
-    store.commit(version, {"previous": previous})
+    store.commit(version, {"previous": previous, "files": files})
     return written
 
 

@@ -76,7 +76,11 @@ def mean_of_hundredths(value: Column, places: int, dtype: T.DecimalType) -> Colu
     Works on the sum in hundredths and the count: a decimal average is rounded
     to a few places by itself, and rounding it again can go the wrong way.
     """
-    total, n = F.sum((value * 100).cast("bigint")), F.count(value)
+    return rounded_mean(F.sum((value * 100).cast("bigint")), F.count(value), places, dtype)
+
+
+def rounded_mean(total: Column, n: Column, places: int, dtype: T.DecimalType) -> Column:
+    """The mean of ``n`` values from their sum in hundredths; NULL for none."""
     unit = n * 10 ** (2 - places)
     rounded = F.call_function("div", 2 * F.abs(total) + unit, 2 * unit) * F.signum(total.cast("double")).cast("bigint")
     return F.when(n > 0, (rounded.cast("decimal(18,0)") * F.lit(Decimal(1).scaleb(-places))).cast(dtype))

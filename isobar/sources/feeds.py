@@ -28,7 +28,19 @@ def feed_path(source_dir: str, feed: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def feed_files(spark: SparkSession, source_dir: str, feed: str) -> dict[str, str]:
+    """The files of a feed, each with its size and time, by which a changed file is noticed."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(feed_path(source_dir, feed))
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+    files = {}
+    while found.hasNext():
+        status = found.next()
+        if status.getPath().getName()[0] not in "._":
+            files[status.getPath().toString()] = f"{status.getLen()} {status.getModificationTime()}"
+    return files
+
+
+def read_raw(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
     """Read a feed as delivered, with the source's own column names and types."""
     return spark.read.format(fmt).load(path)
 

@@ -59,21 +59,6 @@ def test_store_publishes_only_committed_versions(spark, scratch):
     assert store.committed_versions() == [first, second]
 
 
-def test_next_in_order_matches_lead_with_a_hot_key(spark):
-    from isobar.operators.sequence import next_in_order
-    rows = [("hot", dt.date(2026, 1, 1), dt.datetime(2025, 12, 1) + dt.timedelta(minutes=7 * i), i)
-            for i in range(400)]
-    rows += [(f"s{i % 5}", dt.date(2026, 1, 1 + i % 3), dt.datetime(2025, 12, 2, i % 24), i)
-             for i in range(60)]
-    df = spark.createDataFrame(rows, "k string, d date, t timestamp_ntz, v int").dropDuplicates(["k", "d", "t"])
-    got = next_in_order(df, ["k", "d"], "t", "t_next", partitions=7)
-    want = df.withColumn("t_next", F.lead("t").over(Window.partitionBy("k", "d").orderBy("t")))
-    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
-    hot_parts = df.filter("k = 'hot'").repartitionByRange(7, "k", "d", "t") \
-        .select(F.spark_partition_id().alias("p")).distinct().count()
-    assert hot_parts > 1
-
-
 def test_command_line_lists_every_job():
     from isobar.__main__ import job_names
     names = job_names()

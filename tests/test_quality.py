@@ -45,16 +45,21 @@ def test_integrity_of_a_built_star(spark, scratch):
     quality.assert_star_integrity(star)
 
 
-def test_published_history_merges_new_issues(spark, data_dir, scratch):
+def test_stored_history_takes_in_new_files_alone(spark, data_dir, scratch):
+    from isobar.sources.feeds import feed_path
     from isobar.sources.store import TableStore
-    daily = jobs.daily(spark, f"{data_dir}/sf0.001")
-    cut = F.lit(dt.datetime(2026, 6, 1)).cast("timestamp_ntz")
-    store = TableStore(spark, scratch)
-    quality.publish_revision_history(daily.filter(F.col("issued_at") < cut), store)
-    merged = quality.publish_revision_history(daily.filter(~(F.col("issued_at") < cut)), store)
-    full = quality.forecast_revision_history(daily)
-    assert sorted(map(tuple, merged.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
-    assert len(store.committed_versions()) == 2
+    raw = spark.read.parquet(feed_path(f"{data_dir}/sf0.001", "daily"))
+    late = F.coalesce(F.col("issued_at") >= F.lit(dt.datetime(2026, 6, 1)).cast("timestamp_ntz"), F.lit(False))
+    source, place = f"{scratch}/feeds", f"{scratch}/history"
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    for n, part in enumerate((raw.where(~late), raw.where(late)), 1):
+        part.coalesce(1).write.mode("append").parquet(feed_path(source, "daily"))
+        got = rows(jobs.forecast_revision_history(spark, source, place))
+        assert got == rows(quality.forecast_revision_history(jobs.daily(spark, source)))
+        # Nothing new: the stored table is returned.
+        assert rows(jobs.forecast_revision_history(spark, source, place)) == got
+        assert len(TableStore(spark, place).committed_versions()) == n
+    assert spark.read.parquet(feed_path(source, "daily")).count() == raw.count()
 
 
 def test_split_quarantine_writes_both_tables(spark, scratch):
