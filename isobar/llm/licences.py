@@ -2,13 +2,14 @@
 
 Two copies of a licence differ in case, punctuation, line breaks, copyright lines
 and spelling. All of that is normalised away, and the digest of what is left is
-looked up among those of known texts. Whole documents are looked up, and every
-line, since a notice is usually a line of its own.
+looked up among those of known texts. Whole documents are looked up, as they are
+and without title, "All rights reserved" and list numbers, which copies often
+lack. So is every line, since a notice is usually a line of its own.
 
 Texts are normalised by built-in functions where they lie; only matches are
 grouped. The known texts are a parameter; they are broadcast if they are few.
 
-Defined results: NULL, empty and wordless texts match nothing; repeated ids are
+Defined results: if licences share a text, the first name by text counts; NULL, empty and wordless texts match nothing; repeated ids are
 one document; an empty table gives an empty result. Only the id and text columns
 are read, so other columns may have any name.
 """
@@ -30,7 +31,13 @@ SPELLINGS = {
     "authorised": "authorized", "organisation": "organization", "recognised": "recognized", "favour": "favor",
     "honour": "honor", "per cent": "percent", "whilst": "while", "wilful": "willful",
     "fulfil": "fulfill", "acknowledgement": "acknowledgment", "https": "http",
+    "non infringement": "noninfringement", "copyright owners": "copyright holders", "judgement": "judgment", "programme": "program",
 }
+# Lines above the terms: titles, and what often follows a copyright line.
+_ABOVE_TERMS = r"^(?:(?:all rights reserved|(?:the )?(?:[\p{L}\p{N}]+ ){0,5}license(?: mit| isc| bsd)?)\n)+"
+# The clause that names the holder of the rights, where copies put their own name.
+_NAMED = r"neither the name of (?:[\p{L}\p{N}]+ ){1,15}?nor the names of (?:its|their|the|any) "
+_UNNAMED = "neither the name of the copyright holder nor the names of its "
 
 END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
@@ -54,6 +61,12 @@ def _whole(lines: Column) -> Column:
     return F.array_join(F.filter(lines, lambda line: line != ""), " ")
 
 
+def _bare(lines: Column) -> Column:
+    """The whole text without the lines above the terms, list numbers and the holder's name."""
+    text = F.regexp_replace(F.array_join(F.filter(lines, lambda line: line != ""), "\n"), _ABOVE_TERMS, "")
+    return F.regexp_replace(F.replace(F.regexp_replace(text, r"(?m)^\d{1,2} ", ""), F.lit("\n"), F.lit(" ")), _NAMED, _UNNAMED)
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
     """(licence, text) of the texts and notices that come with the library."""
     rows = []
@@ -76,10 +89,12 @@ def find_licences(docs: DataFrame, known: DataFrame, id_column: str = "doc_id",
     ``whole_text`` is the licence that the document is, if it is one; ``licences``
     are all that occur in it; ``n_lines`` is how many lines are notices.
     """
-    digests = broadcast_if_small(known.select("licence", _digest(_whole(canonical_lines(F.col("text")))).alias("known"))
-                                 .dropDuplicates(["known"]))
+    forms = known.select("licence", canonical_lines(F.col("text")).alias("lines")).select(
+        "licence", F.explode(F.array(_whole(F.col("lines")), _bare(F.col("lines")))).alias("text"))
+    digests = broadcast_if_small(forms.where("text != ''").groupBy(_digest(F.col("text")).alias("known")).agg(F.min("licence").alias("licence")))
     lines = docs.select(F.col(id_column).alias("doc_id"), canonical_lines(F.col(text_column)).alias("lines"))
-    texts = F.filter(F.concat(F.array(F.struct(F.lit(True).alias("whole"), _whole(F.col("lines")).alias("text"))),
+    forms = F.array_distinct(F.array(_whole(F.col("lines")), _bare(F.col("lines"))))
+    texts = F.filter(F.concat(F.transform(forms, lambda text: F.struct(F.lit(True).alias("whole"), text.alias("text"))),
                               F.transform("lines", lambda line: F.struct(F.lit(False).alias("whole"), line.alias("text")))),
                      lambda x: x["text"] != "")
     return (lines.select("doc_id", F.explode(texts).alias("x"))

@@ -151,6 +151,27 @@ def test_licences_in_other_dress(spark):
     assert licences.find_licences(docs.limit(0), known).count() == 0
 
 
+def test_licence_files_as_projects_write_them(spark):
+    known = licences.known_licences(spark)
+    texts = {r.licence: r.text for r in known.collect() if len(r.text) > 500}
+    # Made-up copyright holders.
+    terms = {name: texts[name].split("<copyright holders>\n", 1)[1] for name in ("MIT", "BSD-3-Clause")}
+    holder = "Copyright (c) 2021, Ada Example\n"
+    bsd = terms["BSD-3-Clause"].replace("1. ", " * ").replace("2. ", " * ").replace("3. ", " * ").replace("the copyright holder nor", "Example Works Ltd. nor")
+    files = [("MIT", "The MIT License (MIT)\n\n" + holder + terms["MIT"]), ("MIT", holder + terms["MIT"]), ("MIT", terms["MIT"]),
+             ("MIT", "MIT License\n" + holder + terms["MIT"].replace("NONINFRINGEMENT", "NON-INFRINGEMENT")),
+             ("BSD-3-Clause", "BSD 3-Clause License\n\n" + holder + "All rights reserved.\n" + terms["BSD-3-Clause"]),
+             ("BSD-3-Clause", holder + "All rights reserved.\n" + terms["BSD-3-Clause"]), ("BSD-3-Clause", holder + terms["BSD-3-Clause"]),
+             ("BSD-3-Clause", holder + "All rights reserved.\n" + bsd),
+             (None, "The MIT License (MIT)\n" + holder + terms["MIT"] + "\nAnd more text."), (None, "MIT License"), (None, "All rights reserved."),
+             (None, holder + terms["MIT"] * 300)]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(files)], "doc_id long, text string")
+    got = {r.doc_id: r.whole_text for r in licences.find_licences(docs, known).collect()}
+    assert [got.get(i) for i in range(len(files))] == [name for name, _ in files]
+    tied = spark.createDataFrame([("B", "Do as you like"), ("A", "do as you like!")], "licence string, text string")
+    assert [r.licences for r in licences.find_licences(spark.createDataFrame([(1, "Do as you like.")], "doc_id long, text string"), tied).collect()] == [["A"]]
+
+
 def test_long_licence_texts(spark):
     known = licences.known_licences(spark)
     apache = max((r.text for r in known.collect() if r.licence == "Apache-2.0"), key=len)
