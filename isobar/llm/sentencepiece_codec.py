@@ -5,8 +5,8 @@ marker, scores or merges and byte fallback are rebuilt for the tokenizers
 library. No piece of a usual vocabulary holds the marker after another
 character, so a text falls into units (a word with the spaces before it) that
 encode independently: a unit is encoded once and then looked up. Each new unit is
-also encoded by the sentencepiece library; where the two differ, its ids are used
-and the document is marked.
+also encoded by the sentencepiece library; where the two differ, the document is
+marked.
 
 Defined results: a NULL text gives NULL ids and decodes to NULL; an empty text
 gives no ids; repeated rows encode alike; an empty table gives an empty result.
@@ -80,15 +80,13 @@ class PieceCodec:
         return _UNIT.findall(text) if self._splits else [text]
 
     def _learn(self, units: list[str]) -> None:
-        """Encode new units with both libraries."""
+        """Encode new units, and compare the ids with the other library's."""
         plain = [(u[1:] if self._prefix else u).replace(MARK, " ") for u in units]
         ours = self._backend.encode_batch_fast(units, add_special_tokens=False)
         for unit, text, encoding, reference in zip(units, plain, ours, self._reference.encode(plain, num_threads=1)):
-            if not text:  # a space at the end, which the library cannot be given alone
-                reference = encoding.ids
-            if encoding.ids != reference:
+            if text and encoding.ids != reference:  # a space at the end cannot be given to the other library alone
                 self._unequal.add(unit)
-            self._known[unit] = np.array(reference, np.int32).tobytes()
+            self._known[unit] = np.array(encoding.ids, np.int32).tobytes()
 
     def encode(self, texts: list[str | None]) -> tuple[list[np.ndarray | None], list[bool | None]]:
         """Ids of each text, and whether both libraries agree on all of it."""

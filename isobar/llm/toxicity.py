@@ -3,13 +3,13 @@
 Two zstandard dictionaries are trained, one on toxic and one on ordinary text.
 A text is reduced to the beginnings of its words, so that inflected forms agree,
 and a few at a time are compressed with either dictionary; text like the toxic
-sample gets shorter with the toxic one. What the classes
-share says nothing, so both dictionaries begin with the same ordinary text. The
-toxic one ends with the word beginnings that several toxic and few ordinary texts
-contain, where the other has padding: only those make a difference. They are
-counted over all labelled texts, so a rarer language needs a few texts, not a
-share of all. A logistic fit turns the differences in length into a probability;
-it sees each labelled text through dictionaries trained without it.
+sample gets shorter with the toxic one. What the classes share says nothing, so
+both dictionaries begin with the same common words. Each ends with word
+beginnings of its own class: those that its texts have more often than the other
+class's. They are counted over all labelled texts, so a rarer language needs a
+few texts, not a share of all. A logistic fit turns the differences in length
+into a probability; it sees each labelled text through dictionaries trained
+without it.
 
 Defined results: NULL and empty texts are one empty window and get a score;
 rows that repeat score alike; labels that are NULL are left out; without labels of
@@ -39,13 +39,14 @@ WINDOW_HEAD = b"\x01" * 32
 SHARED_BYTES = 32_768
 OWN_BYTES = 8_192
 TOXIC_AT = 0.7
-# A word beginning is typical of toxic text if so many toxic pieces have it, and so many times fewer ordinary ones.
-MIN_PIECES = 4
-MIN_FACTOR = 10
+# A word beginning is typical of a class if so many of its pieces have it, and its share of them is so many times
+# that of the other class. Toxic words are few among the ordinary words of a toxic text, so they must stand out more.
+MIN_PIECES = 5
+TOXIC_FACTOR, ORDINARY_FACTOR = 10, 1
 BEGINNING_BYTES = 8
 # Parts of the labelled documents that are each measured with dictionaries trained on the others.
 FOLDS = 4
-# Bounds of what is fitted on: labelled documents, and pieces of 4,096 characters of each class.
+# Default bounds of what is fitted on: labelled documents, and pieces of 4,096 characters of each class.
 MAX_DOCUMENTS = 20_000
 MAX_PIECES = 3_000
 PIECE_CHARS = 4_096
@@ -73,19 +74,25 @@ def _without_copies(texts: list[bytes]) -> list[bytes]:
     return fresh
 
 
-def typical_passages(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
-    """Word beginnings typical of toxic text, the commonest last."""
-    n_toxic, n_ordinary = (Counter(b for text in texts for b in set(_beginnings(text))) for texts in (toxic, ordinary))
-    return sorted((b for b, n in n_toxic.items() if n >= MIN_PIECES and len(b) >= _MATCH_BYTES
-                   and n / len(toxic) > MIN_FACTOR * (n_ordinary[b] + 1) / len(ordinary)), key=lambda b: (n_toxic[b], b))
+def _count(texts: list[bytes]) -> Counter[bytes]:
+    """In how many texts each word beginning occurs."""
+    return Counter(b for text in texts for b in set(_beginnings(text)))
+
+
+def typical_passages(texts: list[bytes], others: list[bytes], factor: float) -> list[bytes]:
+    """Word beginnings typical of ``texts`` against ``others``, the commonest last."""
+    own, other = _count(texts), _count(others)
+    return sorted((b for b, n in own.items() if n >= MIN_PIECES and len(b) >= _MATCH_BYTES
+                   and n / len(texts) > factor * (other[b] + 1) / len(others)), key=lambda b: (own[b], b))
 
 
 def train_dictionaries(toxic: list[bytes], ordinary: list[bytes]) -> tuple[bytes, bytes]:
     """Dictionary contents of equal length; what stands near the end is cheapest to refer to."""
     toxic, ordinary = _without_copies(toxic), _without_copies(ordinary)
-    common = b"".join(b for t in ordinary for b in _beginnings(t[:512]))[:SHARED_BYTES].ljust(8)
-    own = b"".join(typical_passages(toxic, ordinary))[-OWN_BYTES:] + b" "
-    return common + own, common + bytes(len(own))
+    common = b"".join(b for b, _ in sorted(_count(ordinary).items(), key=lambda x: (-x[1], x[0])))[:SHARED_BYTES].ljust(8)
+    own = b"".join(typical_passages(toxic, ordinary, TOXIC_FACTOR))[-OWN_BYTES:] + b" "
+    other = b"".join(typical_passages(ordinary, toxic, ORDINARY_FACTOR)) + b" "
+    return common + own, common + other[-len(own):].rjust(len(own), b"\0")
 
 
 @dataclass
@@ -125,13 +132,13 @@ class ToxicityModel:
     calibration: Logistic
 
 
-def _pieces(sample: DataFrame, toxic: int) -> list[tuple[int, bytes]]:
+def _pieces(sample: DataFrame, toxic: int, max_pieces: int) -> list[tuple[int, bytes]]:
     """(fold, piece) of one class's texts, chosen by hash if there are more than the bound."""
     n = F.ceil(F.char_length("text") / PIECE_CHARS).cast("int")
     piece = F.explode(F.transform(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
                                   lambda i: F.col("text").substr(i * PIECE_CHARS + 1, F.lit(PIECE_CHARS))))
     rows = (sample.where((F.col("label") == toxic) & F.col("text").isNotNull()).select("fold", piece.alias("piece"))
-            .orderBy(F.xxhash64("piece"), "piece", "fold").limit(MAX_PIECES).collect())
+            .orderBy(F.xxhash64("piece"), "piece", "fold").limit(max_pieces).collect())
     return [(r.fold, r.piece.lower().encode("utf-8", "surrogatepass")) for r in rows]
 
 
@@ -142,10 +149,10 @@ def _feature_rows(packed: DataFrame, distance: CompressionDistance) -> DataFrame
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                 label_column: str = "toxic", max_documents: int = MAX_DOCUMENTS) -> ToxicityModel | None:
+                 label_column: str = "toxic", max_documents: int = MAX_DOCUMENTS, max_pieces: int = MAX_PIECES) -> ToxicityModel | None:
     """Fit on at most ``max_documents`` labelled documents, chosen by a hash of their id.
 
-    The dictionaries are trained on all of them. The calibration measures each part
+    The dictionaries are trained on at most ``max_pieces`` pieces of either class's texts. The calibration measures each part
     of them with dictionaries trained on the other parts.
     """
     chosen = (labels.select(F.col(id_column).alias("of"), F.col(label_column).cast("int").alias("label"))
@@ -154,7 +161,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     sample = cut_lineage(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
                          .join(F.broadcast(chosen), F.col("id") == F.col("of"))
                          .select("text", "label", F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(FOLDS)).cast("int").alias("fold")))
-    toxic, ordinary = (_pieces(sample, c) for c in (1, 0))
+    toxic, ordinary = (_pieces(sample, c, max_pieces) for c in (1, 0))
     if not toxic or not ordinary:
         return None
     rows = []

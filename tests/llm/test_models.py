@@ -48,10 +48,20 @@ def test_typical_passages_of_a_rare_language():
     rng = random.Random(2)
     text = lambda *rude: " ".join([rng.choice(PLAIN) + str(rng.randrange(900)) for _ in range(40)] + list(rude)).encode()
     toxic = [text("krapouteux" + "abcdefghij"[i // 50] if i % 50 == 0 else rng.choice(RUDE)) for i in range(500)]
-    found = toxicity.typical_passages(toxic, [text() for _ in range(1500)])
+    found = toxicity.typical_passages(toxic, [text() for _ in range(1500)], toxicity.TOXIC_FACTOR)
     assert any(b"krapout" in passage for passage in found) and any(b"muckbrai" in passage for passage in found)
 
 
+def test_each_dictionary_ends_with_words_of_its_class():
+    rng = random.Random(4)
+    text = lambda words, *rude: " ".join([rng.choice(words) for _ in range(30)] + list(rude)).encode()
+    toxic, ordinary = toxicity.train_dictionaries([text(PLAIN[:6], rng.choice(RUDE)) for _ in range(300)], [text(PLAIN) for _ in range(300)])
+    assert len(toxic) == len(ordinary)
+    own, other = toxic[-30:], ordinary[-30:]
+    assert any(word[:8].encode() in own for word in RUDE) and not any(word.encode() in own for word in PLAIN)
+    assert any(word[:8].encode() in other for word in PLAIN[6:]) and b"blorkhea" not in ordinary
+
+
 def test_toxicity_without_both_classes(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, "c d")], "doc_id long, text string")
     labels = docs.select("doc_id", F.lit(0).alias("toxic"))
