@@ -33,7 +33,7 @@ from isobar.llm.logistic import Logistic, fit_logistic
 from isobar.llm.tables import map_column, pack, read_table
 from isobar.operators.lineage import cut_lineage
 
-WINDOW_WORDS = 2
+WINDOW_WORDS = 3
 # Every window begins with this run. It always compresses, so zstandard never stores a window as it is, which would hide small gains.
 WINDOW_HEAD = b"\x01" * 32
 SHARED_BYTES = 32_768
