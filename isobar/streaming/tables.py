@@ -1,8 +1,7 @@
 """Streaming jobs that keep forecast tables current as feed files arrive.
 
 Each job reads a feed folder as a stream, lets Spark's state store hold what
-must be remembered (the newest row per key, counts per key, the hours of a
-day), and writes every micro-batch's changed rows to a
+must be remembered (the newest row per key, counts per key), and writes every micro-batch's changed rows to a
 :class:`~isobar.streaming.changelog.ChangeLog`. The stream's checkpoint
 records progress; a replayed batch rewrites its own log folder, so a restart
 after a stop neither loses nor doubles rows. Late rows are applied however
@@ -21,19 +20,17 @@ no key is ever forgotten.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from decimal import Decimal
+from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from isobar.functions.calendar import hour_start, lead_hours, wall_clock_micros
 from isobar.operators.latest import newest_row_struct
 from isobar.plans import incremental
+from isobar.plans.forecasts import daily_avg_temperature, latest_hourly
 from isobar.schemas import D62, DAILY_FEED, HOURLY_FEED
 from isobar.sources.feeds import FEEDS
 from isobar.streaming.changelog import ChangeLog
@@ -98,75 +95,43 @@ def maintain_latest_hourly(spark, path, root, **kw) -> ChangeLog:
 
 # -- daily mean of the newest hours ---------------------------------------------
 
-_HOUR_STATE = T.StructType([
-    T.StructField("hours", T.ArrayType(T.IntegerType())),
-    T.StructField("issues", T.ArrayType(T.LongType())),
-    T.StructField("temps", T.ArrayType(T.LongType())),
-])
 _DAY_MEAN = T.StructType([
     T.StructField("pc_sect", T.StringType()),
     T.StructField("v_date", T.DateType()),
     T.StructField("daily_avg", D62),
 ])
-# Issue order of a NULL issue time: newer than any real time.
-_NULL_ISSUE = 2**63 - 1
-_NO_TEMP = -(2**62)
-
-
-def _rounded_mean_hundredths(values: list[int]) -> Decimal | None:
-    """Mean of integer hundredths, rounded half away from zero to 2 places."""
-    if not values:
-        return None
-    s, n = sum(values), len(values)
-    q = (2 * abs(s) + n) // (2 * n)
-    return Decimal(q if s >= 0 else -q).scaleb(-2)
+_HOURS = T.StructType([HOURLY_FEED[name] for name in
+                       ("pc_sect", "validity_date_and_time", "issued_at", "screen_temperature")])
 
 
-def _update_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold new hourly rows of one (sector, day) into its newest-per-hour state.
-
-    State is at most 24 entries: hour -> (issue order, temperature in
-    hundredths). A row replaces an hour when it is newer, or equally new with
-    a larger temperature (NULL lowest) - the same pick as the batch jobs.
-    """
-    hours: dict[int, tuple[int, int]] = {}
-    if state.exists:
-        h, i, t = state.get
-        hours = {hh: (ii, tt) for hh, ii, tt in zip(h, i, t)}
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        temps = pdf["temp_c"].fillna(_NO_TEMP).astype("int64")
-        ranked = pd.DataFrame({"hour": pdf["hour"].astype("int64"),
-                               "issue": pdf["issue_order"].astype("int64"), "temp": temps})
-        best = ranked.sort_values(["hour", "issue", "temp"]).groupby("hour").tail(1)
-        for hour, issue, temp in best.itertuples(index=False):
-            current = hours.get(int(hour))
-            if current is None or (issue, temp) > current:
-                hours[int(hour)] = (int(issue), int(temp))
-    ordered = sorted(hours.items())
-    state.update(([h for h, _ in ordered], [v[0] for _, v in ordered], [v[1] for _, v in ordered]))
-    mean = _rounded_mean_hundredths([v[1] for _, v in ordered if v[1] != _NO_TEMP])
-    yield pd.DataFrame({"pc_sect": [key[0]], "v_date": [key[1]], "daily_avg": [mean]})
+def _with_stored_hours(batch: DataFrame, hours: ChangeLog) -> DataFrame:
+    """``batch`` and the stored rows of all days that it reaches."""
+    day = F.to_date("validity_date_and_time")
+    days = batch.select(F.col("pc_sect").alias("_sect"), day.alias("_day")).distinct()
+    reached = F.col("pc_sect").eqNullSafe(F.col("_sect")) & day.eqNullSafe(F.col("_day"))
+    return batch.unionByName(hours.current().join(days, reached, "left_semi"))
 
 
 def maintain_daily_avg_temperature(spark: SparkSession, path: str, root: str,
                                    processing_time: str | None = None,
                                    max_files_per_trigger: int | None = None,
                                    compact_every: int | None = None) -> ChangeLog:
-    """Keep the per-(sector, day) mean of the newest hourly temperatures current."""
-    stream = feed_stream(spark, path, "hourly", max_files_per_trigger)
-    rows = stream.select(
-        "pc_sect",
-        F.to_date("validity_date_and_time").alias("v_date"),
-        F.hour("validity_date_and_time").alias("hour"),
-        F.coalesce(wall_clock_micros("issued_at"), F.lit(_NULL_ISSUE)).alias("issue_order"),
-        (F.col("screen_temperature") * 100).cast("bigint").alias("temp_c"),
-    )
-    means = rows.groupBy("pc_sect", "v_date").applyInPandasWithState(
-        _update_day, _DAY_MEAN, _HOUR_STATE, "update", GroupStateTimeout.NoTimeout)
+    """Keep the per-(sector, day) mean of the newest hourly temperatures current.
+
+    A log of its own remembers the newest row of every hour. A micro-batch is merged with the stored hours of its
+    days, and the means of these days are computed again from the merged hours.
+    """
+    hours = ChangeLog(spark, f"{root}/hours", _HOURS, ["pc_sect", "validity_date_and_time"])
     log = ChangeLog(spark, f"{root}/log", _DAY_MEAN, ["pc_sect", "v_date"])
-    _start(means, "update", _log_batches(log, compact_every), f"{root}/_checkpoint", processing_time)
+    write_hours, write_means = _log_batches(hours, compact_every), _log_batches(log, compact_every)
+
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        write_hours(latest_hourly(_with_stored_hours(df, hours) if batch_id else df), batch_id)
+        merged = hours.entries(after=batch_id - 1).drop("batch_id")
+        write_means(daily_avg_temperature(merged), batch_id)
+
+    rows = feed_stream(spark, path, "hourly", max_files_per_trigger).select(*_HOURS.names)
+    _start(rows, "append", on_batch, f"{root}/_checkpoint", processing_time)
     return log
 
 

@@ -67,6 +67,25 @@ def test_daily_avg_state_matches_batch(spark, feeds, scratch):
     _same(log.current(), forecasts.daily_avg_temperature(jobs.hourly(spark, folder)))
 
 
+def test_daily_means_merge_with_the_hours_of_earlier_batches(spark, scratch, monkeypatch):
+    def refuse(*args, **kw):
+        raise AssertionError("a Python call for each sector and day")
+    monkeypatch.setattr("pyspark.sql.GroupedData.applyInPandasWithState", refuse)
+    columns = "pc_sect string, hour string, issued string, temperature string, point string"
+    # Made up for the test: hour 1 is revised, then an older issue of it arrives late; one row has no sector.
+    batches = [[("AB1 0", "01", "2026-01-01 05", "4.00", "p"), ("AB1 0", "02", "2026-01-01 05", "8.00", "p"), (None, "01", "2026-01-01 05", "3.00", "p")],
+               [("AB1 0", "01", "2026-01-01 07", "5.00", "p"), (None, "02", "2026-01-01 05", "4.00", "p")],
+               [("AB1 0", "01", "2026-01-01 06", "9.00", "p"), ("AB1 0", "03", "2026-01-01 06", None, "p")]]
+    expected = [{"AB1 0": "6.00", None: "3.00"}, {"AB1 0": "6.50", None: "3.50"}, {"AB1 0": "6.50", None: "3.50"}]
+    for rows, means in zip(batches, expected):
+        spark.createDataFrame(rows, columns).selectExpr(
+            "pc_sect", "CAST(concat('2026-01-02 ', hour, ':00:00') AS timestamp_ntz) AS validity_date_and_time",
+            "CAST(concat(issued, ':00:00') AS timestamp_ntz) AS issued_at",
+            "CAST(temperature AS decimal(6,2)) AS screen_temperature", "point").coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        log = streaming.maintain_daily_avg_temperature(spark, f"{scratch}/landing", f"{scratch}/job")
+        assert {r.pc_sect: str(r.daily_avg) for r in log.current().collect()} == means
+
+
 def test_fog_alerts_and_monitors_match_batch(spark, feeds, scratch):
     folder, daily_parts, hourly_parts = feeds
     landing_d, landing_h = f"{scratch}/d", f"{scratch}/h"
