@@ -76,7 +76,8 @@ class ChangeLog:
         if snapshot is not None:
             rows = snapshot.select(*rows.columns).unionByName(rows)
         w = Window.partitionBy(*self.keys).orderBy(F.col("batch_id").desc())
-        return (rows.withColumn("_rank", F.row_number().over(w))
+        # Dealt out first: a split of the stored files can hold far more rows than one task should sort.
+        return (rows.repartition(*self.keys).withColumn("_rank", F.row_number().over(w))
                     .filter(F.col("_rank") == 1).drop("_rank", "batch_id"))
 
     def last_batch(self) -> int:

@@ -64,8 +64,11 @@ def _log_batches(log: ChangeLog, compact_every: int | None = None,
 
 
 def _newest_updates(stream: DataFrame, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-    """Streaming aggregate: each key's newest row; update mode emits keys that changed."""
-    agg = stream.groupBy(*keys).agg(newest_row_struct(stream, keys, "issued_at").alias("_row"))
+    """Streaming aggregate: each key's newest row; update mode emits keys that changed.
+
+    The aggregate sorts its input, so rows are dealt out by key first and no task sorts a whole file split.
+    """
+    agg = stream.repartition(*keys).groupBy(*keys).agg(newest_row_struct(stream, keys, "issued_at").alias("_row"))
     return agg.select(*[F.col(c) if c in keys else F.col("_row")[c].alias(c)
                         for c in schema.names])
 
