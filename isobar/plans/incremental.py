@@ -111,6 +111,11 @@ class IncrementalStar:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _write_months(self, rows: DataFrame, version: str, name: str) -> None:
+        """Write ``rows`` by their ``_month``, each month in as few files as its size asks for."""
+        (rows.hint("rebalance", F.col("_month")).write.partitionBy("_month")
+             .mode("errorifexists").parquet(self.store.table_path(version, name)))
+
     def _merge_state(self, version: str, name: str, months: dict[str, str],
                      batch: DataFrame) -> dict[str, str]:
         """Write the merged state of the months ``batch`` touches; returns the new month map."""
@@ -119,9 +124,9 @@ class IncrementalStar:
                    if r[0] is not None}
         if not touched:
             return dict(months)
-        merged = self._merge_newest(self._read_months(months, name, touched), batch, keys, newest)
-        (merged.withColumn("_month", _month(validity)).write.partitionBy("_month")
-               .mode("errorifexists").parquet(self.store.table_path(version, name)))
+        merged = (self._merge_newest(self._read_months(months, name, touched), batch, keys, newest)
+                  if touched & {int(m) for m in months} else newest(batch))
+        self._write_months(merged.withColumn("_month", _month(validity)), version, name)
         return {**months, **{str(m): version for m in touched}}
 
     def _table(self, version: str | None, name: str) -> DataFrame:
@@ -169,18 +174,18 @@ class IncrementalStar:
     def _merge_newest(self, state: DataFrame, batch: DataFrame, keys: list[str], newest) -> DataFrame:
         """Newest row per key over stored state and a batch, re-ranking only the batch's keys.
 
-        The batch's distinct keys are broadcast (after a size check) and
-        matched NULL-safely, so stored rows of untouched keys pass through
-        without a shuffle; above the size bound the whole state is re-ranked.
+        The distinct keys of a small batch are broadcast and matched
+        NULL-safely, so stored rows of untouched keys pass through without a
+        shuffle; with a large batch the whole state is re-ranked.
         """
         if self.keep_stored_ties:
             state, batch = state.withColumn("_stored", F.lit(1)), batch.withColumn("_stored", F.lit(0))
             rest = [c for c in state.columns if c not in {*keys, "issued_at", "_stored"}]
-            newest = lambda rows: latest_per_key(rows, keys, "issued_at", ["_stored", *rest])
+            newest = lambda rows: latest_per_key(rows.repartition(*keys), keys, "issued_at", ["_stored", *rest])
+        if batch.count() > DEFAULT_MAX_BROADCAST_ROWS:
+            return newest(state.unionByName(batch))
         batch_keys = batch.select(*[F.col(k).alias(f"_b_{k}") for k in keys]).distinct().persist()
         self._cached.append(batch_keys)
-        if batch_keys.count() > DEFAULT_MAX_BROADCAST_ROWS:
-            return newest(state.unionByName(batch))
         cond = [F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in keys]
         touched = state.join(F.broadcast(batch_keys), cond, "left_semi")
         kept = state.join(F.broadcast(batch_keys), cond, "left_anti")
@@ -215,8 +220,7 @@ class IncrementalStar:
             fact = kept.select(*fresh.columns).unionByName(fresh)
         if not touched:
             return old_months
-        (fact.withColumn("_month", F.floor(F.col("dim_date_key") / 100).cast("int")).write.partitionBy("_month")
-             .mode("errorifexists").parquet(self.store.table_path(version, FACT)))
+        self._write_months(fact.withColumn("_month", F.floor(F.col("dim_date_key") / 100).cast("int")), version, FACT)
         return {**old_months, **{str(m): version for m in touched}}
 
     def _days_to_redo(self, previous: str, months: dict[str, str], dims: Star, daily: DataFrame, hourly: DataFrame) -> DataFrame:
