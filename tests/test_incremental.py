@@ -134,10 +134,9 @@ def test_late_delivery_ends_at_a_full_refresh(spark, data_dir):
     assert len(found) == len(expected) and set(found) == expected and {f[2] for f in found} >= {"added", "revised", "mean"}
 
 
-def test_a_month_is_written_as_one_small_file(spark, data_dir, scratch):
-    folder = f"{data_dir}/sf0.001"
+def test_a_month_is_written_as_one_small_file(spark, scratch):
     target = IncrementalStar(spark, f"{scratch}/star")
-    target.apply("all", jobs.daily(spark, folder), jobs.hourly(spark, folder))
+    target.apply("all", *frames(spark))
     for table in ("latest_daily", "latest_hourly", "fact_weather_forecast"):
         months = [list(month.glob("*.parquet")) for month in Path(scratch).glob(f"star/v*/{table}/_month=*")]
         assert months and all(len(files) == 1 for files in months), table
