@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isobar.operators.lineage import cut_lineage
+from isobar.operators.lineage import stored_step
 
 
 def _with_lowest(edges: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours are never gathered in one place: the smallest is an aggregate
     that combines before the shuffle, and it is joined back.
     """
-    edges = cut_lineage(edges.where("u != v").select(
+    edges = stored_step(edges.where("u != v").select(
         F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
     before, now = None, _state(edges)
     while now != before:
@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         larger = _with_lowest(both).where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
         smaller = _with_lowest(larger).select(
             F.when(F.col("v") == F.col("low"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("low").alias("v"))
-        edges = cut_lineage(smaller.distinct())
+        edges = stored_step(smaller.distinct())
         before, now = now, _state(edges)
     roots = edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).union(roots)

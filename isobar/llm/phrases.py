@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isobar.llm.tables import read_table
-from isobar.operators.lineage import cut_lineage
+from isobar.operators.lineage import cut_lineage, stored_step
 from isobar.operators.lookup import broadcast_if_small
 
 MAX_WORDS = 3
@@ -252,13 +252,15 @@ def fixed_wordings(counts: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
         F.count_if("end.enters").alias("n_in"), F.count_if(~F.col("end.enters")).alias("n_out"),
         F.max(F.when(F.col("end.enters"), F.col("phrase"))).alias("before"), F.max(F.when(~F.col("end.enters"), F.col("phrase"))).alias("phrase"))
         .where("n_in = 1 AND n_out = 1 AND before != phrase").select("lang", "phrase", "before"))
-    paths = cut_lineage(edges.join(links, ["lang", "phrase"], "left").select(
+    paths = stored_step(edges.join(links, ["lang", "phrase"], "left").select(
         "lang", "phrase", F.coalesce("before", "phrase").alias("start"), F.when(F.col("before").isNull(), 0).otherwise(1).cast("bigint").alias("steps")))
     n_edges, total = paths.agg(F.count("*"), F.sum("steps")).first()
     reach, before = 1, None
     while total != before and reach <= n_edges:
         ahead = paths.select("lang", F.col("phrase").alias("start"), F.col("start").alias("next"), F.col("steps").alias("more"))
-        paths = cut_lineage(paths.join(broadcast_if_small(ahead, n_edges, MAX_BROADCAST_PHRASES), ["lang", "start"]).select(
+        # Files of phrases are far smaller than the phrases, so Spark would broadcast too many of them.
+        ahead = F.broadcast(ahead) if n_edges <= MAX_BROADCAST_PHRASES else ahead.hint("shuffle_merge")
+        paths = stored_step(paths.join(ahead, ["lang", "start"]).select(
             "lang", "phrase", F.col("next").alias("start"), (F.col("steps") + F.col("more")).alias("steps")))
         reach, before, total = 2 * reach, total, paths.agg(F.sum("steps")).first()[0]
     open_paths = paths.where(F.col("steps") < n_edges)

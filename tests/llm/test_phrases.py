@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+from isobar.llm.components import connected_components
 from isobar.llm.phrases import count_phrases, document_collocations, drop_contained, fixed_wordings, score_phrases, top_phrases
 
 _LOWER = {c: c + 32 for c in range(65, 91)}
@@ -86,3 +87,19 @@ def test_large_counts_stay_exact(spark):
 def test_empty_tables(spark, tmp_path):
     spark.createDataFrame([], "text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
     assert document_collocations(spark, str(tmp_path)).collect() == []
+
+
+def test_size_estimates_stay_small_over_many_steps(spark):
+    """A ring of phrases keeps pointer jumping going for as many steps as there could be edges on a path."""
+    ring = [("en", phrase, 3, 10) for phrase in ("x y z", "y z x", "z x y")]
+    rows = ring + [("en", f"a{i} b{i} c{i}", 3, 10) for i in range(1_000)]
+    found = fixed_wordings(spark.createDataFrame(rows, "lang string, phrase string, words int, n bigint"))
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2 ** 1_000
+    assert found.where("path_start IS NULL").count() == 3 and found.where("path_words = 3").count() == 1_000
+
+
+def test_size_estimates_stay_small_over_linked_rows(spark):
+    edges = spark.range(200).selectExpr("id AS u", "id + 1 AS v")
+    found = connected_components(edges)
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2 ** 1_000
+    assert {(r.node, r.root) for r in found.collect()} == {(i, 0) for i in range(201)}
