@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -18,6 +19,14 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def use_one_thread() -> None:
+    """Keep the tokenizers library to the thread that calls it, unless the user set it otherwise.
+
+    Spark already runs a task per core. Each further thread keeps memory of its own for as long as the Python worker lives.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
+
 def pack(df: DataFrame, keep: Sequence[str] | None = None, **columns: str | Column) -> DataFrame:
     """The caller's columns (or those in ``keep``) as one ``row`` column beside those an operator needs.
 

@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from isobar.llm.tables import read_table
+from isobar.llm.tables import read_table, use_one_thread
 from isobar.operators.lineage import cut_lineage
 from isobar.operators.lookup import broadcast_if_small
 from isobar.session import scratch_path
@@ -50,7 +50,7 @@ PACKED_SHARE = 0.9
 # A file is closed when it holds so many ids (about 4 MB).
 FILE_IDS = 2_000_000
 MAGIC = b"IDBLOCK1"
-# Words remembered by a task, and the longest of them.
+# Words remembered by a Python worker, and the longest of them.
 MAX_KNOWN = 60_000
 MAX_WORD_CHARS = 64
 _HEAD = struct.Struct("<IIQI")
@@ -130,33 +130,39 @@ def format_file(partition: int, sequence: int, names: list[str | None], ids: np.
         np.array([0, *accumulate(map(len, blocks))][:-1], "<u8").tobytes(), *blocks])
 
 
+def _plain(strings: set[str]) -> set[str]:
+    """Those that are one word of ASCII letters, with or without a space before it."""
+    return {s for s in strings if s.isascii() and s.removeprefix(" ").isalpha()}
+
+
 class TextEncoder:
     """Encodes each distinct word once, with the white space before it: tokens never reach over these places."""
 
     def __init__(self, tokenizer: str):
+        use_one_thread()
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
         self._known: dict[str, bytes] = {}
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: set[str]) -> None:
         """Encode new words: plain ones by the model alone, as its other steps would leave them as they are."""
-        others = []
-        for word in words:
-            if word.isascii() and word.removeprefix(" ").isalpha():
-                self._known[word] = array("I", [t.id for t in self._model.tokenize(word.replace(" ", _SPACE_MARK))]).tobytes()
-            else:
-                others.append(word)
+        plain = _plain(words)
+        for word in plain:
+            self._known[word] = array("I", [t.id for t in self._model.tokenize(word.replace(" ", _SPACE_MARK))]).tobytes()
+        others = list(words.difference(plain))
         for word, found in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self._known[word] = array("I", found.ids).tobytes()
 
     def _encode_strings(self, strings: list[str]) -> list[bytes]:
         """The ids of each string, as 32-bit integers."""
-        parts = {s: _WORD.findall(s) if not _RARE_SPACE.search(s) else [s] for s in set(strings).difference(self._known)}
-        distinct = set(chain.from_iterable(parts.values()))
+        new = set(strings).difference(self._known)
+        plain = _plain(new)
+        parts = {s: _WORD.findall(s) if not _RARE_SPACE.search(s) else [s] for s in new.difference(plain)}
+        distinct = plain.union(chain.from_iterable(parts.values()))
         if len(self._known) + len(parts) + len(distinct) > MAX_KNOWN:  # go on with the strings that came again
             self._known = {s: self._known[s] for s in distinct.union(strings).intersection(self._known)}
-        self._learn(list(distinct.difference(self._known)))
+        self._learn(distinct.difference(self._known))
         self._known.update([(s, b"".join(map(self._known.__getitem__, words))) for s, words in parts.items() if len(words) != 1])
         encoded = list(map(self._known.__getitem__, strings))
         for long in [s for s in distinct.union(parts) if len(s) > MAX_WORD_CHARS]:
@@ -180,6 +186,16 @@ class TextEncoder:
         return ids[shift + np.arange(len(shift))], np.add.reduceat(counts, starts[:-1]) if len(texts) else counts
 
 
+_encoders: dict[str, TextEncoder] = {}
+
+
+def _encoder(tokenizer: str) -> TextEncoder:
+    """The worker's encoder for a tokenizer; it keeps its words from task to task."""
+    if tokenizer not in _encoders:
+        _encoders[tokenizer] = TextEncoder(tokenizer)
+    return _encoders[tokenizer]
+
+
 def read_tokenizer(path: str | None = None) -> str:
     """A tokenizer file; by default the one in the folder named by TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
@@ -195,7 +211,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, id_column: str
                .repartitionByRange(*order).sortWithinPartitions(*order).select(F.col("id").cast("string"), "text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, names, ids, counts, sequence = TextEncoder(shared.value), [], [], [], 0
+        encoder, names, ids, counts, sequence = _encoder(shared.value), [], [], [], 0
         partition = TaskContext.get().partitionId()
 
         def file() -> pa.RecordBatch:

@@ -2,6 +2,8 @@
 
 import glob
 import os
+import subprocess
+import sys
 import zlib
 
 import numpy as np
@@ -71,3 +73,13 @@ def test_odd_documents_and_small_files(spark, scratch):
     assert found[-1].n_tokens == len(found[-1].ids) > 20_000 and found[2].ids == [0]
     write_token_files(docs.limit(0), f"{scratch}/none", read_tokenizer(), id_column="id")
     assert read_token_files(spark, f"{scratch}/none").collect() == []
+
+
+@pytest.mark.parametrize("encoder", [
+    "from isobar.llm.token_blocks import TextEncoder, read_tokenizer; e = TextEncoder(read_tokenizer()); run = lambda w: e.encode(pa.array(w))"])
+def test_encoding_starts_no_threads(encoder):
+    """A task has one core; threads beside it would keep memory for as long as the worker lives."""
+    code = (f"import os, pyarrow as pa; {encoder}; before = len(os.listdir('/proc/self/task'))\n"
+            "run([f'x{i} y{i}.' for i in range(2000)]); print(len(os.listdir('/proc/self/task')) - before)")
+    env = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"}
+    assert subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, text=True, check=True).stdout == "0\n"
