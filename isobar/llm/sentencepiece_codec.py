@@ -26,13 +26,15 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer, models, normalizers
 
-from isobar.llm.tables import map_column, pack, read_table
+from isobar.llm.tables import map_column, pack, read_table, use_one_thread
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 # Units remembered by a Python worker (about 200 bytes each), and the longest of them.
 MAX_KNOWN = 100_000
 MAX_UNIT_CHARS = 64
+# Documents encoded at a time. All their words are in memory at once, scattered among those that are remembered.
+SLICE_ROWS = 100
 _UNIT = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 
 
@@ -40,6 +42,7 @@ class PieceCodec:
     """One model, encoding batches of texts to ids and back."""
 
     def __init__(self, model: bytes):
+        use_one_thread()
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
         kind, rules = sentencepiece_model_pb2.ModelProto.SentencePiece, proto.normalizer_spec
         if proto.trainer_spec.treat_whitespace_as_suffix or not rules.escape_whitespaces:
@@ -135,7 +138,8 @@ def encode_pieces(docs: DataFrame, model: bytes, text_column: str = "text", keep
         back = [None if t is None else codec.decode(i.tolist()) == t for t, i in zip(plain, ids)]
         return [pa.array(ids, pa.list_(pa.int32())), pa.array(agree, pa.bool_()), pa.array(back, pa.bool_())]
 
-    return map_column(pack(docs, keep, text=text_column), compute, "ids array<int>, agrees boolean, comes_back boolean")
+    return map_column(pack(docs, keep, text=text_column), compute, "ids array<int>, agrees boolean, comes_back boolean",
+                      rows=SLICE_ROWS)
 
 
 def decode_pieces(encoded: DataFrame, model: bytes, ids_column: str = "ids", keep: list[str] | None = None) -> DataFrame:

@@ -76,7 +76,8 @@ def test_odd_documents_and_small_files(spark, scratch):
 
 
 @pytest.mark.parametrize("encoder", [
-    "from isobar.llm.token_blocks import TextEncoder, read_tokenizer; e = TextEncoder(read_tokenizer()); run = lambda w: e.encode(pa.array(w))"])
+    "from isobar.llm.token_blocks import TextEncoder, read_tokenizer; e = TextEncoder(read_tokenizer()); run = lambda w: e.encode(pa.array(w))",
+    "from isobar.llm.sentencepiece_codec import PieceCodec, read_model; run = PieceCodec(read_model()).encode"])
 def test_encoding_starts_no_threads(encoder):
     """A task has one core; threads beside it would keep memory for as long as the worker lives."""
     code = (f"import os, pyarrow as pa; {encoder}; before = len(os.listdir('/proc/self/task'))\n"
