@@ -7,7 +7,8 @@ only the months its batch changes; its marker records which version folder
 holds every month, so new issues for the coming days rewrite a month or two,
 not the whole history. Applying a batch:
 
-1. skips it if its id is already recorded (a replay after a stop);
+1. skips it if its id is already recorded (a replay after a stop), else writes
+   its rows once into the new version's folder, from where all steps read them;
 2. merges its rows into the newest-row state (an older or repeated issue
    changes nothing; a newer one replaces the stored forecast);
 3. appends new dimension members, numbering them after the existing keys so
@@ -156,6 +157,8 @@ class IncrementalStar:
         if batch_id in applied:
             return None
         version = self.store.new_version()
+        # The merge reads the batch about twelve times; its source may be a stream or a filter over whole feeds.
+        daily, hourly = (self.store.write(version, f"arrived_{name}", rows) for name, rows in (("daily", daily), ("hourly", hourly)))
         located = meta.get("months", {})
         months = {name: self._merge_state(version, name, located.get(name, {}), batch)
                   for name, batch in (("latest_daily", daily), ("latest_hourly", hourly))}

@@ -31,6 +31,22 @@ def test_any_batch_boundaries_give_the_full_refresh(spark, scratch, tmp_path_fac
     assert _rows(flatten_star(target.star())) == _rows(full)
 
 
+def test_a_batch_is_read_once(spark, scratch):
+    """A batch may come from a stream or a costly filter, which every further reading would run again."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    daily, hourly = frames(spark)
+    target = IncrementalStar(spark, scratch)
+    for batch_id in ("b1", "b2"):
+        target.apply(batch_id, *[rows.mapInArrow(counted, rows.schema) for rows in (daily, hourly)])
+    assert read.value == 2 * (daily.count() + hourly.count())
+
+
 def test_keys_are_not_renumbered(spark, scratch):
     daily, hourly = frames(spark)
     target = IncrementalStar(spark, scratch)
