@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from isobar.llm.tables import read_table, use_one_thread
 from isobar.operators.lineage import cut_lineage
@@ -50,9 +51,14 @@ PACKED_SHARE = 0.9
 # A file is closed when it holds so many ids (about 4 MB).
 FILE_IDS = 2_000_000
 MAGIC = b"IDBLOCK1"
-# Words remembered by a Python worker, and the longest of them.
-MAX_KNOWN = 60_000
-MAX_WORD_CHARS = 64
+# Bytes of text whose words are told apart at once, and texts whose ids are then put together at once.
+WORDS_OF_BYTES = 16_000_000
+TEXTS_AT_ONCE = 250
+# Words cut further at once.
+WORDS_AT_ONCE = 1000
+# Pieces of words after which a Python worker forgets those that did not come again, and the longest it remembers.
+MAX_KNOWN = 250_000
+MAX_PIECE_CHARS = 64
 _HEAD = struct.Struct("<IIQI")
 _BLOCK = struct.Struct("<IBH")
 # White space that tokenizers may tell apart from Python's; words holding it are not cut further.
@@ -60,10 +66,13 @@ _RARE_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u20
 # The same for Arrow, and spaces inside longer white space, before which a text may not be cut.
 _UNCUT = (r"[\t\n\v\f\r ] (?:[\t\n\v\f\r ]|$)"
           r"|[\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
-# Letters up to punctuation or white space; else all up to white space.
-_WORD = re.compile(r" ?[A-Za-z]+(?=[\s!-/:-@\[-`{-~]|\Z)|\s*\S+|\s+")
-# How byte-level vocabularies write a space.
-_SPACE_MARK = "\u0120"
+# Latin and Cyrillic letters, which every version of Unicode counts as letters.
+_LETTERS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f\u0400-\u0481\u048a-\u052f"
+# Letters up to punctuation or white space; a line feed or tab before a letter; else all up to white space.
+_PIECE = re.compile(rf" ?[{_LETTERS}]+(?=[\s!-/:-@\[-`{{-~]|\Z)|[\t\n\v\f\r](?=[{_LETTERS}])|\s*\S+|\s+")
+_PLAIN = re.compile(f" ?[{_LETTERS}]+")
+# How byte-level vocabularies write a line feed.
+_LINE_MARK = "\u010a"
 
 
 def pack_block(ids: np.ndarray, packed_share: float = PACKED_SHARE) -> bytes:
@@ -130,67 +139,82 @@ def format_file(partition: int, sequence: int, names: list[str | None], ids: np.
         np.array([0, *accumulate(map(len, blocks))][:-1], "<u8").tobytes(), *blocks])
 
 
-def _plain(strings: set[str]) -> set[str]:
-    """Those that are one word of ASCII letters, with or without a space before it."""
-    return {s for s in strings if s.isascii() and s.removeprefix(" ").isalpha()}
-
-
 class TextEncoder:
-    """Encodes each distinct word once, with the white space before it: tokens never reach over these places."""
+    """Encodes the distinct words of many texts, with the white space before them: tokens never reach over these places."""
 
     def __init__(self, tokenizer: str):
         use_one_thread()
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
+        self._as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
         self._known: dict[str, bytes] = {}
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode new words: plain ones by the model alone, as its other steps would leave them as they are."""
-        plain = _plain(words)
-        for word in plain:
-            self._known[word] = array("I", [t.id for t in self._model.tokenize(word.replace(" ", _SPACE_MARK))]).tobytes()
-        others = list(words.difference(plain))
-        for word, found in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self._known[word] = array("I", found.ids).tobytes()
-
-    def _encode_strings(self, strings: list[str]) -> list[bytes]:
+        self._older: dict[str, bytes] = {}
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode new pieces: plain ones by the model alone, as the tokenizer would not cut them further."""
+        plain = list(filter(_PLAIN.fullmatch, pieces))
+        if plain:
+            written = self._as_bytes.pre_tokenize_str("\n".join(plain))[0][0].split(_LINE_MARK)
+            for piece, text in zip(plain, written, strict=True):
+                self._known[piece] = array("I", [t.id for t in self._model.tokenize(text)]).tobytes()
+        others = list(pieces.difference(plain))
+        for piece, found in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self._known[piece] = array("I", found.ids).tobytes()
+
+    def _encode_strings(self, strings: list[str], at_once: int) -> Iterator[bytes]:
         """The ids of each string, as 32-bit integers."""
-        new = set(strings).difference(self._known)
-        plain = _plain(new)
-        parts = {s: _WORD.findall(s) if not _RARE_SPACE.search(s) else [s] for s in new.difference(plain)}
-        distinct = plain.union(chain.from_iterable(parts.values()))
-        if len(self._known) + len(parts) + len(distinct) > MAX_KNOWN:  # go on with the strings that came again
-            self._known = {s: self._known[s] for s in distinct.union(strings).intersection(self._known)}
-        self._learn(distinct.difference(self._known))
-        self._known.update([(s, b"".join(map(self._known.__getitem__, words))) for s, words in parts.items() if len(words) != 1])
-        encoded = list(map(self._known.__getitem__, strings))
-        for long in [s for s in distinct.union(parts) if len(s) > MAX_WORD_CHARS]:
-            del self._known[long]
-        return encoded
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts one after the other, and how many each has."""
+        for i in range(0, len(strings), at_once):
+            parts = [_PIECE.findall(s) if not _RARE_SPACE.search(s) else [s] for s in strings[i:i + at_once]]
+            new = set(chain.from_iterable(parts)).difference(self._known)
+            again = {piece: self._older[piece] for piece in new if piece in self._older}
+            self._known.update(again)
+            self._learn(new.difference(again))
+            yield from [b"".join(map(self._known.__getitem__, pieces)) for pieces in parts]
+            for long in [piece for piece in new if len(piece) > MAX_PIECE_CHARS]:
+                del self._known[long]
+            if len(self._known) > MAX_KNOWN:
+                self._known, self._older = {}, self._known
+
+    def encode_slices(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For a few texts at a time, their ids one after the other, and how many each has."""
         texts = texts.fill_null("")
         uncut = pc.match_substring_regex(texts, _UNCUT)
         cut = pc.split_pattern(pc.if_else(uncut, "", texts), " ")
         words, starts = cut.flatten().dictionary_encode(), cut.offsets.to_numpy() - cut.offsets[0].as_py()
         first = pc.if_else(uncut, texts, cut.flatten().take(pa.array(starts[:-1]))).to_pylist()
         # A text's first word has no space before it.
-        encoded = self._encode_strings([f" {w}" for w in words.dictionary.to_pylist()] + first)
+        later = [f" {w}" for w in words.dictionary.to_numpy(zero_copy_only=False)]
+        encoded = [*self._encode_strings(later, WORDS_AT_ONCE), *self._encode_strings(first, TEXTS_AT_ONCE)]
         places = words.indices.to_numpy().copy()
-        places[starts[:-1]] = len(words.dictionary) + np.arange(len(texts))
+        places[starts[:-1]] = len(later) + np.arange(len(texts))
         ids, sizes = np.frombuffer(b"".join(encoded), "<u4"), np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        counts, before = sizes[places], np.cumsum(sizes) - sizes
-        shift = np.repeat(before[places] - np.cumsum(counts) + counts, counts)
-        return ids[shift + np.arange(len(shift))], np.add.reduceat(counts, starts[:-1]) if len(texts) else counts
+        before = np.cumsum(sizes) - sizes
+        for i in range(0, len(texts), TEXTS_AT_ONCE):
+            edges = starts[i:i + TEXTS_AT_ONCE + 1]
+            here = places[edges[0]:edges[-1]]
+            counts = sizes[here]
+            shift = np.repeat(before[here] - np.cumsum(counts) + counts, counts)
+            yield ids[shift + np.arange(len(shift))], np.add.reduceat(counts, edges[:-1] - edges[0])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after the other, and how many each has."""
+        slices = [(np.empty(0, "<u4"), np.empty(0, np.int64)), *self.encode_slices(texts)]
+        return np.concatenate([ids for ids, _ in slices]), np.concatenate([counts for _, counts in slices])
+
+
+def slices_of_bytes(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes or less."""
+    for whole in batches:
+        rows = max(1, whole.num_rows * size // max(whole.nbytes, size))
+        yield from (whole.slice(i, rows) for i in range(0, whole.num_rows, rows))
 
 
 _encoders: dict[str, TextEncoder] = {}
 
 
 def _encoder(tokenizer: str) -> TextEncoder:
-    """The worker's encoder for a tokenizer; it keeps its words from task to task."""
+    """The worker's encoder for a tokenizer; it keeps its pieces from task to task."""
     if tokenizer not in _encoders:
         _encoders[tokenizer] = TextEncoder(tokenizer)
     return _encoders[tokenizer]
@@ -218,14 +242,16 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, id_column: str
             data = format_file(partition, sequence, names, np.concatenate(ids), np.concatenate(counts))
             return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], names=["value"])
 
-        for batch in (whole.slice(i, 250) for whole in batches for i in range(0, whole.num_rows, 250)):
-            found, sizes = encoder.encode(batch.column(1))
-            names += batch.column(0).to_pylist()
-            ids.append(np.insert(found, np.cumsum(sizes), end_id))
-            counts.append(sizes + 1)
-            if sum(map(len, ids)) >= file_ids:
-                yield file()
-                names, ids, counts, sequence = [], [], [], sequence + 1
+        for batch in slices_of_bytes(batches, WORDS_OF_BYTES):
+            done = 0
+            for found, sizes in encoder.encode_slices(batch.column(1)):
+                names += batch.column(0).slice(done, len(sizes)).to_pylist()
+                done += len(sizes)
+                ids.append(np.insert(found, np.cumsum(sizes), end_id))
+                counts.append(sizes + 1)
+                if sum(map(len, ids)) >= file_ids:
+                    yield file()
+                    names, ids, counts, sequence = [], [], [], sequence + 1
         if names:
             yield file()
 

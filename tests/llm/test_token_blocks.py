@@ -49,6 +49,23 @@ def test_words_encode_like_whole_texts():
             tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_letters_of_other_alphabets_encode_like_whole_texts():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    texts = ["Élan, été.\nÀ l'œuvre!", "straße\tÜber\n\nÖl \nß.\rx", "привет, мир.\nЁж", "ñandú² é1 ño\u0301 a\u0300.", "x\n\n\né \n\té", "ий\u0482б ×é÷"]
+    ids, counts = TextEncoder(read_tokenizer()).encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_words_that_come_again_are_not_encoded_again(monkeypatch):
+    texts = [" ".join(f"{chr(97 + i)}{chr(97 + j)}{chr(97 + k)}{chr(97 + m)}" for j in range(20) for k in range(20) for m in range(20)) for i in range(10)]
+    encoder, learned = TextEncoder(read_tokenizer()), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda words: (learned.extend(words), learn(words)))
+    for text in texts * 2:
+        encoder.encode(pa.array([text]))
+    assert len(learned) == len(set(learned)) >= 80_000
+
+
 def test_documents_equal_the_tokenizer(spark, data_dir):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     for folder in (f"{data_dir}/sf0.001", f"{data_dir}/odd"):
